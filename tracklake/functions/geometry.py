@@ -46,3 +46,8 @@ def nearest_centers(vector: str, center_sets: Sequence[Mapping[int, Point]]) ->
     """An array with the `nearest_center` of each of several sets, computed on Arrow batches."""
     found = "array<struct<squared: double, cluster: long>>"
     return F.arrow_udf(center_finder(center_sets), found)(vector)
+
+
+def similarity(distance: Column) -> Column:
+    """A score that is 1 for equal vectors and falls towards 0 with distance."""
+    return 1 / (1 + distance)

@@ -90,12 +90,13 @@ class PopularityModel:
         size = train.count()
         if not size:
             raise InsufficientData("there are no tracks with a popularity to learn from")
+        inputs = samples.drop("id", "split", LABEL).columns
         tasks = max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK))
         # Bootstrap draws follow a row's place in its partition. Fixing that place gives the same
         # forest for any input order, and the same draws when a lost partition is recomputed.
-        arranged = train.repartition(tasks, "id").sortWithinPartitions("id")
+        # Ordering by the inputs also sends consecutive rows down the same branches, which is faster.
+        arranged = train.repartition(tasks, "id").sortWithinPartitions(*inputs, "id")
 
-        inputs = samples.drop("id", "split", LABEL).columns
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         forest = RandomForestRegressor(
             labelCol=LABEL,

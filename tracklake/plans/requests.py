@@ -8,6 +8,8 @@ from tracklake.plans.outcomes import publish
 from tracklake.sources.lake import Lake
 from tracklake.sources.scratch import scratch_scope
 
+REQUEST_RECOMMENDATIONS = "request_recommendations"
+
 
 @scratch_scope()
 def answer_request_table(lake: Lake, requests: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -17,6 +19,6 @@ def answer_request_table(lake: Lake, requests: DataFrame, tracks: DataFrame) ->
     `quarantine/similar_requests`.
     """
     answers = answer_requests(requests, Catalogue.of(tracks))
-    stored = lake.gold("request_recommendations").replace(answers)
+    stored = lake.gold(REQUEST_RECOMMENDATIONS).replace(answers)
     publish(lake, "quarantine", "similar_requests", unanswered_requests(stored, tracks))
     return stored

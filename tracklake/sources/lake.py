@@ -67,6 +67,17 @@ class Lake:
 
     def stored_names(self, layer: str) -> list[str]:
         """The names in a layer that have a finished version."""
-        folder = f"{self.root}/{layer}"
-        names = files.list_names(self.spark, folder)
-        return [name for name in names if VersionedFolder(self.spark, f"{folder}/{name}").exists()]
+        return [name for name, folder in self._folders(layer).items() if folder.exists()]
+
+    def superseded(self) -> list[str]:
+        """The folders, in all layers, that no new reader will open."""
+        return [
+            path
+            for layer in files.list_names(self.spark, self.root)
+            for folder in self._folders(layer).values()
+            for path in folder.superseded()
+        ]
+
+    def _folders(self, layer: str) -> dict[str, VersionedFolder]:
+        names = files.list_names(self.spark, f"{self.root}/{layer}")
+        return {name: VersionedFolder(self.spark, f"{self.root}/{layer}/{name}") for name in names}
