@@ -25,25 +25,32 @@ _SPELLINGS = {
 
 # Possessive quantifiers keep matching linear in time, and off the stack, on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of one line, or null if its quoting is broken."""
+    """The fields of one line without their outer quotes, or null if the quoting is broken.
+
+    Quotes inside a field are still doubled; only text needs `undoubled_sql` to undo that.
+    """
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        well_formed, F.transform(as_written, _unquote)
-    )
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, contents)
+
+
+def undoubled_sql(field: str) -> str:
+    """SQL for the text of a field from `split_fields`."""
+    return f"""replace({field}, '""', '"')"""
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def is_marker_sql(text: str, markers: tuple[str, ...] = NULL_MARKERS) -> str:
+    """SQL for whether a field's text marks a missing value."""
+    return f"array_contains(array({', '.join(map(string, markers))}), {text})"
 
 
 def marker_to_null_sql(text: str, markers: tuple[str, ...] = NULL_MARKERS) -> str:
-    """SQL for a field's text, or null if that is a marker for a missing value."""
-    return f"if({text} IN ({', '.join(map(string, markers))}), NULL, {text})"
+    """SQL for a field's text, or null if that marks a missing value."""
+    return f"if({is_marker_sql(text, markers)}, NULL, {text})"
 
 
 def typed_sql(text: str, data_type: str) -> str:
@@ -52,16 +59,27 @@ def typed_sql(text: str, data_type: str) -> str:
         return text
     value = f"try_cast({text} AS {data_type})"
     if data_type == "double":
-        value = f"nullif(nullif({value}, double('inf')), double('-inf'))"
+        # The remainder leaves finite numbers as they are, and turns an overflow into NaN.
+        value = f"nanvl({value} % double('inf'), NULL)"
     if data_type in _SPELLINGS:
         return f"if({text} RLIKE {string(_SPELLINGS[data_type])}, {value}, NULL)"
     return value
 
 
+def _fitting_types_sql(text: str) -> str:
+    """SQL for a mask with bit i set if a non-null text fits the i-th of `INFERRED_TYPES`."""
+    bits = " + ".join(
+        f"if({typed_sql(text, data_type)} IS NULL, 0, {1 << bit})"
+        for bit, data_type in enumerate(INFERRED_TYPES)
+    )
+    return f"if({text} IS NULL, NULL, {bits})"
+
+
 def inferred_type_sql(text: str) -> str:
     """Aggregate SQL for the narrowest type that fits all non-null texts; double without any."""
+    shared = f"bit_and({_fitting_types_sql(text)})"
     fits = " ".join(
-        f"WHEN count({typed_sql(text, data_type)}) = count({text}) THEN '{data_type}'"
-        for data_type in INFERRED_TYPES
+        f"WHEN bit_get({shared}, {bit}) = 1 THEN '{data_type}'"
+        for bit, data_type in enumerate(INFERRED_TYPES)
     )
     return f"CASE WHEN count({text}) = 0 THEN 'double' {fits} ELSE 'string' END"

@@ -1,4 +1,4 @@
-"""Euclidean distances from a column of complete vectors to given points."""
+"""Euclidean distances from each row to given points."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,36 +10,26 @@ from tracklake.kernels.kmeans import center_finder
 
 Point = Sequence[float]
 
-# With more coordinates than this, the code that Spark generates grows too long for the JVM to
-# compile, and runs ten times slower than NumPy does.
-MAX_INLINE_COORDINATES = 64
 
+def _squared_distance_sql(coordinates: Sequence[str], point: Point) -> str:
+    return " + ".join(f"power({c} - {double(x)}, 2)" for c, x in zip(coordinates, point))
 
-def _squared_distance_sql(vector: str, point: Point) -> str:
-    # No coordinate is null. Saying so spares the generated code a null check for every term.
-    return " + ".join(
-        f"power(coalesce({identifier(vector)}[{axis}], 0D) - {double(x)}, 2)"
-        for axis, x in enumerate(point)
-    )
 
+def squared_distance(coordinates: Sequence[str], point: Point) -> Column:
+    """The squared distance to a point, given SQL for each coordinate of a row."""
+    return F.expr(_squared_distance_sql(coordinates, point))
 
-def squared_distance(vector: str, point: Point) -> Column:
-    """The squared distance from the array column `vector` to a point."""
-    return F.expr(_squared_distance_sql(vector, point))
 
-
-def nearest_center(vector: str, centers: Mapping[int, Point]) -> Column:
+def nearest_center(coordinates: Sequence[str], centers: Mapping[int, Point]) -> Column:
     """A struct of the `squared` distance to the nearest centre and that centre's `cluster` label.
 
     Ties go to the lowest label.
     """
-    if sum(map(len, centers.values())) > MAX_INLINE_COORDINATES:
-        return nearest_centers(vector, [centers])[0]
-    candidates = ", ".join(
-        f"named_struct('squared', {_squared_distance_sql(vector, point)}, 'cluster', {label}L)"
+    candidates = [
+        f"named_struct('squared', {_squared_distance_sql(coordinates, point)}, 'cluster', {label}L)"
         for label, point in centers.items()
-    )
-    return F.expr(f"array_min(array({candidates}))")
+    ]
+    return F.expr(f"least({', '.join(candidates)}, NULL)")
 
 
 def nearest_centers(vector: str, center_sets: Sequence[Mapping[int, Point]]) -> Column:

@@ -1,6 +1,6 @@
 """Strict encoding and decoding of rows as JSON objects."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
-    FractionalType,
+    DoubleType,
+    IntegerType,
     IntegralType,
     StringType,
     StructField,
@@ -39,8 +40,8 @@ def encode_object(schema: StructType) -> Column:
     return F.to_json(F.expr(f"named_struct({', '.join(fields)})"), {"ignoreNullFields": "false"})
 
 
-def parse_object(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of a JSON object, as variants; null unless the text is exactly one object.
+def parse_object(text: Column, fields: Mapping[str, DataType]) -> Column:
+    """The fields of a JSON object, for `typed_field_sql`; null unless the text is one object.
 
     A bare NaN, which Python writes for a missing value, is read as null.
 
@@ -53,29 +54,33 @@ def parse_object(text: Column, names: Sequence[str]) -> Column:
     ).otherwise(text)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), without_nan, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    element = StructType([StructField(name, VariantType()) for name in names]).add(_SEAL, "string")
-    parsed = F.from_json(sealed, ArrayType(element), _STRICT)
+    element = StructType([StructField(name, _parsed_as(wanted)) for name, wanted in fields.items()])
+    parsed = F.from_json(sealed, ArrayType(element.add(_SEAL, "string")), _STRICT)
     intact = F.filter(F.array(parsed), lambda elements: F.get(elements, 1)[_SEAL] == seal)
     return F.get(F.get(intact, 0), 0)
 
 
-def typed_field_sql(variant: str, data_type: DataType) -> str:
-    """SQL for a parsed field as `data_type`, or null if its JSON type is another.
+def _parsed_as(wanted: DataType) -> DataType:
+    """Spark's parser is strict about doubles and booleans. Other fields keep their JSON type."""
+    if isinstance(wanted, (DoubleType, IntegerType)):
+        return DoubleType()
+    return wanted if isinstance(wanted, BooleanType) else VariantType()
+
+
+def typed_field_sql(field: str, wanted: DataType) -> str:
+    """SQL for a parsed field as the wanted type, or null if its JSON type is another.
 
     Nothing is converted between text, numbers and booleans, but 62.0 is the integer 62.
     """
-    kind = f"schema_of_variant({variant})"
-    number = f"try_cast(to_json({variant}) AS double)"
-    if isinstance(data_type, FractionalType):
-        fits = f"{number} IS NOT NULL"
-    elif isinstance(data_type, IntegralType):
-        fits = f"{number} % 1 = 0"
-    elif isinstance(data_type, BooleanType):
-        fits = f"{kind} = 'BOOLEAN'"
-    elif isinstance(data_type, (StringType, DateType, TimestampNTZType)):
-        fits = f"{kind} = 'STRING'"
-    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
-        fits = f"{kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
+    value = f"try_cast({field} AS {wanted.simpleString()})"
+    if isinstance(wanted, IntegerType):
+        fits = f"{field} % 1 = 0"
+    elif isinstance(wanted, IntegralType):
+        fits = f"try_cast(to_json({field}) AS double) % 1 = 0"
+    elif isinstance(wanted, (StringType, DateType, TimestampNTZType)):
+        fits = f"schema_of_variant({field}) = 'STRING'"
+    elif isinstance(wanted, ArrayType) and isinstance(wanted.elementType, StringType):
+        fits = f"schema_of_variant({field}) IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
     else:
-        fits = "true"
-    return f"if({fits}, try_cast({variant} AS {data_type.simpleString()}), NULL)"
+        return value
+    return f"if({fits}, {value}, NULL)"

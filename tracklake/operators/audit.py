@@ -15,43 +15,27 @@ SKETCH_PRECISION = 15
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """Each repeated track: its first and last row, and the columns in which its rows disagree.
 
-    Rows are condensed per track and genre, then per track, so a track's rows are never gathered.
-    A column disagrees if its extremes differ, or if only some of its values are null.
+    A column disagrees if the lowest and highest 64-bit hash of its values differ. A track's rows
+    are thus condensed to a few numbers before the shuffle, and are never gathered.
     """
-    compared = sorted(name for name in TRACK_COLUMNS if name != "track_id")
-    per_genre = (
-        nan_to_null(raw.where(F.col("track_id").isNotNull()))
-        .groupBy("track_id", "track_genre")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("row_no").alias("first_row_no"),
-            F.max("row_no").alias("last_row_no"),
-            F.min_by("popularity", "row_no").alias("first_popularity"),
-            F.max_by("popularity", "row_no").alias("last_popularity"),
-            *(
-                F.expr(f"{function}({name}) AS {function}_{name}")
-                for name in compared
-                for function in ("min", "max", "count")
-            ),
-        )
+    rows = nan_to_null(raw.where(F.col("track_id").isNotNull()))
+    name_if_differing = ", ".join(
+        f"if(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)"
+        for name in sorted(set(TRACK_COLUMNS) - {"track_id"})
     )
-    name_if_differing = [
-        F.expr(
-            f"if(min(min_{name}) < max(max_{name})"
-            f" OR (sum(count_{name}) > 0 AND sum(count_{name}) < sum(row_count)), '{name}', NULL)"
-        )
-        for name in compared
-    ]
-    per_track = per_genre.groupBy("track_id").agg(
-        F.sum("row_count").alias("row_count"),
-        F.min("first_row_no").alias("first_row_no"),
-        F.max("last_row_no").alias("last_row_no"),
-        F.min_by("first_popularity", "first_row_no").alias("first_popularity"),
-        F.max_by("last_popularity", "last_row_no").alias("last_popularity"),
-        F.count_if(non_empty(F.col("track_genre"))).alias("genre_count"),
-        F.array_compact(F.array(*name_if_differing)).alias("differing_columns"),
+    differences = rows.groupBy("track_id").agg(
+        F.expr(f"array({name_if_differing}) AS differing_columns")
+    )
+    listings = rows.groupBy("track_id").agg(
+        F.count("*").alias("row_count"),
+        F.min("row_no").alias("first_row_no"),
+        F.max("row_no").alias("last_row_no"),
+        F.min_by("popularity", "row_no").alias("first_popularity"),
+        F.max_by("popularity", "row_no").alias("last_popularity"),
+        F.count_distinct(F.nullif("track_genre", F.lit(""))).alias("genre_count"),
     )
-    return per_track.where(F.col("row_count") > 1)
+    repeated = listings.where(F.col("row_count") > 1).join(differences, "track_id")
+    return repeated.withColumn("differing_columns", F.array_compact("differing_columns"))
 
 
 def layer_reconciliation(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tracklake.errors import InsufficientData
 from tracklake.frames import collect_few, require_columns, small_frame
 from tracklake.functions.columns import non_empty
-from tracklake.functions.geometry import Point, nearest_center
+from tracklake.functions.geometry import Point, nearest_center, nearest_centers
 from tracklake.functions.sql_text import identifier, string
 from tracklake.operators.aggregates import (
     GENRE_MEANS,
@@ -23,6 +23,10 @@ from tracklake.schemas import AUDIO_FEATURES
 # Centres become part of an expression, and clusters become columns, so their number is checked.
 MAX_CLUSTERS = 256
 
+# With more centre coordinates than this, the code that Spark generates grows too long for the JVM
+# to compile, and runs ten times slower than NumPy does.
+MAX_INLINE_COORDINATES = 64
+
 # A cluster is profiled by the same means as a genre.
 PROFILE_MEANS = GENRE_MEANS
 
@@ -52,11 +56,31 @@ def centers_table(
     return small_frame(spark, rows, f"{columns}, cluster int")
 
 
+def with_coordinates(points: DataFrame, dimensions: int) -> tuple[DataFrame, list[str]]:
+    """Add a column for each element of `vector`, and give their names.
+
+    Distances over plain columns that are known not to be null compile to several times less code.
+    """
+    columns = {f"_z{axis}": F.expr(f"coalesce(vector[{axis}], 0D)") for axis in range(dimensions)}
+    return points.withColumns(columns), list(columns)
+
+
 def assign_clusters(points: DataFrame, centers: Mapping[int, Point]) -> DataFrame:
-    """Add the label (`cluster`) of the centre nearest each `vector`, and the `distance` to it."""
-    # As a generator, the distances are computed once, however the two columns are used later.
-    nearest = F.inline(F.array(nearest_center("vector", centers)))
-    return points.select("*", nearest).withColumn("distance", F.sqrt("squared")).drop("squared")
+    """Add the label (`cluster`) of the centre nearest each `vector`, and the `distance` to it.
+
+    Ties go to the lowest label.
+    """
+    dimensions = len(next(iter(centers.values())))
+    located, coordinates = with_coordinates(points, dimensions)
+    if len(centers) * dimensions <= MAX_INLINE_COORDINATES:
+        nearest = nearest_center(coordinates, centers)
+    else:
+        nearest = nearest_centers("vector", [centers])[0]
+    return (
+        located.withColumn("_nearest", nearest)
+        .withColumns({"cluster": F.col("_nearest.cluster"), "distance": F.sqrt("_nearest.squared")})
+        .drop("_nearest", *coordinates)
+    )
 
 
 def cluster_counts(labelled: DataFrame) -> DataFrame:

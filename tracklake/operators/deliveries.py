@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 
 from tracklake.functions.csv_fields import (
     inferred_type_sql,
+    is_marker_sql,
     marker_to_null_sql,
     split_fields,
     typed_sql,
+    undoubled_sql,
 )
 from tracklake.functions.sql_text import identifier
 from tracklake.schemas import RAW_TRACKS
@@ -30,32 +32,22 @@ def check_lines(lines: DataFrame, schema: StructType = RAW_TRACKS) -> DataFrame:
 
     The text of a line is kept only where there is a reason.
     """
-    texts = [f"_text_{position}" for position in range(len(schema))]
+    texts = [f"get(_fields, {position})" for position in range(len(schema))]
     values = [identifier(name) for name in schema.names]
-    split = lines.withColumn("_fields", split_fields(F.col("line"))).selectExpr(
-        "file_name",
-        "line_no",
-        "line",
-        "array_size(_fields) AS _width",
-        *(
-            f"{marker_to_null_sql(f'get(_fields, {position})')} AS {text}"
-            for position, text in enumerate(texts)
-        ),
-    )
-    typed = split.selectExpr(
+    typed = lines.withColumn("_fields", split_fields(F.col("line"))).selectExpr(
         "*",
         *(
-            f"{typed_sql(text, field.dataType.simpleString())} AS {value}"
+            f"{_value_sql(text, field.dataType.simpleString())} AS {value}"
             for text, value, field in zip(texts, values, schema)
         ),
     )
     mistyped = " OR ".join(
-        f"({text} IS NOT NULL AND {value} IS NULL)" for text, value in zip(texts, values)
+        f"({value} IS NULL AND NOT {is_marker_sql(text)})" for text, value in zip(texts, values)
     )
     reason = (
         F.when(F.col("line_no") <= 1, HEADER)
         .when(F.col("line") == "", EMPTY_LINE)
-        .when(~F.col("_width").eqNullSafe(len(schema)), BAD_SHAPE)
+        .when(~F.array_size("_fields").eqNullSafe(len(schema)), BAD_SHAPE)
         .when(F.expr(mistyped), BAD_TYPE)
         .when(F.col("track_id").isNull(), MISSING_ID)
     )
@@ -64,6 +56,13 @@ def check_lines(lines: DataFrame, schema: StructType = RAW_TRACKS) -> DataFrame:
     )
 
 
+def _value_sql(text: str, data_type: str) -> str:
+    """Only text needs testing for null markers: none is spelt like a value of another type."""
+    if data_type == "string":
+        return undoubled_sql(marker_to_null_sql(text))
+    return typed_sql(text, data_type)
+
+
 def typed_rows(checked: DataFrame) -> DataFrame:
     """The checked lines that parsed, with their origin. Their `track_id` may be null."""
     parsed = F.col("reason").isNull() | (F.col("reason") == MISSING_ID)

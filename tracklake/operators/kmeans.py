@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
 from tracklake.functions.columns import stable_uniform
-from tracklake.functions.geometry import nearest_center
 from tracklake.kernels import kmeans as kernel
+from tracklake.operators.clusters import assign_clusters
 
 SEED = 42
 STARTS = 10
@@ -34,8 +34,8 @@ SEEDING_SAMPLE = 30_000
 # With more partitions than this, their sums are added up in Spark before they are collected.
 MAX_COLLECTED_PARTITIONS = 512
 
-# A point closer to a centre than this, squared, differs from it by rounding only.
-_SAME_POINT = 1e-18
+# A point closer to a centre than this differs from it by rounding only.
+_SAME_POINT = 1e-9
 
 
 @dataclass(frozen=True)
@@ -168,9 +168,9 @@ def _complete(points: DataFrame, blocks: DataFrame, run: Clustering, k: int) ->
     """Restart unused centres at the most remote points, and put the centres in order."""
     while np.count_nonzero(run.sizes) < k:
         used = run.centers[run.sizes > 0]
-        gap = nearest_center("vector", dict(enumerate(used)))["squared"]
-        squared, remotest = points.agg(F.max(F.struct(gap, "vector"))).first()[0]
-        if squared <= _SAME_POINT:
+        labelled = assign_clusters(points, dict(enumerate(used)))
+        distance, remotest = labelled.agg(F.max(F.struct("distance", "vector"))).first()[0]
+        if distance <= _SAME_POINT:
             break
         [run] = _settle(blocks, [_begin([*used, remotest])], MAX_ITERATIONS)
     order = [index for index in np.lexsort(run.centers.T[::-1]) if run.sizes[index] > 0]

@@ -1,6 +1,8 @@
 """Column-by-column profiles of any table. NaN counts as missing throughout."""
 
+import math
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,27 +119,33 @@ def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
     The coefficient is null where either feature is constant.
     """
+    values = [f"double({identifier(name)})" for name in features]
+    # One group per row of the matrix keeps the generated code short enough to be compiled.
+    by_feature = complete_cases(table, features).selectExpr(
+        *(f"coalesce({value}, 0D) AS y{position}" for position, value in enumerate(values)),
+        f"posexplode(array({', '.join(values)})) AS (a, x)",
+    )
+    covariances = ", ".join(f"covar_pop(coalesce(x, 0D), y{b})" for b in range(len(features)))
+    moments = by_feature.groupBy("a").agg(
+        F.count("*").alias("size"),
+        F.expr("min(x) < max(x) AS varies"),
+        F.expr(f"array({covariances}) AS covariances"),
+    )
+    rows = {row.a: row for row in moments.collect()}
+    spreads = {a: math.sqrt(row.covariances[a]) for a, row in rows.items() if row.varies}
 
-    def spread(name: str) -> str:
-        column = identifier(name)
-        return f"if(min({column}) < max({column}), stddev_pop({column}), NULL)"
+    def coefficient(a: int, b: int) -> float | None:
+        if not (spreads.get(a) and spreads.get(b)):
+            return None
+        covariance = rows[min(a, b)].covariances[max(a, b)]
+        return 1.0 if a == b else max(-1.0, min(1.0, covariance / (spreads[a] * spreads[b])))
 
-    def moments(first: str, second: str) -> str:
-        # Both orders of a pair spell the same aggregate, so Spark computes it once.
-        pair = ", ".join(map(identifier, sorted([first, second])))
-        covariance = "1D" if first == second else f"covar_pop({pair})"
-        return (
-            f"{string(first)} AS feature_a, {string(second)} AS feature_b,"
-            f" {covariance} AS covariance, {spread(first)} * {spread(second)} AS scale,"
-            " count(*) AS track_count"
-        )
-
-    pairs = _aggregate_to_rows(
-        complete_cases(table, features), (moments(a, b) for a in features for b in features)
-    )
-    correlation = (
-        F.when(F.zeroifnull("scale") == 0, None)
-        .when(F.col("feature_a") == F.col("feature_b"), 1.0)
-        .otherwise(F.expr("greatest(-1D, least(1D, covariance / scale))"))
+    size = rows[0].size if rows else 0
+    return small_frame(
+        table.sparkSession,
+        [
+            (features[a], features[b], coefficient(a, b), size)
+            for a, b in product(range(len(features)), repeat=2)
+        ],
+        "feature_a string, feature_b string, correlation double, track_count long",
     )
-    return pairs.select("feature_a", "feature_b", correlation.alias("correlation"), "track_count")

@@ -32,7 +32,8 @@ def with_display_columns(tracks: DataFrame) -> DataFrame:
 
 def with_similarity(tracks: DataFrame, point: Point) -> DataFrame:
     """Add each `vector`'s `distance` to a point, and the `similarity_score` that follows."""
-    measured = tracks.withColumn("distance", F.sqrt(squared_distance("vector", point)))
+    coordinates = [f"vector[{axis}]" for axis in range(len(point))]
+    measured = tracks.withColumn("distance", F.sqrt(squared_distance(coordinates, point)))
     return measured.withColumn("similarity_score", similarity(F.col("distance")))
 
 

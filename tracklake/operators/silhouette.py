@@ -16,7 +16,7 @@ from tracklake.frames import collect_few, small_frame
 from tracklake.functions.columns import stable_uniform
 from tracklake.functions.geometry import squared_distance
 from tracklake.kernels.silhouette import Panel, score_sums
-from tracklake.operators.clusters import MAX_CLUSTERS
+from tracklake.operators.clusters import MAX_CLUSTERS, with_coordinates
 from tracklake.operators.dedupe import first_rows
 
 PANEL_SIZE = 512
@@ -36,11 +36,12 @@ def squared_silhouette(labelled: DataFrame, dimensions: int) -> DataFrame:
     if len(clusters) < 2:
         return labelled.withColumn("score", F.lit(0.0))
 
-    means = F.array(*(squared_distance("vector", c.centroid) + c.variance for c in clusters))
+    located, coordinates = with_coordinates(labelled, dimensions)
+    means = F.array(*(squared_distance(coordinates, c.centroid) + c.variance for c in clusters))
     own = F.array_position(F.lit([c.cluster for c in clusters]), F.col("cluster")).cast("int") - 1
     size = F.get(F.lit([float(c.size) for c in clusters]), own)
     rivals = (F.when(own != index, F.col("means")[index]) for index in range(len(clusters)))
-    measured = labelled.withColumn("means", means).withColumns(
+    measured = located.withColumn("means", means).withColumns(
         {"within": F.get("means", own) * F.try_divide(size, size - 1), "between": F.least(*rivals)}
     )
     score = F.try_divide(F.col("between") - F.col("within"), F.greatest("within", "between"))

@@ -29,7 +29,7 @@ WITH {SILVER}
 SELECT column_name, count(x) AS value_count, avg(x) AS mean, stddev_samp(x) AS std,
     min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
     quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-FROM silver UNPIVOT INCLUDE NULLS (x FOR column_name IN (
+FROM (FROM silver UNION ALL BY NAME SELECT NULL AS id) UNPIVOT INCLUDE NULLS (x FOR column_name IN (
     row_no, popularity, duration_ms, key, mode, time_signature, {per_feature("{f}")},
     duration_min, release_year
 ))

@@ -86,6 +86,17 @@ def read_csv(
     text = spark.read.options(**_CSV_DIALECT, multiLine=True).csv(path)
     text = text.withColumnRenamed("_c0", "row_no")
     columns = [identifier(name) for name in text.columns]
-    text = text.selectExpr(*(f"{marker_to_null_sql(c, null_markers)} AS {c}" for c in columns))
-    types = text.selectExpr(*map(inferred_type_sql, columns)).first()
-    return text.selectExpr(*(f"{typed_sql(c, t)} AS {c}" for c, t in zip(columns, types)))
+    cells = text.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, cell)")
+    per_column = (
+        cells.withColumn("cell", F.expr(marker_to_null_sql("cell", null_markers)))
+        .groupBy("position")
+        .agg(F.expr(inferred_type_sql("cell")))
+    )
+    types = dict(per_column.collect())
+    return text.selectExpr(
+        *(
+            f"{typed_sql(marker_to_null_sql(column, null_markers), types.get(position, 'double'))}"
+            f" AS {column}"
+            for position, column in enumerate(columns)
+        )
+    )

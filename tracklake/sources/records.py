@@ -65,9 +65,9 @@ def decode_records(
     and wrongly typed fields are null, and unknown ones are ignored. `field_names` maps a column to
     its JSON field where the names differ.
     """
-    names = [field_names.get(name, name) for name in schema.names]
+    fields = {field_names.get(column.name, column.name): column.dataType for column in schema}
     # Exploding a one-element list keeps later filters from each parsing the value again.
-    parsed = F.explode(F.array(parse_object(F.col("record_value"), names)))
+    parsed = F.explode(F.array(parse_object(F.col("record_value"), fields)))
     return (
         records.where(non_empty(F.col("record_value")))
         .select("record_key", parsed.alias("fields"))
@@ -77,7 +77,7 @@ def decode_records(
             *(
                 f"{typed_field_sql(f'fields.{identifier(name)}', column.dataType)}"
                 f" AS {identifier(column.name)}"
-                for name, column in zip(names, schema)
+                for name, column in zip(fields, schema)
             ),
         )
     )
