@@ -25,7 +25,9 @@ def neighbors(ids: list[str], points: np.ndarray, wanted: dict[int, int]) -> lis
     rows = []
     for seed, count in wanted.items():
         [gaps] = distances(points[[seed]], points)
-        order = np.argsort(gaps, kind="stable")
+        last = min(max(count, 0), len(gaps) - 1)
+        near = np.flatnonzero(gaps <= np.partition(gaps, last)[last])
+        order = near[np.argsort(gaps[near], kind="stable")]
         for rank, other in enumerate(order[order != seed][: max(count, 0)], start=1):
             rows.append((ids[seed], rank, ids[other], float(gaps[other])))
     return rows

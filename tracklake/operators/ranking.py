@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import MEMBER_SEPARATOR, non_empty, percentage, split_names
+from tracklake.functions.columns import (
+    MEMBER_SEPARATOR,
+    non_empty,
+    percentage,
+    split_names,
+    stable_bucket,
+)
 from tracklake.operators.aggregates import artist_credits, with_every_segment
 
 
@@ -19,6 +25,20 @@ def top_rows(frame: DataFrame, order: Sequence[str | Column], count: int) -> Dat
     return frame.orderBy(*order).limit(count).select(rank.alias("rank_no"), "*")
 
 
+def number_rows(frame: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add a gapless `number` from 0 to the rows of a unique key, the same on every run.
+
+    Rows are numbered within hash buckets. Only the buckets' sizes meet in one place, to be turned
+    into offsets.
+    """
+    bucketed = frame.withColumn("_bucket", stable_bucket(F.col(key), buckets))
+    before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
+    offsets = bucketed.groupBy("_bucket").count().select("_bucket", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
+    numbered = bucketed.join(offsets, "_bucket").withColumn("number", F.col("_before") + place)
+    return numbered.drop("_bucket", "_before")
+
+
 def top_tracks(tracks: DataFrame, count: int) -> DataFrame:
     """The most popular tracks. Unknown popularity comes last, and ties go to the lowest id."""
     return top_rows(tracks, [F.desc("popularity"), "id"], count)

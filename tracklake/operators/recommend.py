@@ -1,6 +1,8 @@
 """Tracks that sound alike: for one track, for the most popular ones, and for tables of requests."""
 
-from pyspark.sql import DataFrame, Row, Window
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracklake.frames import require_columns
@@ -8,7 +10,7 @@ from tracklake.functions.columns import non_empty, stable_bucket, stable_uniform
 from tracklake.functions.geometry import Point, similarity, squared_distance
 from tracklake.operators.joins import salted_lookup
 from tracklake.operators.neighbors import nearest_neighbors
-from tracklake.operators.ranking import top_rows, top_tracks
+from tracklake.operators.ranking import number_rows, top_rows, top_tracks
 from tracklake.operators.scaling import Catalogue
 from tracklake.sources.scratch import materialize
 
@@ -20,8 +22,8 @@ MIN_TRACKS_TO_RECOMMEND = 100
 # Shown in place of a name or artists that the catalogue has no column for.
 UNKNOWN = "Unknown"
 
-# A random track is drawn from a hash bucket of about this many, so bucket sizes differ by 1%.
-TRACKS_PER_BUCKET = 10_000
+# Tracks are numbered for random draws in buckets of about this many.
+TRACKS_PER_BUCKET = 100_000
 
 
 def with_display_columns(tracks: DataFrame) -> DataFrame:
@@ -174,8 +176,7 @@ def unanswered_requests(answers: DataFrame, tracks: DataFrame) -> DataFrame:
 def resolve_seeds(requests: DataFrame, tracks: DataFrame, seed: int = SEED) -> DataFrame:
     """Each request's track; a request whose id is missing or unknown gets a random one.
 
-    The draw depends only on the request and `seed`. It picks a hash bucket of tracks and a place
-    in it, so the tracks need no global numbering. `tracks` should be stored.
+    Every track is equally likely, and a rerun draws the same. `tracks` should be stored.
     """
     tracks = with_display_columns(tracks).selectExpr(
         "id AS seed_id", "name AS seed_name", "artists AS seed_artists"
@@ -188,15 +189,11 @@ def resolve_seeds(requests: DataFrame, tracks: DataFrame, seed: int = SEED) -> D
         )
     )
 
-    buckets = max(1, tracks.count() // TRACKS_PER_BUCKET)
-    bucketed = tracks.withColumn("bucket", stable_bucket(F.col("seed_id"), buckets))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("seed_id")) - 1
+    size = max(1, tracks.count())
     drawn = (
         looked_up.where("NOT found")
         .drop(*tracks.columns)
-        .withColumn("bucket", stable_bucket(F.col("request_id"), buckets, seed))
-        .join(bucketed.groupBy("bucket").count(), "bucket", "left")
-        .withColumn("place", stable_bucket(F.col("request_id"), F.col("count"), seed + 1))
-        .join(bucketed.withColumn("place", place), ["bucket", "place"], "left")
+        .withColumn("number", stable_bucket(F.col("request_id"), size, seed))
+        .join(number_rows(tracks, "seed_id", math.ceil(size / TRACKS_PER_BUCKET)), "number", "left")
     )
     return looked_up.where("found").union(drawn.select(looked_up.columns))

@@ -101,38 +101,49 @@ def _summarize(labelled: DataFrame, keys: list[str], dimensions: int, *more: Col
 
 
 def _draw_panels(labelled: DataFrame, clusters: list[Row], size: int) -> dict[int, list[Panel]]:
-    """Per clustering, a panel for each cluster: the `size` tracks with the lowest draws."""
-    # Discarding the draws that are far too high to win spares sorting them.
-    cutoffs = small_frame(
+    """Per clustering, a panel of about `size` tracks for each cluster.
+
+    A track's chance grows with its distance from the centre, and its weight shrinks to match, so
+    an outlier that sways the mean distances is always on the panel.
+    """
+
+    def odds(cluster: Row) -> tuple[float, float]:
+        base = 1.0 if cluster.size <= size else size / (2 * cluster.size)
+        return base, base / cluster.radius if cluster.radius else 0.0
+
+    keys = ["clustering", "cluster"]
+    rates = small_frame(
         labelled.sparkSession,
-        [(c.clustering, c.cluster, (2 * size + 50) / c.size) for c in clusters],
-        "clustering int, cluster long, cutoff double",
+        [(*cluster[:2], *odds(cluster)) for cluster in clusters],
+        "clustering int, cluster long, base double, per_distance double",
     )
-    keys = ["clustering", "cluster"]
-    hopefuls = (
-        labelled.withColumn("draw", stable_uniform(F.col("id")))
-        .join(F.broadcast(cutoffs), keys)
-        .where("draw < cutoff")
+    drawn = (
+        labelled.join(F.broadcast(rates), keys)
+        .withColumn("chance", F.expr("least(1D, base + per_distance * distance)"))
+        .where(stable_uniform(F.col("id")) < F.col("chance"))
+        .select(*keys, "vector", "distance", "chance")
     )
-    drawn = first_rows(hopefuls, keys, ["draw"], size).select(*keys, "vector", "distance")
     members = drawn.toArrow().to_pandas().groupby(keys)
     panels = defaultdict(list)
     for cluster in clusters:
         own = members.get_group(cluster[:2])
         vectors = np.stack(own["vector"])
-        measures = np.column_stack([vectors, own["distance"]])
-        weights = _calibrate(measures, np.array([*cluster.centroid, cluster.radius]))
+        weights = _calibrate(
+            1 / own["chance"].to_numpy(),
+            np.column_stack([vectors, own["distance"]]),
+            np.array([*cluster.centroid, cluster.radius]),
+        )
         panels[cluster.clustering].append(Panel(cluster.cluster, cluster.size, vectors, weights))
     return dict(panels)
 
 
-def _calibrate(measures: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Near-equal weights, summing to 1, under which the columns' means meet their targets."""
-    means = measures.mean(axis=0)
-    centered = measures - means
-    scatter = centered.T @ centered
-    shortfall = targets - means
+def _calibrate(weights: np.ndarray, measures: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The closest weights, summing to 1, under which the columns' means meet their targets."""
+    weights = weights / weights.sum()
+    means = weights @ measures
+    centered, shortfall = measures - means, targets - means
+    covariance = (centered.T * weights) @ centered
     # The shortfall is part of the ridge, so that a panel of copies is not stretched to cover it.
-    ridge = _RIDGE * np.trace(scatter) / len(targets) + shortfall @ shortfall + 1e-12
-    adjustment = centered @ np.linalg.solve(scatter + ridge * np.eye(len(targets)), shortfall)
-    return 1 / len(measures) + adjustment - adjustment.mean()
+    ridge = _RIDGE * (np.trace(covariance) / len(targets) + shortfall @ shortfall) + 1e-12
+    tilt = centered @ np.linalg.solve(covariance + ridge * np.eye(len(targets)), shortfall)
+    return weights * (1 + tilt)
