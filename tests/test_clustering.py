@@ -84,9 +84,8 @@ def test_gold_clusters_are_as_tight_as_an_independent_fit(spark, data_dir):
 def test_the_model_reports_its_own_inertia_and_silhouette(spark, data_dir):
     features = np.array([row[1:] for row in run_sql(data_dir, clusters_sql.COMPLETE_CASES)[1]])
     rows = sorted(cluster_queries.cluster_model(spark, data_dir).collect())
-    points, centers = (
-        (x - features.mean(axis=0)) / features.std(axis=0) for x in (features, np.array(rows)[:, 2:11])
-    )
+    mean, deviation = features.mean(axis=0), features.std(axis=0)
+    points, centers = (features - mean) / deviation, (np.array(rows)[:, 2:11] - mean) / deviation
     labels = brute_force.nearest(points, centers)
     assert [row.cluster_size for row in rows] == pytest.approx(np.bincount(labels), rel=0.01)
     assert rows[0].n_samples == len(points) == sum(row.cluster_size for row in rows)

@@ -58,7 +58,8 @@ def test_bundle_export_flattens_names_and_replaces_earlier_exports(spark, lake):
 
 
 def test_reading_csv_infers_types_despite_null_markers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(',n,x,ok,text,void\n0,1,N/A,True,"a\nb",\n1,NA,2.5,false,None,\n')
+    content = ',n,x,ok,text,void\n0,1,N/A,True,"a\nb",\n1,NA,2.5,false,None,\n'
+    (tmp_path / "a.csv").write_text(content)
     table = exports.read_csv(spark, str(tmp_path))
     assert table.schema.simpleString() == (
         "struct<row_no:bigint,n:bigint,x:double,ok:boolean,text:string,void:double>"

@@ -102,7 +102,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, s
 def test_restored_files_read_back_line_for_line(spark, tmp_path):
     names = ("a.csv", "_odd name/50%+x=y.csv", "a.CSV", "a.csv.tmp")
     numbers = [number for number in range(1, 40) if number not in (7, 8, 21)]
-    rows = [(name, number, f"text {-number}" * (number % 5)) for name in names for number in numbers]
+    rows = [(name, n, f"text {-n}" * (n % 5)) for name in names for n in numbers]
     archive = small_frame(spark, rows[::-1], LANDING_LINES.toDDL())
     restore_landing(archive, str(tmp_path), lines_per_piece=10)
     expected = sorted(row for row in rows if row[0].endswith(".csv"))

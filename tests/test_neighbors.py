@@ -59,10 +59,11 @@ def strategy(request, monkeypatch):
         monkeypatch.setattr(neighbors, "MAX_BROADCAST_NEIGHBORS", 0)
     if request.param == "sharded_cells":
         monkeypatch.setattr(neighbors, "MAX_SAMPLE", 40)
+        monkeypatch.setattr(neighbors, "MAX_TASKS", 2)
     monkeypatch.setattr(neighbors, "MAX_BLOCK_SIZE", 200)
 
 
-def test_every_strategy_gives_each_seed_its_own_number_of_neighbours(spark, strategy, spark_setting):
+def test_each_seed_gets_its_own_number_of_neighbours(spark, strategy, spark_setting):
     spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     points, ids = awkward_points(1200), track_ids(1200)
     wanted = {seed: seed % 9 - 1 for seed in range(0, 1200, 2)} | {3: 300, 1199: 250}
@@ -94,7 +95,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_dir, exact)
     fifth = {track: distance for track, rank, _, distance in exact if rank == 5}
     rows = sorted(similarity.approx_track_neighbors(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
-    assert len({(row.id, row.neighbor_id) for row in rows if row.id != row.neighbor_id}) == len(rows)
+    proper_pairs = {(row.id, row.neighbor_id) for row in rows if row.id != row.neighbor_id}
+    assert len(proper_pairs) == len(rows)
     true_distances = [np.linalg.norm(vectors[row.id] - vectors[row.neighbor_id]) for row in rows]
     assert np.allclose([row.distance for row in rows], true_distances)
     assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in rows]) >= 0.95

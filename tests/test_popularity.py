@@ -65,7 +65,8 @@ def test_metrics_agree_with_mllib(trained):
 
 
 def test_r2_is_null_when_the_labels_do_not_vary(spark):
-    scored = small_frame(spark, [("test", 7, 5.0)] * 3, "split string, popularity int, prediction double")
+    rows = [("test", 7, 5.0)] * 3
+    scored = small_frame(spark, rows, "split string, popularity int, prediction double")
     assert regression_metrics(scored).collect() == [(3, 3, 4.0, 0.0, None)]
 
 

@@ -46,11 +46,13 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, data_dir):
         values = values[~np.isnan(values)]
         assert (count, low, high) == (len(values), values.min(), values.max())
         for share, estimate in zip(quantiles.QUARTILES, quartiles):
-            assert (values < estimate).mean() <= share + 0.001 <= (values <= estimate).mean() + 0.002
+            assert (values < estimate).mean() <= share + 0.001
+            assert (values <= estimate).mean() >= share - 0.001
 
 
 def test_summary_counts_nan_but_not_empty_text_as_missing(spark):
-    table = small_frame(spark, [("", NAN), (None, None), ("a", 1.0), ("b", 2.0)], "t string, x double")
+    rows = [("", NAN), (None, None), ("a", 1.0), ("b", 2.0)]
+    table = small_frame(spark, rows, "t string, x double")
     assert profile.table_summary(table).collect() == [
         ("t", "string", 4, 2, 3, 1, 25.0),
         ("x", "double", 4, 2, 2, 2, 50.0),

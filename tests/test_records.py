@@ -83,7 +83,8 @@ def test_a_wrongly_typed_field_is_null_and_spoils_no_other(spark):
     values = [f'{{"{name}": {text}, "Unnamed: 0": 7}}' for name, text, _ in FIELD_CASES]
     rows = decode(spark, values)
     for value, (name, _, expected) in zip(values, FIELD_CASES):
-        assert (rows[value].valid, rows[value].row_no, rows[value][name]) == (True, 7, expected), value
+        row = rows[value]
+        assert (row.valid, row.row_no, row[name]) == (True, 7, expected), value
 
 
 @settings(max_examples=3, deadline=None, database=None)

@@ -4,7 +4,7 @@ import pytest
 from tests import brute_force
 from tests.builders import blobs, catalogue_at
 from tracklake.operators.clusters import assign_clusters
-from tracklake.operators.silhouette import judge_clusters, squared_silhouette
+from tracklake.operators.silhouette import silhouette_table, squared_silhouette
 from tracklake.queries import clusters as cluster_queries
 
 
@@ -24,20 +24,20 @@ def assert_close_to_exact(rows, points, centers):
 
 def test_small_clusters_are_measured_exactly_and_a_lone_track_scores_zero(spark):
     labelled = labelled_at(spark, np.array([[0], [1], [4], [5], [40]]), [[0], [5], [50]])
-    scores = [row.silhouette for row in judge_clusters(labelled, 1).collect()]
+    scores = [row.silhouette for row in silhouette_table(labelled, 1).collect()]
     assert scores == pytest.approx([0.746032, 0.746032, 0], abs=1e-5)
 
 
 def test_one_cluster_scores_zero(spark):
     labelled = labelled_at(spark, np.array([[0], [1]]), [[0], [9]])
-    assert judge_clusters(labelled, 1).first().overall_silhouette == 0
+    assert silhouette_table(labelled, 1).first().overall_silhouette == 0
     assert [row.score for row in squared_silhouette(labelled, 1).collect()] == [0, 0]
 
 
 def test_panels_cope_with_masses_of_copies_and_a_wild_outlier(spark):
     spread = blobs(5000, groups=3, spread=1.5)
     points = np.vstack([spread, np.tile(spread[0], (2500, 1)), spread[[1]] * 300])
-    rows = judge_clusters(labelled_at(spark, points, spread[:3]), 9).collect()
+    rows = silhouette_table(labelled_at(spark, points, spread[:3]), 9).collect()
     assert_close_to_exact(rows, points, spread[:3])
 
 

@@ -82,15 +82,19 @@ def test_a_late_file_does_not_override_one_with_a_higher_name(lake, tmp_path):
 
     assert len(lake.bronze.current()) == 3
     stored = lake.bronze.read().select("track_id", "file_name", "line_no", "popularity")
-    assert sorted(stored.collect()) == [("x", "b.csv", 2, 2), ("y", "c.csv", 3, 4), ("z", "a.csv", 4, 50)]
+    assert sorted(stored.collect()) == [
+        ("x", "b.csv", 2, 2),
+        ("y", "c.csv", 3, 4),
+        ("z", "a.csv", 4, 50),
+    ]
     rejected = lake.quarantine("landing_lines").read().select("file_name", "reason")
     assert sorted(rejected.collect()) == [("a.csv", "missing_id"), ("b.csv", "bad_shape")]
 
 
 def test_batches_withdraw_old_credits_exactly_and_can_be_repeated(spark, lake):
     def artists():
-        table = lake.gold(LIVE_ARTISTS.name).read()
-        return sorted(table.select("artists", "track_count", "avg_energy", "avg_popularity").collect())
+        columns = ["artists", "track_count", "avg_energy", "avg_popularity"]
+        return sorted(lake.gold(LIVE_ARTISTS.name).read().select(columns).collect())
 
     lake.silver.replace(
         silver_frame(
@@ -101,7 +105,9 @@ def test_batches_withdraw_old_credits_exactly_and_can_be_repeated(spark, lake):
         )
     )
     incremental.refresh_live_table(lake, LIVE_ARTISTS)
-    batch = update_frame(spark, update(1, 1, "a", artists="Bo, Bo"), update(2, 1, "b", artists=None))
+    batch = update_frame(
+        spark, update(1, 1, "a", artists="Bo, Bo"), update(2, 1, "b", artists=None)
+    )
     for _ in range(2):
         incremental.apply_updates(lake, batch, [LIVE_ARTISTS])
         assert artists() == [("Ann", 1, 0.0, None), ("Bo", 2, 0.5, 50.0)]

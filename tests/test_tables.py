@@ -87,11 +87,13 @@ def test_changes_are_known_until_the_table_is_compacted(spark, tmp_path, monkeyp
     monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
     table = keyed_table(spark, tmp_path)
     table.replace(versions(spark, ("a", 1, "x"), ("b", 1, "y")))
-    table.upsert(versions(spark, ("a", 2, "z"), ("c", 1, "w")))
-    before, after = table.changes_since(1)
-    assert before.collect() == [("a", 1, "x")]
-    assert sorted(after.collect()) == [("a", 2, "z"), ("c", 1, "w")]
-    assert table.changes_since(2).after.isEmpty()
+    table.upsert(versions(spark, ("a", 2, "z"), ("b", 1, "y"), ("c", 1, "w")))
+    assert sorted(table.changes_since(1).collect()) == [
+        ("a", 1, "x", False),
+        ("a", 2, "z", True),
+        ("c", 1, "w", True),
+    ]
+    assert table.changes_since(2).isEmpty()
 
     table.upsert(versions(spark, ("b", 0, "late")))
     assert len(table.current()) == 1 and table.changes_since(2) is None

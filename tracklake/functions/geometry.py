@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklake.functions.sql_text import double, identifier
+from tracklake.functions.sql_text import double
 from tracklake.kernels.kmeans import center_finder
 
 Point = Sequence[float]

@@ -1,6 +1,7 @@
 """The per-task arithmetic of k-means."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,18 @@ from tracklake.kernels.vectors import squared_norms, to_matrix
 _SAMPLE_ITERATIONS = 100
 _SAMPLE_TOLERANCE = 1e-5
 
+# The columns of a block of points. A draw is a fixed pseudo-random number from 0 to 1.
+_COORDINATES, _WEIGHT, _DRAW = slice(-2), -2, -1
+
 
 class WeightedPoints:
-    """Points with weights, ready to be summed by nearest centre."""
+    """A block of points, ready to be summed by nearest centre."""
 
-    def __init__(self, points: np.ndarray, weights: np.ndarray):
-        self.points = points
-        self.weights = weights
+    def __init__(self, block: np.ndarray):
+        self.points = points = np.ascontiguousarray(block[:, _COORDINATES])
+        self.weights = block[:, _WEIGHT]
         self._moments = np.column_stack([points, np.ones(len(points)), squared_norms(points)])
-        self._moments *= weights[:, None]
+        self._moments *= self.weights[:, None]
 
     def cluster_sums(self, centers: np.ndarray) -> np.ndarray:
         """Per centre, its points' summed coordinates, weight and squared norm, in one row."""
@@ -58,40 +62,66 @@ def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of `vector` and `weight` into one row of bytes, which is cheap to reread."""
+    """Turn each batch of `vector`, `weight` and `draw` into one row, which is cheap to reread."""
     for batch in filter(len, batches):
-        block = np.column_stack([to_matrix(batch["vector"]), batch["weight"].to_numpy()])
-        yield pa.record_batch({"block": [block.tobytes()]})
+        block = np.column_stack([to_matrix(batch["vector"]), batch["weight"], batch["draw"]])
+        row = {"block": block.tobytes(), "size": len(block), "mass": _masses(block).sum()}
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed, size in zip(batch["block"], batch["size"].to_pylist()):
+            yield np.frombuffer(packed.as_buffer()).reshape(size, -1)
+
+
+def _masses(block: np.ndarray) -> np.ndarray:
+    """How much each point can matter to a clustering: the more, the further from the origin."""
+    points = block[:, _COORDINATES]
+    return block[:, _WEIGHT] * (points.shape[1] + squared_norms(points))
+
+
+def draw(
+    wanted: int, size: int, mass: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """This partition's part of a sample of about `wanted` out of `size` points of a total `mass`.
+
+    Remote points are likelier and weigh less, so that no small far cluster is missed. This is the
+    lightweight coreset of Bachem, Lucic and Krause (2018).
+    """
+    for block in _unpack(batches):
+        chances = np.minimum(1, wanted * np.maximum(_masses(block) / mass, 0.5 / size))
+        drawn = block[:, _DRAW] < chances
+        if drawn.any():
+            sample = block[drawn]
+            sample[:, _WEIGHT] /= chances[drawn]
+            yield pa.record_batch({"point": list(sample)})
 
 
 def partition_sums(
     center_sets: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The cluster sums of a partition of packed points, for all sets of centres, as one row."""
-    dimensions = center_sets[0].shape[1]
-    total = np.zeros((sum(map(len, center_sets)), dimensions + 2))
-    for batch in batches:
-        for packed in batch["block"]:
-            block = np.frombuffer(packed.as_buffer()).reshape(-1, dimensions + 1)
-            points = WeightedPoints(block[:, :-1], block[:, -1])
-            total += np.vstack([points.cluster_sums(centers) for centers in center_sets])
+    total = np.zeros((sum(map(len, center_sets)), center_sets[0].shape[1] + 2))
+    for block in _unpack(batches):
+        points = WeightedPoints(block)
+        total += np.vstack([points.cluster_sums(centers) for centers in center_sets])
     yield pa.record_batch({"sums": [total.ravel()]})
 
 
-def propose_centers(cluster_counts: Sequence[int], seed: int, sample: pa.Table) -> pa.Table:
-    """One start's first centres for each k: spread over a sample, then settled on that sample."""
-    sample = sample.sort_by("draw")
-    points = WeightedPoints(to_matrix(sample["vector"]), sample["weight"].to_numpy())
-    start = sample["start"][0].as_py()
-    proposals = []
-    for count in cluster_counts:
-        centers = _spread(points, count, np.random.default_rng([seed, start, count]))
-        for _ in range(_SAMPLE_ITERATIONS):
-            previous, centers = centers, moved_centers(centers, points.cluster_sums(centers))
-            if ((centers - previous) ** 2).sum() <= _SAMPLE_TOLERANCE:
-                break
-        proposals.append({"k": count, "start": start, "centers": centers.tolist()})
-    return pa.Table.from_pylist(proposals)
+def propose_centers(
+    sample: np.ndarray, cluster_counts: Sequence[int], seed: int, starts: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The first centres of each start and k: spread over a sample, then settled on that sample."""
+    points = WeightedPoints(sample[sample[:, _DRAW].argsort()])
+    for batch in starts:
+        for start, k in product(batch["id"].to_pylist(), cluster_counts):
+            centers = _spread(points, k, np.random.default_rng([seed, start, k]))
+            for _ in range(_SAMPLE_ITERATIONS):
+                previous, centers = centers, moved_centers(centers, points.cluster_sums(centers))
+                if ((centers - previous) ** 2).sum() <= _SAMPLE_TOLERANCE:
+                    break
+            yield pa.record_batch({"k": [k], "start": [start], "centers": [centers.tolist()]})
 
 
 def _spread(sample: WeightedPoints, count: int, random: np.random.Generator) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Clusters of tracks that sound alike."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,18 +10,17 @@ from pyspark.sql import functions as F
 
 from tracklake.frames import small_frame
 from tracklake.functions.geometry import nearest_centers
+from tracklake.functions.sql_text import identifier
 from tracklake.operators.clusters import assign_clusters
 from tracklake.operators.kmeans import SEED, STARTS, fit_kmeans
 from tracklake.operators.scaling import Catalogue, Scaler
-from tracklake.operators.silhouette import judge_clusters
+from tracklake.operators.silhouette import judge_clusters, overall_silhouette
+from tracklake.sources import files
 
 CLUSTER_COUNT = 5
 MIN_TRACKS_TO_CLUSTER = 100
 
-_SAVED = (
-    "features array<string>, means array<double>, deviations array<double>, count long,"
-    " centers array<array<double>>"
-)
+_CENTERS_FILE = "centers.json"
 
 
 @dataclass(frozen=True)
@@ -48,35 +49,31 @@ class ClusterModel:
 
         Inertia is the summed squared distance of the tracks to the mean of their cluster.
         """
-        labelled, features = self.transform(tracks), self.scaler.features
-        variance = " + ".join(f"var_pop(vector[{axis}])" for axis in range(len(features)))
-        profile = labelled.groupBy("cluster").agg(
-            F.count("*").alias("cluster_size"),
-            *(F.avg(name).alias(name) for name in features),
-            F.expr(f"count(*) * ({variance}) AS scatter"),
+        features = self.scaler.features
+        scores = judge_clusters(self.transform(tracks), len(features))
+        samples = sum(s.size for s in scores)
+        # Distances were measured from the centres, which may lie slightly off the means.
+        excess = sum(s.size * math.dist(s.centroid, self.centers[s.cluster]) ** 2 for s in scores)
+        inertia = max(0.0, sum(s.inertia for s in scores) - excess)
+        profiles = ((s.cluster, s.size, *self.scaler.unscale(s.centroid)) for s in scores)
+        means = ", ".join(f"{identifier(name)} double" for name in features)
+        return small_frame(
+            tracks.sparkSession,
+            [(*profile, samples, inertia, overall_silhouette(scores)) for profile in profiles],
+            f"cluster int, cluster_size long, {means},"
+            " n_samples long, inertia double, silhouette double",
         )
-        clusters = sorted(profile.collect())
-        judged = judge_clusters(labelled, len(features)).first()
-        overall = {
-            "n_samples": F.lit(sum(row.cluster_size for row in clusters)).cast("long"),
-            "inertia": F.lit(sum(row.scatter for row in clusters)).cast("double"),
-            "silhouette": F.lit(judged.overall_silhouette if judged else 0.0),
-        }
-        rows = small_frame(tracks.sparkSession, clusters, profile.schema.toDDL())
-        return rows.drop("scatter").withColumns(overall)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as one Parquet row."""
-        scaler = self.scaler
-        centers = list(self.centers.values())
-        row = (scaler.features, scaler.means, scaler.deviations, scaler.count, centers)
-        small_frame(spark, [row], _SAVED).write.parquet(path)
+        """Write the centres and the scaler to a new folder, as JSON."""
+        self.scaler.save(spark, path)
+        files.write_text(spark, f"{path}/{_CENTERS_FILE}", json.dumps(self.centers))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
         """Read a model that `save` wrote."""
-        *scaling, centers = spark.read.schema(_SAVED).parquet(path).first()
-        return cls(Scaler(*scaling), dict(enumerate(centers)))
+        centers = json.loads(files.read_text(spark, f"{path}/{_CENTERS_FILE}"))
+        return cls(Scaler.load(spark, path), {int(label): c for label, c in centers.items()})
 
 
 def sweep_cluster_counts(
@@ -97,11 +94,12 @@ def sweep_cluster_counts(
         "col.cluster",
         F.sqrt("col.squared").alias("distance"),
     )
+    rows = []
     judged = judge_clusters(labelled, len(catalogue.scaler.features))
-    rows = (
-        (k, label, fits[k].centers[label].tolist(), size, catalogue.size, inertia, silhouette)
-        for k, label, size, _, silhouette, inertia in judged.collect()
-    )
+    for k, fit in fits.items():
+        scores = [score for score in judged if score.clustering == k]
+        overall = (catalogue.size, sum(s.inertia for s in scores), overall_silhouette(scores))
+        rows += [(k, s.cluster, fit.centers[s.cluster].tolist(), s.size, *overall) for s in scores]
     return small_frame(
         points.sparkSession,
         rows,

@@ -94,7 +94,7 @@ class PopularityModel:
         tasks = max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK))
         # Bootstrap draws follow a row's place in its partition. Fixing that place gives the same
         # forest for any input order, and the same draws when a lost partition is recomputed.
-        # Ordering by the inputs also sends consecutive rows down the same branches, which is faster.
+        # Ordering by the inputs is also faster, as consecutive rows take the same branches.
         arranged = train.repartition(tasks, "id").sortWithinPartitions(*inputs, "id")
 
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")

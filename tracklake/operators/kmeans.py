@@ -4,21 +4,22 @@ MLlib's `KMeans` offers neither to Python, and fitting it ten times would read t
 times. Here one pass over the points advances any number of clusterings at once: each task adds up
 its points by nearest centre, and only those sums travel.
 
-Points are rows with a `vector`, and optionally a `weight`.
+Points are rows with a unique `id`, a `vector` and optionally a `weight`.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
 from tracklake.functions.columns import stable_uniform
 from tracklake.kernels import kmeans as kernel
+from tracklake.kernels.vectors import to_matrix
 from tracklake.operators.clusters import assign_clusters
 
 SEED = 42
@@ -62,12 +63,12 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """For each k, the best of several starts, its centres in ascending order.
 
-    Points need a unique `id` and should be centred on the origin. Each start proposes centres from
-    a bounded sample. One pass over all points judges every proposal, and the best for each k is
-    iterated over all points until it settles. Fewer than k distinct points give fewer centres.
+    Points should be z-scores. Each start proposes centres from a bounded sample. One pass over all
+    points judges every proposal, and the best for each k is iterated over all points until it
+    settles. Fewer than k distinct points give fewer centres.
     """
-    proposals = _propose(points, cluster_counts, starts, seed)
-    with _packed(points) as blocks:
+    with _packed(points, seed) as blocks:
+        proposals = _propose(blocks, cluster_counts, starts, seed)
         judged = _advance(blocks, [_begin(proposal.centers) for proposal in proposals])
         leaders = [
             min((c for c, p in zip(judged, proposals) if p.k == k), key=lambda c: c.inertia)
@@ -77,56 +78,36 @@ def fit_kmeans(
         return {k: _complete(points, blocks, c, k) for k, c in zip(cluster_counts, settled)}
 
 
-def _weighted(points: DataFrame) -> DataFrame:
-    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
-    return points.withColumn("weight", weight.cast("double"))
-
-
-def _propose(points: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int) -> list:
-    """Rows of `k` and `centers`, one for each k and start. Each start is a task of its own."""
-    sample = _seeding_sample(_weighted(points), seed)
-    proposals = (
-        sample.withColumn("start", F.expr(f"explode(sequence(0, {starts - 1}))"))
-        .repartitionById(starts, "start")
-        .groupBy("start")
-        .applyInArrow(
-            lambda rows: kernel.propose_centers(cluster_counts, seed, rows),
-            "k long, start long, centers array<array<double>>",
-        )
-    )
-    return sorted(proposals.collect())
-
-
-def _seeding_sample(points: DataFrame, seed: int) -> DataFrame:
-    """A weighted sample in which remote points are likelier, so that no small far cluster is missed.
-
-    This is the lightweight coreset of Bachem, Lucic and Krause (2018).
-    """
-    mass = F.expr("weight * aggregate(vector, 0D, (total, x) -> total + 1 + x * x)")
-    count, total_mass = points.agg(F.count("*"), F.sum(mass)).first()
-    if not count:
-        raise InsufficientData("there is nothing to cluster")
-    share = F.greatest(mass / total_mass, F.lit(0.5 / count))
-    drawn = points.withColumns(
-        {
-            "chance": F.least(SEEDING_SAMPLE * share, F.lit(1.0)),
-            "draw": stable_uniform(F.col("id"), seed),
-        }
-    )
-    return drawn.where("draw < chance").selectExpr("draw", "vector", "weight / chance AS weight")
-
-
 @contextmanager
-def _packed(points: DataFrame) -> Iterator[DataFrame]:
+def _packed(points: DataFrame, seed: int = SEED) -> Iterator[DataFrame]:
     """The points as cached blocks of bytes. A block lost with its executor is packed again."""
-    rows = _weighted(points).select("vector", "weight")
-    blocks = rows.mapInArrow(kernel.pack, "block binary").persist()
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
+    rows = points.select(
+        "vector",
+        weight.cast("double").alias("weight"),
+        stable_uniform(F.col("id"), seed).alias("draw"),
+    )
+    blocks = rows.mapInArrow(kernel.pack, "block binary, size long, mass double").persist()
     try:
         yield blocks
     finally:
         blocks.unpersist()
 
 
+def _propose(blocks: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int) -> list[Row]:
+    """Rows of `k` and `centers`, one for each k and start. Each start is a task of its own."""
+    size, mass = blocks.agg(F.sum("size"), F.sum("mass")).first()
+    if not size:
+        raise InsufficientData("there is nothing to cluster")
+    draw = partial(kernel.draw, SEEDING_SAMPLE, size, mass)
+    sample = to_matrix(blocks.mapInArrow(draw, "point array<double>").toArrow()["point"])
+    proposals = blocks.sparkSession.range(starts, numPartitions=starts).mapInArrow(
+        partial(kernel.propose_centers, sample, cluster_counts, seed),
+        "k long, start long, centers array<array<double>>",
+    )
+    return sorted(proposals.collect())
+
+
 def _begin(centers: Sequence[Sequence[float]]) -> Clustering:
     return Clustering(np.array(centers, float), np.zeros(len(centers)), np.inf, 0, settled=False)
 
@@ -174,4 +155,4 @@ def _complete(points: DataFrame, blocks: DataFrame, run: Clustering, k: int) ->
             break
         [run] = _settle(blocks, [_begin([*used, remotest])], MAX_ITERATIONS)
     order = [index for index in np.lexsort(run.centers.T[::-1]) if run.sizes[index] > 0]
-    return Clustering(run.centers[order], run.sizes[order], run.inertia, run.iterations, run.settled)
+    return replace(run, centers=run.centers[order], sizes=run.sizes[order])

@@ -1,15 +1,19 @@
 """Z-scores, the space in which tracks are clustered and compared."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
 from tracklake.frames import present_columns
 from tracklake.functions.sql_text import double, identifier
 from tracklake.schemas import AUDIO_FEATURES
+from tracklake.sources import files
+
+_SCALER_FILE = "scaler.json"
 
 
 def available_features(tracks: DataFrame, wanted: Sequence[str]) -> list[str]:
@@ -67,6 +71,19 @@ class Scaler:
         vector = F.expr(f"array({', '.join(self._scores_sql())})")
         return complete_cases(tracks, self.features).withColumn("vector", vector)
 
+    def unscale(self, vector: Sequence[float]) -> list[float]:
+        """A point given in z-scores, in the features' own units."""
+        return [mean + z * unit for z, mean, unit in zip(vector, self.means, self.deviations)]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the features and their statistics to a new folder, as JSON."""
+        files.write_text(spark, f"{path}/{_SCALER_FILE}", json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scaler":
+        """Read a scaler that `save` wrote."""
+        return cls(**json.loads(files.read_text(spark, f"{path}/{_SCALER_FILE}")))
+
     def _scores_sql(self) -> list[str]:
         return [
             f"(double({identifier(name)}) - {double(mean)}) / {double(deviation)}"
@@ -76,7 +93,7 @@ class Scaler:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Complete tracks, unique on `id`, with a `vector` of z-scores and the scaler fitted to them."""
+    """Complete tracks, unique on `id`, with a `vector` of z-scores and the scaler behind it."""
 
     tracks: DataFrame
     scaler: Scaler

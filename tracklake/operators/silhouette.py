@@ -6,7 +6,9 @@ or if there is only one cluster.
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -17,8 +19,8 @@ from tracklake.functions.columns import stable_uniform
 from tracklake.functions.geometry import squared_distance
 from tracklake.kernels.silhouette import Panel, score_sums
 from tracklake.operators.clusters import MAX_CLUSTERS, with_coordinates
-from tracklake.operators.dedupe import first_rows
 
+# On audio features, panels of this size put a cluster's silhouette within about 0.005.
 PANEL_SIZE = 512
 
 # Keeps calibration from leaning on directions in which a panel hardly varies.
@@ -48,13 +50,39 @@ def squared_silhouette(labelled: DataFrame, dimensions: int) -> DataFrame:
     return measured.select(*labelled.columns, F.zeroifnull(score).alias("score"))
 
 
-def judge_clusters(labelled: DataFrame, dimensions: int, panel_size: int = PANEL_SIZE) -> DataFrame:
-    """The Euclidean silhouette of each cluster, with figures for the clustering it belongs to.
+class ClusterScore(NamedTuple):
+    """A cluster's size and mean, its summed squared distance to its centre, and its mean score."""
+
+    clustering: int
+    cluster: int
+    size: int
+    centroid: list[float]
+    inertia: float
+    silhouette: float
+
+
+def overall_silhouette(scores: Sequence[ClusterScore]) -> float:
+    """The mean score over the tracks of all these clusters."""
+    return sum(s.silhouette * s.size for s in scores) / sum(s.size for s in scores)
+
+
+def silhouette_table(labelled: DataFrame, dimensions: int) -> DataFrame:
+    """Each cluster's size and Euclidean silhouette, beside the silhouette of the clustering."""
+    scores = judge_clusters(labelled, dimensions)
+    return small_frame(
+        labelled.sparkSession,
+        [(s.cluster, s.size, s.silhouette, overall_silhouette(scores)) for s in scores],
+        "cluster long, cluster_size long, silhouette double, overall_silhouette double",
+    )
+
+
+def judge_clusters(
+    labelled: DataFrame, dimensions: int, panel_size: int = PANEL_SIZE
+) -> list[ClusterScore]:
+    """The Euclidean silhouette of each cluster, by ascending label.
 
     Tracks have an `id`, a `vector`, a `cluster` and the `distance` to its centre. Several
-    clusterings are judged at once if a `clustering` column tells them apart. The result has one
-    row per cluster: `clustering`, `cluster`, `cluster_size`, `silhouette`, and the whole
-    clustering's `overall_silhouette` and `inertia`, the summed squared distance.
+    clusterings are judged at once if a `clustering` column tells them apart.
 
     Every track is scored, but against a panel of each cluster instead of all its tracks. Panel
     members are weighted so that their mean position and mean distance from the centre are the
@@ -76,19 +104,10 @@ def judge_clusters(labelled: DataFrame, dimensions: int, panel_size: int = PANEL
         "clustering long, cluster long, total double",
     )
     totals = {row[:2]: row[2] for row in scored.groupBy(keys).sum("total").collect()}
-
-    def figures(cluster: Row) -> tuple:
-        peers = [peer for peer in clusters if peer.clustering == cluster.clustering]
-        overall = sum(totals[peer[:2]] for peer in peers) / sum(peer.size for peer in peers)
-        inertia = sum(peer.inertia for peer in peers)
-        return (*cluster[:2], cluster.size, totals[cluster[:2]] / cluster.size, overall, inertia)
-
-    return small_frame(
-        labelled.sparkSession,
-        map(figures, clusters),
-        "clustering int, cluster long, cluster_size long, silhouette double,"
-        " overall_silhouette double, inertia double",
-    )
+    return [
+        ClusterScore(c.clustering, c.cluster, c.size, c.centroid, c.inertia, totals[c[:2]] / c.size)
+        for c in clusters
+    ]
 
 
 def _summarize(labelled: DataFrame, keys: list[str], dimensions: int, *more: Column) -> list[Row]:

@@ -1,7 +1,7 @@
 """Counts and means as totals that rows can be added to and withdrawn from.
 
-Sums are exact decimals with 18 places. Withdrawing a value therefore cancels it completely, and
-the result is the same however the changes were cut into batches.
+Sums are exact decimals, with 20 digits before the point and 18 after. Withdrawing a value therefore
+cancels it completely, and the result is the same however the changes were cut into batches.
 """
 
 from collections.abc import Mapping
@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 
 def contributions(members: DataFrame, key: str, means: Mapping[str, str]) -> DataFrame:
-    """What each row adds to its group: one to `track_count`, and a sum and a count per mean."""
-    parts = [key, "1L AS track_count"]
-    for source in means.values():
-        parts.append(f"CAST(coalesce(double({source}), 0) AS decimal(38, 18)) AS sum_{source}")
-        parts.append(f"bigint({source} IS NOT NULL) AS count_{source}")
+    """What each row adds to its group: one to `track_count`, and a sum and a count per mean.
+
+    A row whose `is_current` is false takes the same away.
+    """
+    sign = "if(is_current, 1L, -1L)"
+    parts = [key, f"{sign} AS track_count"]
+    for name in means.values():
+        parts.append(f"CAST({sign} * nvl(double({name}), 0) AS decimal(38, 18)) AS sum_{name}")
+        parts.append(f"if({name} IS NULL, 0, {sign}) AS count_{name}")
     return members.selectExpr(*parts)
 
 
-def withdrawn(totals: DataFrame, key: str) -> DataFrame:
-    """The totals that cancel these."""
-    return totals.selectExpr(key, *(f"-{name} AS {name}" for name in totals.columns if name != key))
-
-
 def add_up(totals: DataFrame, key: str) -> DataFrame:
     """One row of totals per group. A group without tracks disappears."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name != key]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracklake.concurrency import run_together
 from tracklake.operators import aggregates
 from tracklake.operators.clean import clean_columns
-from tracklake.operators.totals import add_up, contributions, to_means, withdrawn
+from tracklake.operators.totals import add_up, contributions, to_means
 from tracklake.plans.bronze import quarantine_updates
 from tracklake.sources.lake import Lake
 
@@ -35,7 +35,7 @@ class LiveTable:
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def contributions(self, tracks: DataFrame) -> DataFrame:
-        """What these tracks add to the totals."""
+        """What these tracks add to the totals, or take away where `is_current` is false."""
         return contributions(self.members(tracks), self.key, self.means)
 
 
@@ -71,14 +71,9 @@ def refresh_live_table(lake: Lake, live: LiveTable) -> None:
     stamp = state.read().select("silver_version").first() if state.exists() else None
     changes = lake.silver.changes_since(stamp.silver_version) if stamp else None
     if changes is None:
-        parts = live.contributions(lake.silver.read())
+        parts = live.contributions(lake.silver.read().withColumn("is_current", F.lit(True)))
     else:
-        parts = (
-            state.read()
-            .drop("silver_version")
-            .unionByName(withdrawn(live.contributions(changes.before), live.key))
-            .unionByName(live.contributions(changes.after))
-        )
+        parts = state.read().drop("silver_version").unionByName(live.contributions(changes))
     version = F.lit(lake.silver.latest().number)
     totals = state.replace(add_up(parts, live.key).withColumn("silver_version", version))
     lake.gold(live.name).replace(live.present(to_means(totals, live.key, live.means)))

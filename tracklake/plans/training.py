@@ -13,22 +13,28 @@ from tracklake.models.popularity import (
     regression_metrics,
     split_samples,
 )
-from tracklake.operators.scaling import Catalogue
+from tracklake.operators.scaling import Catalogue, Scaler
 from tracklake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+SCALER = "audio_feature_scaler"
 CLUSTER_MODEL = "kmeans_audio_clusters"
 POPULARITY_MODEL = "popularity_predictor"
 
 
-def save_model(lake: Lake, name: str, model: ClusterModel | PopularityModel) -> None:
+def save_model(lake: Lake, name: str, model: Scaler | ClusterModel | PopularityModel) -> None:
     """Replace the saved model of this name."""
     with lake.model(name).new_version() as path:
         model.save(lake.spark, path)
     log.info("model/%s: saved to %s", name, path)
 
 
+def load_scaler(lake: Lake) -> Scaler:
+    """The saved means and deviations of the audio features."""
+    return Scaler.load(lake.spark, lake.model(SCALER).latest().path)
+
+
 def load_cluster_model(lake: Lake) -> ClusterModel:
     """The saved clustering."""
     return ClusterModel.load(lake.spark, lake.model(CLUSTER_MODEL).latest().path)
@@ -39,6 +45,12 @@ def load_popularity_model(lake: Lake) -> PopularityModel:
     return PopularityModel.load(lake.spark, lake.model(POPULARITY_MODEL).latest().path)
 
 
+def standardize(lake: Lake, tracks: DataFrame) -> DataFrame:
+    """The z-scores of stored tracks. The scaler is saved, so other tracks can be scaled alike."""
+    save_model(lake, SCALER, Catalogue.of(tracks).scaler)
+    return load_scaler(lake).transform(tracks)
+
+
 def train_cluster_model(lake: Lake, tracks: DataFrame, k: int = CLUSTER_COUNT) -> DataFrame:
     """Cluster stored tracks by whichever audio features they have, and release the model."""
     return release_cluster_model(lake, ClusterModel.fit(Catalogue.of(tracks), k), tracks)

@@ -32,8 +32,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audio features of the complete tracks as z-scores."""
-    tracks = inputs.complete_tracks(spark, data_dir)
-    return scaling.Scaler.fit(tracks).transform(tracks)
+    return training.standardize(inputs.scratch_lake(spark), inputs.complete_tracks(spark, data_dir))
 
 
 def cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +84,7 @@ def genre_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Euclidean silhouette of each cluster around the given centres, and of all."""
-    judged = silhouettes.judge_clusters(_labelled(spark, data_dir), len(AUDIO_FEATURES))
-    return judged.select("cluster", "cluster_size", "silhouette", "overall_silhouette")
+    return silhouettes.silhouette_table(_labelled(spark, data_dir), len(AUDIO_FEATURES))
 
 
 def squared_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +144,5 @@ def saved_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     training.save_model(lake, training.CLUSTER_MODEL, trained)
     model = training.load_cluster_model(lake)
     center = F.get(F.lit(list(model.centers.values())), "cluster").alias("center")
-    return model.transform(inputs.dated(spark, data_dir)).select("id", "cluster", center, "distance")
+    labelled = model.transform(inputs.dated(spark, data_dir))
+    return labelled.select("id", "cluster", center, "distance")

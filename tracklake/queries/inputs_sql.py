@@ -87,7 +87,10 @@ FITS_TYPE = {
     " AND isfinite(try_cast({0} AS DOUBLE)) IS TRUE)",
 }
 
-_POSITIONS = [(f"fields[{i}]", f.name, f.dataType.simpleString()) for i, f in enumerate(RAW_TRACKS, 1)]
+_POSITIONS = [
+    (f"fields[{position}]", field.name, field.dataType.simpleString())
+    for position, field in enumerate(RAW_TRACKS, start=1)
+]
 _ALL_FIT = " AND ".join(f"({at} IS NULL OR {FITS_TYPE[t].format(at)})" for at, _, t in _POSITIONS)
 _TYPED = ", ".join(f"try_cast({at} AS {t}) AS {name}" for at, name, t in _POSITIONS)
 

@@ -11,7 +11,7 @@ from tracklake.sources.scratch import materialize
 
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's id, those of the model's inputs that exist in the model's order, and its label."""
+    """Each track's id, whichever of the model's inputs exist, and its label."""
     tracks = inputs.silver(spark, data_dir)
     return tracks.select("id", *available_features(tracks, popularity.INPUTS), popularity.LABEL)
 

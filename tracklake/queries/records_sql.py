@@ -35,7 +35,8 @@ def _typed_fields(schema: StructType) -> str:
 
 
 _IS_BRONZE = """
-    record_key ^@ 'music:' AND NOT record_key ^@ 'music:clean:' AND NOT record_key ^@ 'music:gold:'"""
+    record_key ^@ 'music:' AND NOT record_key ^@ 'music:clean:'
+    AND NOT record_key ^@ 'music:gold:'"""
 
 _DOCUMENTS = r"""
 documents AS (

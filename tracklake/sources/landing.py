@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.sources import files
+from tracklake.sources.scratch import materialize
 
 CSV_SUFFIX = ".csv"
 LINES_PER_PIECE = 1_000_000
@@ -59,7 +60,8 @@ def number_lines(text: DataFrame) -> DataFrame:
         file_name.alias("file_name"),
         (first_line + lines_so_far - F.col("lines") - F.col("first_position")).alias("offset"),
     )
-    return positioned.join(offsets, ["path", "split_start"]).selectExpr(
+    # Once stored, the offsets have a known size, and are broadcast if that allows it.
+    return positioned.join(materialize(offsets), ["path", "split_start"]).selectExpr(
         "file_name",
         "position + offset AS line_no",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",

@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -155,13 +155,6 @@ class Table(VersionedFolder):
         return reader.parquet(*(version.path for version in versions))
 
 
-class Changes(NamedTuple):
-    """The rows of the same keys at two points in time. A new key is missing from `before`."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 class KeyedTable(Table):
     """A table with one row per key, that takes upserts.
 
@@ -179,7 +172,7 @@ class KeyedTable(Table):
         self.order = list(order)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Merge in rows with non-null keys, writing and returning only the newest of them per key."""
+        """Merge in rows with non-null keys. Only the newest per key is written, and returned."""
         return self.append(self._newest(rows))
 
     def read(self) -> DataFrame:
@@ -197,10 +190,11 @@ class KeyedTable(Table):
         contested = self._filter_keys(base, increments, "left_semi")
         return _stack(untouched, self._newest(_stack(contested, increments)))
 
-    def changes_since(self, number: int) -> Changes | None:
-        """The keys upserted after version `number`, as they were then and as they are now.
+    def changes_since(self, number: int) -> DataFrame | None:
+        """The rows that became current after version `number`, and those that ceased to be.
 
-        None if the increments cannot tell, because the table has been rewritten since.
+        A column `is_current` tells which. None if the table has been rewritten since, so that its
+        increments no longer say.
         """
         versions = self.current()
         earlier = [version for version in versions if version.number <= number]
@@ -209,8 +203,20 @@ class KeyedTable(Table):
             return None
         stored = self._scan(earlier)
         increments = self._scan(later) if later else stored.where(F.lit(False))
-        contested = self._filter_keys(stored, increments, "left_semi")
-        return Changes(self._newest(contested), self._newest(_stack(contested, increments)))
+        # A key has at most one row per version, so these windows are small.
+        rows = _stack(
+            self._filter_keys(stored, increments, "left_semi").withColumn("_old", F.lit(True)),
+            increments.withColumn("_old", F.lit(False)),
+        )
+        order = map(F.desc, [*present_columns(rows, self.order), "_old"])
+        newest_first = Window.partitionBy(self.key).orderBy(*order)
+        so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        standings = {
+            "is_current": F.row_number().over(newest_first) == 1,
+            "_was_current": F.col("_old") & (F.count_if("_old").over(so_far) == 1),
+        }
+        changed = rows.withColumns(standings).where("is_current != _was_current")
+        return changed.drop("_old", "_was_current")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.key, present_columns(rows, self.order) or self.key)

@@ -24,7 +24,7 @@ def follow_updates(
     live_tables: Sequence[LiveTable] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each track's newest version in silver, and republish the live tables after each batch."""
+    """Keep each track's newest version in silver, and refresh the live tables after each batch."""
     return start_stream(
         lake, "updates", updates, lambda batch: apply_updates(lake, batch, live_tables), interval
     )
