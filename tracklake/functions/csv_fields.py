@@ -12,9 +12,6 @@ from tracklake.functions.sql_text import string
 # Field values that mean "missing", quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
 
-# The types that inference tries, narrowest first. Text that fits none is a string.
-INFERRED_TYPES = ("boolean", "bigint", "double")
-
 _INTEGER = r"\A[+-]?\d++\z"
 _SPELLINGS = {
     "boolean": r"\A(?i:true|false)\z",
@@ -45,7 +42,7 @@ def undoubled_sql(field: str) -> str:
 
 def is_marker_sql(text: str, markers: tuple[str, ...] = NULL_MARKERS) -> str:
     """SQL for whether a field's text marks a missing value."""
-    return f"array_contains(array({', '.join(map(string, markers))}), {text})"
+    return f"{text} IN ({', '.join(map(string, markers))})"
 
 
 def marker_to_null_sql(text: str, markers: tuple[str, ...] = NULL_MARKERS) -> str:
@@ -66,20 +63,14 @@ def typed_sql(text: str, data_type: str) -> str:
     return value
 
 
-def _fitting_types_sql(text: str) -> str:
-    """SQL for a mask with bit i set if a non-null text fits the i-th of `INFERRED_TYPES`."""
-    bits = " + ".join(
-        f"if({typed_sql(text, data_type)} IS NULL, 0, {1 << bit})"
-        for bit, data_type in enumerate(INFERRED_TYPES)
-    )
-    return f"if({text} IS NULL, NULL, {bits})"
-
-
 def inferred_type_sql(text: str) -> str:
     """Aggregate SQL for the narrowest type that fits all non-null texts; double without any."""
-    shared = f"bit_and({_fitting_types_sql(text)})"
-    fits = " ".join(
-        f"WHEN bit_get({shared}, {bit}) = 1 THEN '{data_type}'"
-        for bit, data_type in enumerate(INFERRED_TYPES)
+    # A bit for each type that a text fits: 1 for bigint, 2 for double and 4 for boolean.
+    fitting = " ".join(
+        f"WHEN {typed_sql(text, data_type)} IS NOT NULL THEN {bits}"
+        for data_type, bits in (("bigint", 1 | 2), ("double", 2), ("boolean", 4))
+    )
+    return (
+        f"CASE coalesce(bit_and(CASE {fitting} WHEN {text} IS NOT NULL THEN 0 END), 2)"
+        " WHEN 3 THEN 'bigint' WHEN 2 THEN 'double' WHEN 4 THEN 'boolean' ELSE 'string' END"
     )
-    return f"CASE WHEN count({text}) = 0 THEN 'double' {fits} ELSE 'string' END"

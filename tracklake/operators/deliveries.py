@@ -32,18 +32,17 @@ def check_lines(lines: DataFrame, schema: StructType = RAW_TRACKS) -> DataFrame:
 
     The text of a line is kept only where there is a reason.
     """
-    texts = [f"get(_fields, {position})" for position in range(len(schema))]
     values = [identifier(name) for name in schema.names]
-    typed = lines.withColumn("_fields", split_fields(F.col("line"))).selectExpr(
-        "*",
-        *(
-            f"{_value_sql(text, field.dataType.simpleString())} AS {value}"
-            for text, value, field in zip(texts, values, schema)
-        ),
-    )
-    mistyped = " OR ".join(
-        f"({value} IS NULL AND NOT {is_marker_sql(text)})" for text, value in zip(texts, values)
+    conversions = (
+        f"{_value_sql(f'get(_fields, {position})', field.dataType.simpleString())} AS {value}"
+        for position, (value, field) in enumerate(zip(values, schema))
     )
+    # The lambda also makes Spark generate this projection as several short methods. Fused into
+    # one, it is too long for the JVM to compile, and twice as slow.
+    markers = f"array_size(filter(_fields, text -> {is_marker_sql('text')})) AS _markers"
+    split = lines.withColumn("_fields", split_fields(F.col("line")))
+    typed = split.selectExpr("*", markers, *conversions)
+    mistyped = " + ".join(f"int({value} IS NULL)" for value in values) + " > _markers"
     reason = (
         F.when(F.col("line_no") <= 1, HEADER)
         .when(F.col("line") == "", EMPTY_LINE)

@@ -31,7 +31,7 @@ def squared_silhouette(labelled: DataFrame, dimensions: int) -> DataFrame:
     """Add each track's exact `score` on squared distances.
 
     The mean squared distance to a cluster's tracks is the squared distance to their mean plus
-    their variance, so no two tracks are ever compared.
+    their variance, so no two tracks are ever compared. The tracks are read twice.
     """
     variance = " + ".join(f"var_pop(vector[{axis}])" for axis in range(dimensions))
     clusters = _summarize(labelled, ["cluster"], dimensions, F.expr(f"{variance} AS variance"))

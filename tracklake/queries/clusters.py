@@ -11,6 +11,7 @@ from tracklake.operators.kmeans import refine_centers
 from tracklake.plans import gold, training
 from tracklake.queries import inputs
 from tracklake.schemas import AUDIO_FEATURES
+from tracklake.sources.scratch import materialize
 
 SWEPT_CLUSTER_COUNTS = range(2, 9)
 
@@ -89,8 +90,8 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def squared_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's exact silhouette on squared distances; the lowest mark borderline tracks."""
-    scored = silhouettes.squared_silhouette(_labelled(spark, data_dir), len(AUDIO_FEATURES))
-    return scored.select("id", "cluster", "score")
+    labelled = materialize(_labelled(spark, data_dir).select("id", "cluster", "vector"))
+    return silhouettes.squared_silhouette(labelled, len(AUDIO_FEATURES)).drop("vector")
 
 
 def cluster_refine(spark: SparkSession, data_dir: str) -> DataFrame:
