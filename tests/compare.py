@@ -12,7 +12,7 @@ from tracklake.queries.inputs import TABLES
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder's tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB"}) as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)

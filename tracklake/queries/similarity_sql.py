@@ -14,9 +14,13 @@ def pairs_of(seeds: str, count: str = "5") -> str:
     """A subquery `pairs` with the `count` nearest other tracks of each of the scaled `seeds`."""
     return f"""
 pairs AS (
-    SELECT s.id AS seed_id, t.id AS neighbor_id, {_DISTANCE} AS distance,
-        row_number() OVER (PARTITION BY s.id ORDER BY distance, t.id)::INT AS rank_no
-    FROM ({seeds}) s JOIN scaled t ON s.id <> t.id QUALIFY rank_no <= {count}
+    SELECT seed_id, unnest(nearest, recursive := true),
+        generate_subscripts(nearest, 1)::INT AS rank_no
+    FROM (
+        SELECT s.id AS seed_id,
+            min({{distance: {_DISTANCE}, neighbor_id: t.id}}, {count}) AS nearest
+        FROM scaled t JOIN ({seeds}) s ON s.id <> t.id GROUP BY s.id
+    )
 )"""
 
 
@@ -26,7 +30,8 @@ REQUESTED_PAIRS = f"""{SCALED},
 requests AS (
     SELECT DISTINCT request_id, track_id, coalesce(n_recommendations, 5) AS n FROM similar_requests
 ),
-{pairs_of("FROM scaled SEMI JOIN requests USING (track_id)", "(SELECT max(n) FROM requests)")}"""
+demand AS (SELECT track_id, max(n) AS most FROM requests WHERE n > 0 GROUP BY track_id),
+{pairs_of("FROM scaled JOIN demand USING (track_id)", "most")}"""
 
 TOP_TRACKS = f"""
 WITH {_POPULAR}

@@ -92,8 +92,13 @@ def stream_popularity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates, tracks and unusable rows per hour, as a health check of the feed."""
-    lake = inputs.scratch_lake(spark)
-    _replay_table(spark, data_dir, "track_updates", lambda feed: updates.count_updates(lake, feed))
+    lake, cores = inputs.scratch_lake(spark), spark.sparkContext.defaultParallelism
+    _replay_table(
+        spark,
+        data_dir,
+        "track_updates",
+        lambda feed: updates.count_updates(lake, feed, partitions=cores),
+    )
     return lake.gold(updates.HOURLY_COUNTS).read()
 
 

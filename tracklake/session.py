@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,14 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str | int | None) -> Iterator[None]:
+    """Change a setting within a block, if a value is given. A stream started there keeps it."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, previous if value is None else value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

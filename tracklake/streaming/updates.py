@@ -11,6 +11,7 @@ from tracklake.operators.clusters import assign_clusters
 from tracklake.operators.scaling import Scaler, is_complete
 from tracklake.plans.incremental import LiveTable, apply_updates
 from tracklake.schemas import AUDIO_FEATURES
+from tracklake.session import temporary_setting
 from tracklake.sources.lake import Lake
 from tracklake.streaming.feeds import start_stream
 
@@ -78,7 +79,14 @@ def hourly_counts(updates: DataFrame) -> DataFrame:
     )
 
 
-def count_updates(lake: Lake, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep `gold/hourly_ingest_counts` current. A batch writes only the hours that it changed."""
+def count_updates(
+    lake: Lake, updates: DataFrame, interval: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
+    """Keep `gold/hourly_ingest_counts` current. A batch writes only the hours that it changed.
+
+    The first start fixes the number of state `partitions` for good, and each of them writes files
+    in every batch. The default is the session's number of shuffle partitions.
+    """
     table = lake.gold(HOURLY_COUNTS)
-    return start_stream(lake, HOURLY_COUNTS, hourly_counts(updates), table.upsert, interval)
+    with temporary_setting(lake.spark, "spark.sql.shuffle.partitions", partitions):
+        return start_stream(lake, HOURLY_COUNTS, hourly_counts(updates), table.upsert, interval)
