@@ -9,7 +9,7 @@ from tracklake.queries.clusters_sql import STANDARDIZE
 def z_scores(data_dir: str) -> tuple[list[str], np.ndarray]:
     """The ids and vectors of a data folder's complete tracks, by ascending id."""
     rows = sorted(run_sql(data_dir, STANDARDIZE)[1])
-    return [row[0] for row in rows], np.array([row[1:] for row in rows])
+    return [row[0] for row in rows], np.array([row[1:] for row in rows], order="F")
 
 
 def given_centers(data_dir: str) -> np.ndarray:
@@ -17,6 +17,7 @@ def given_centers(data_dir: str) -> np.ndarray:
 
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.asfortranarray(others)
     return np.array([np.sqrt(((others - point) ** 2).sum(axis=1)) for point in points])
 
 
@@ -79,7 +80,7 @@ def lowest_inertia_in_one_dimension(values: np.ndarray, k: int) -> float:
 
 
 def silhouette_scores(points: np.ndarray, labels: np.ndarray, power: int = 1) -> np.ndarray:
-    sizes = np.bincount(labels)
+    points, sizes = np.asfortranarray(points), np.bincount(labels)
     scores = np.zeros(len(points))
     for index, (point, own) in enumerate(zip(points, labels)):
         totals = np.bincount(labels, ((points - point) ** 2).sum(axis=1) ** (power / 2))

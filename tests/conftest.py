@@ -13,6 +13,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -14,6 +14,7 @@ from tests.builders import (
 from tracklake import Lake
 from tracklake.cli import main
 from tracklake.schemas import RAW_TRACKS, SIMILAR_REQUESTS, TRACK_UPDATES
+from tracklake.sources.records import RecordStore
 
 
 def run(lake, command, *arguments):
@@ -43,6 +44,15 @@ def test_similar_lists_the_asked_number_of_tracks(built, capsys):
     assert capsys.readouterr().out.count("t000007") == 3
 
 
+def test_records_and_scores_follow_from_what_the_batch_stored(built, tmp_path):
+    new_tracks = numbered([track("a"), track("b", tempo=None)])
+    write_parquet(tmp_path / "new.parquet", new_tracks, RAW_TRACKS)
+    assert run(built, "score", tmp_path / "new.parquet") == 0
+    assert [built.table("scores", n).read().count() for n in built.stored_names("model")] == [1, 2]
+    assert run(built, "records") == 0
+    assert RecordStore(built).read("music:gold:track_recommendations:t").count() == 120
+
+
 def test_streams_label_and_answer_from_what_the_batch_stored(built, tmp_path):
     write_parquet(tmp_path / "updates" / "1.parquet", [update(1, 1, "new")], TRACK_UPDATES)
     write_parquet(tmp_path / "requests" / "1.parquet", [request(1, "t000001")], SIMILAR_REQUESTS)

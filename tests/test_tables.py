@@ -51,7 +51,7 @@ def test_replaced_versions_are_listed_but_not_deleted(spark, lake):
 def test_a_withdrawn_table_starts_afresh(spark, table):
     table.replace(spark.range(3))
     table.withdraw()
-    assert not table.exists()
+    assert not table.exists() and len(table.superseded()) == 1
     table.append(spark.range(7, 8))
     assert table.read().collect() == [(7,)]
 

@@ -7,8 +7,10 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from tracklake.errors import InsufficientData, NotStored
-from tracklake.models.clustering import CLUSTER_COUNT
+from tracklake.models.clustering import CLUSTER_COUNT, SWEPT_CLUSTER_COUNTS, sweep_cluster_counts
 from tracklake.models.popularity import ForestSettings
+from tracklake.operators.clean import clean_tracks
+from tracklake.operators.deliveries import delivery_summary
 from tracklake.operators.neighbors import APPROXIMATE_EFFORT, all_neighbors
 from tracklake.operators.recommend import SIMILAR_COUNT, similar_tracks
 from tracklake.operators.scaling import Catalogue
@@ -20,7 +22,9 @@ from tracklake.plans.report import write_report
 from tracklake.plans.requests import REQUEST_RECOMMENDATIONS, answer_request_table
 from tracklake.schemas import SIMILAR_REQUESTS, TRACK_UPDATES
 from tracklake.session import start_session
+from tracklake.sources.exports import export_csv, export_json
 from tracklake.sources.lake import Lake
+from tracklake.sources.landing import read_landing
 from tracklake.streaming import updates
 from tracklake.streaming.feeds import watch_parquet
 from tracklake.streaming.landing import follow_landing
@@ -62,6 +66,7 @@ def build_parser() -> ArgumentParser:
     request_feed = {"requests": "Parquet files of requests for similar tracks"}
 
     command("run", _run, **landing)
+    command("validate", _validate, **landing)
     command("bronze", _bronze, **landing)
     command("ingest", _ingest, export="Parquet files of raw tracks")
     command("merge", _merge, **update_feed)
@@ -74,12 +79,19 @@ def build_parser() -> ArgumentParser:
     command("report", _report)
     command("explore", _explore)
     command("records", _records)
+    command("export", _export, layer="such as silver", table="such as tracks").add_argument(
+        "--format", choices=("csv", "json"), default="csv"
+    )
+    command("sweep-clusters", _sweep_clusters).add_argument(
+        "-k", type=int, nargs="+", default=SWEPT_CLUSTER_COUNTS, help="numbers of clusters to try"
+    )
     command("train-clusters", _train_clusters).add_argument(
         "-k", type=int, default=CLUSTER_COUNT, help="number of clusters"
     )
     forest = command("train-popularity", _train_popularity)
     forest.add_argument("--trees", type=int, default=ForestSettings.trees)
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    command("score", _score, tracks="Parquet files of tracks with a row_no")
     similar = command("similar", _similar)
     similar.add_argument("--track", help="track id; by default a random track")
     similar.add_argument("-n", type=int, default=SIMILAR_COUNT, help="number of tracks to list")
@@ -116,6 +128,12 @@ def _run(lake: Lake, args: Namespace) -> None:
     _show_outcomes(lake, run_batch(lake, args.landing))
 
 
+def _validate(lake: Lake, args: Namespace) -> None:
+    """Count each landing file's usable lines, and quarantine the others."""
+    checked = bronze.screen_lines(lake, read_landing(lake.spark, args.landing))
+    _show(lake.table("audit", "deliveries").replace(delivery_summary(checked)).orderBy("file_name"))
+
+
 def _bronze(lake: Lake, args: Namespace) -> None:
     """Replace bronze with the tracks of a landing folder."""
     _show_outcomes(lake, [bronze.load_landing(lake, args.landing)])
@@ -156,10 +174,22 @@ def _explore(lake: Lake, args: Namespace) -> None:
 
 
 def _records(lake: Lake, args: Namespace) -> None:
-    """Publish silver and every gold table as keyed JSON records."""
+    """Publish silver and the gold products as keyed JSON records."""
     tracks = silver.publish_silver_records(lake, lake.silver.read())
-    bundle = {name: lake.gold(name).read() for name in lake.stored_names("gold")}
-    _show_outcomes(lake, [tracks, *bundles.publish_bundle_records(lake, bundle)])
+    _show_outcomes(lake, [tracks, *bundles.publish_bundle_records(lake, gold.stored_bundle(lake))])
+
+
+def _export(lake: Lake, args: Namespace) -> None:
+    """Export a stored table as files, and print their path."""
+    write = export_json if args.format == "json" else export_csv
+    folder = lake.export(f"{args.layer}_{args.table}_{args.format}")
+    print(write(lake.table(args.layer, args.table).read(), folder))
+
+
+def _sweep_clusters(lake: Lake, args: Namespace) -> None:
+    """Compare clusterings with different numbers of clusters."""
+    fits = sweep_cluster_counts(Catalogue.of(lake.silver.read()), args.k)
+    _show(fits.select("k", "inertia", "silhouette").distinct().orderBy("k"))
 
 
 def _train_clusters(lake: Lake, args: Namespace) -> None:
@@ -175,6 +205,12 @@ def _train_popularity(lake: Lake, args: Namespace) -> None:
     _show(evaluation.importance.orderBy("rank_no"))
 
 
+def _score(lake: Lake, args: Namespace) -> None:
+    """Label another catalogue's tracks, and predict their popularity, with the saved models."""
+    tracks = clean_tracks(lake.spark.read.parquet(args.tracks))
+    _show_outcomes(lake, training.score_tracks(lake, tracks))
+
+
 def _similar(lake: Lake, args: Namespace) -> None:
     """List the tracks that sound most like one track."""
     _show(similar_tracks(Catalogue.of(lake.silver.read()), args.track, args.n))

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def aggregate_to_rows(frame: DataFrame, rows: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate in one pass, giving each group a row for each SQL list of named expressions.
+
+    Without `by`, the rows are there even if the frame is empty.
+    """
+    structs = ", ".join(f"struct({row})" for row in rows)
+    packed = frame.groupBy(*by).agg(F.expr(f"array({structs}) AS rows"))
+    return packed.select(*by, F.inline_outer("rows"))
+
+
 def collect_few(frame: DataFrame, most: int) -> list[Row]:
     """All rows of a frame that ought to be small. Raises `ValueError` if there are over `most`."""
     rows = frame.take(most + 1)

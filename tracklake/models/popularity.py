@@ -116,6 +116,7 @@ class PopularityModel:
 
     def transform(self, tracks: DataFrame) -> DataFrame:
         """The tracks with their inputs filled and a `prediction`."""
+        require_columns(tracks, *self.inputs)
         return self.pipeline.transform(fill_inputs(tracks, self.inputs)).drop("features")
 
     def score_held_out(self, samples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
-from tracklake.frames import collect_few, require_columns, small_frame
+from tracklake.frames import aggregate_to_rows, collect_few, require_columns, small_frame
 from tracklake.functions.columns import non_empty
 from tracklake.functions.geometry import Point, nearest_center, nearest_centers
 from tracklake.functions.sql_text import identifier, string
@@ -102,13 +102,12 @@ def cluster_feature_means(labelled: DataFrame, features: Sequence[str]) -> DataF
 
 def feature_means_long(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per cluster and feature, the mean z-score (`value`) and the mean in original units."""
-    means = ", ".join(
-        f"struct({string(name)} AS feature, avg(vector[{axis}]) AS value,"
-        f" avg({identifier(name)}) AS original_mean)"
+    rows = (
+        f"{string(name)} AS feature, avg(vector[{axis}]) AS value,"
+        f" avg({identifier(name)}) AS original_mean"
         for axis, name in enumerate(features)
     )
-    per_cluster = labelled.groupBy("cluster").agg(F.expr(f"array({means}) AS means"))
-    return per_cluster.select("cluster", F.inline("means"))
+    return aggregate_to_rows(labelled, rows, by=["cluster"])
 
 
 def unpivot_centers(centers: DataFrame) -> DataFrame:
@@ -132,10 +131,9 @@ def transpose_profile(profile: DataFrame, labels: Sequence[int]) -> DataFrame:
             f"max({identifier(metric)}) FILTER (WHERE cluster = {label}) AS cluster_{position}"
             for position, label in enumerate(labels)
         )
-        return f"struct({string(metric)} AS metric, {cells})"
+        return f"{string(metric)} AS metric, {cells}"
 
-    rows = ", ".join(map(row, profile.drop("cluster", "cluster_size").columns))
-    return profile.agg(F.expr(f"array({rows}) AS rows")).select(F.inline("rows"))
+    return aggregate_to_rows(profile, map(row, profile.drop("cluster", "cluster_size").columns))
 
 
 def segment_cluster_pivot(labelled: DataFrame, labels: Sequence[int]) -> DataFrame:

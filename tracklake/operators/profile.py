@@ -1,7 +1,7 @@
 """Column-by-column profiles of any table. NaN counts as missing throughout."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tracklake.errors import InsufficientData
-from tracklake.frames import small_frame
+from tracklake.frames import aggregate_to_rows, small_frame
 from tracklake.functions.sql_text import identifier, string
 from tracklake.operators.clean import nan_to_null
 from tracklake.operators.quantiles import QUARTILES, Extent, exact_quantiles
@@ -17,15 +17,9 @@ from tracklake.operators.ranking import top_rows
 from tracklake.operators.scaling import complete_cases
 
 
-def _aggregate_to_rows(frame: DataFrame, rows: Iterable[str]) -> DataFrame:
-    """Aggregate a whole frame in one pass, giving a row for each list of SQL expressions."""
-    structs = ", ".join(f"struct({row})" for row in rows)
-    return frame.agg(F.expr(f"array({structs}) AS rows")).select(F.inline("rows"))
-
-
 def table_summary(table: DataFrame) -> DataFrame:
     """The table's dimensions, and each column's type and missing values."""
-    counts = _aggregate_to_rows(
+    counts = aggregate_to_rows(
         nan_to_null(table),
         (
             f"{string(name)} AS column_name, {string(data_type)} AS data_type,"
@@ -103,7 +97,7 @@ def approx_quartiles(table: DataFrame, names: Sequence[str], accuracy: int = 500
             f" percentile_approx({value}, array{QUARTILES}, {accuracy}) AS quartiles"
         )
 
-    return _aggregate_to_rows(nan_to_null(table), map(figures, names)).selectExpr(
+    return aggregate_to_rows(nan_to_null(table), map(figures, names)).selectExpr(
         "column_name",
         "value_count",
         "min_value",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
-from tracklake.frames import present_columns
+from tracklake.frames import present_columns, require_columns
 from tracklake.functions.sql_text import double, identifier
 from tracklake.schemas import AUDIO_FEATURES
 from tracklake.sources import files
@@ -32,6 +32,7 @@ def is_complete(features: Sequence[str]) -> Column:
 
 def complete_cases(tracks: DataFrame, features: Sequence[str] = AUDIO_FEATURES) -> DataFrame:
     """The rows in which none of the features is null or NaN."""
+    require_columns(tracks, *features)
     return tracks.where(is_complete(features))
 
 

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 from functools import partial
-from threading import RLock
 
 from pyspark.sql import DataFrame
 
-from tracklake.concurrency import run_together
+from tracklake.concurrency import once, run_together
 from tracklake.errors import InsufficientData
 from tracklake.frames import present_columns
 from tracklake.models.clustering import ClusterModel
@@ -14,7 +13,7 @@ from tracklake.operators import aggregates
 from tracklake.operators.clusters import centers_table, cluster_profile
 from tracklake.operators.recommend import track_recommendations
 from tracklake.operators.scaling import Catalogue
-from tracklake.plans.bundles import export_table
+from tracklake.plans.bundles import Bundle, export_table
 from tracklake.plans.outcomes import Outcome, withdraw, written
 from tracklake.plans.silver import ensure_silver
 from tracklake.sources.lake import Lake
@@ -44,23 +43,8 @@ class GoldInputs:
 
     def __init__(self, tracks: DataFrame):
         self.tracks = tracks
-        self._fitting = RLock()
-        self._catalogue: Catalogue | None = None
-        self._cluster_model: ClusterModel | None = None
-
-    def catalogue(self) -> Catalogue:
-        """The complete tracks with their z-scores."""
-        if self._catalogue is None:
-            with self._fitting:
-                self._catalogue = self._catalogue or Catalogue.of(self.tracks)
-        return self._catalogue
-
-    def cluster_model(self) -> ClusterModel:
-        """The five-cluster model of the catalogue."""
-        catalogue = self.catalogue()
-        with self._fitting:
-            self._cluster_model = self._cluster_model or ClusterModel.fit(catalogue)
-        return self._cluster_model
+        self.catalogue = once(lambda: Catalogue.of(tracks))
+        self.cluster_model = once(lambda: ClusterModel.fit(self.catalogue()))
 
 
 def refresh_gold(
@@ -110,6 +94,16 @@ def publish_gold(
     return [outcome for outcomes in per_product for outcome in outcomes]
 
 
+def stored_bundle(lake: Lake) -> Bundle:
+    """The stored gold products, with None for a table that was skipped or never built."""
+
+    def read(name: str) -> DataFrame | None:
+        return lake.gold(name).read() if lake.gold(name).exists() else None
+
+    clusters = {name.removeprefix(f"{AUDIO_CLUSTERS}_"): read(name) for name in CLUSTER_TABLES}
+    return {name: clusters if name == AUDIO_CLUSTERS else read(name) for name in PRODUCTS}
+
+
 def build_product(product: str, inputs: GoldInputs) -> dict[str, DataFrame]:
     """The tables of one gold product, by name."""
     if product == AUDIO_CLUSTERS:

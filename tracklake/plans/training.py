@@ -1,11 +1,13 @@
 """Jobs that train, judge and save the two models, and load them again."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tracklake.concurrency import run_together
+from tracklake.errors import InsufficientData, NotStored
 from tracklake.models.clustering import CLUSTER_COUNT, ClusterModel
 from tracklake.models.popularity import (
     ForestSettings,
@@ -14,6 +16,7 @@ from tracklake.models.popularity import (
     split_samples,
 )
 from tracklake.operators.scaling import Catalogue, Scaler
+from tracklake.plans.outcomes import Outcome, publish, withdraw
 from tracklake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -99,3 +102,21 @@ def train_popularity_model(
     log.info("model/%s: %s", POPULARITY_MODEL, metrics.first().asDict())
     log.info("model/%s: feature importance %s", POPULARITY_MODEL, shares)
     return PopularityEvaluation(predictions, metrics, importance)
+
+
+def score_tracks(lake: Lake, tracks: DataFrame) -> list[Outcome]:
+    """Apply each saved model to cleaned tracks, replacing the table of its name in `scores`."""
+
+    def label() -> DataFrame:
+        return load_cluster_model(lake).transform(tracks).select("id", "cluster", "distance")
+
+    def predict() -> DataFrame:
+        return load_popularity_model(lake).transform(tracks).select("id", "prediction")
+
+    def store(name: str, score: Callable[[], DataFrame]) -> Outcome:
+        try:
+            return publish(lake, "scores", name, score())
+        except (NotStored, InsufficientData) as reason:
+            return withdraw(lake, "scores", name, reason)
+
+    return [store(CLUSTER_MODEL, label), store(POPULARITY_MODEL, predict)]

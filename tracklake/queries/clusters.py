@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.frames import small_frame
-from tracklake.models.clustering import ClusterModel, sweep_cluster_counts
+from tracklake.models.clustering import SWEPT_CLUSTER_COUNTS, ClusterModel, sweep_cluster_counts
 from tracklake.operators import clusters, scaling
 from tracklake.operators import silhouette as silhouettes
 from tracklake.operators.kmeans import refine_centers
@@ -13,8 +13,6 @@ from tracklake.queries import inputs
 from tracklake.schemas import AUDIO_FEATURES
 from tracklake.sources.scratch import materialize
 
-SWEPT_CLUSTER_COUNTS = range(2, 9)
-
 _FEATURE_COLUMNS = ", ".join(f"{name} double" for name in AUDIO_FEATURES)
 
 

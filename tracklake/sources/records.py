@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklake.frames import small_frame
+from tracklake.frames import aggregate_to_rows, small_frame
 from tracklake.functions.columns import non_empty
 from tracklake.functions.json_fields import encode_object, parse_object, typed_field_sql
 from tracklake.functions.sql_text import identifier
@@ -98,14 +98,12 @@ def count_by_layer(records: DataFrame) -> DataFrame:
         layer.alias("layer"), (~non_empty(F.col("record_value"))).alias("is_empty")
     )
     members = {name: f"layer = '{name}'" for name in _LAYERS} | {"total": "true"}
-    lines = [
-        F.expr(
-            f"struct('{name}' AS layer, count_if({member}) AS key_count,"
-            f" count_if({member} AND is_empty) AS empty_count)"
-        )
+    rows = (
+        f"'{name}' AS layer, count_if({member}) AS key_count,"
+        f" count_if({member} AND is_empty) AS empty_count"
         for name, member in members.items()
-    ]
-    return classified.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    )
+    return aggregate_to_rows(classified, rows)
 
 
 class RecordStore:

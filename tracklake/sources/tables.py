@@ -84,24 +84,25 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The folders that are older than everything a new reader would open."""
-        live = self._live()
-        oldest_live = live[0].number if live else 0
-        return [version.path for version in self._started() if version.number < oldest_live]
+        relevant = self._since_last_replacement()
+        oldest = relevant[0].number if relevant else 0
+        return [version.path for version in self._started() if version.number < oldest]
 
     def _started(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return sorted(Version(int(m[1]), m[2], f"{self.path}/{m[0]}") for m in matches if m)
 
-    def _live(self) -> list[Version]:
-        live = []
+    def _since_last_replacement(self) -> list[Version]:
+        finished = []
         for version in reversed(self._started()):
-            if not files.exists(self.spark, f"{version.path}/{_MARKER}"):
-                continue
-            if version.kind != WITHDRAWN:
-                live.append(version)
-            if version.kind != INCREMENT:
-                break
-        return live[::-1]
+            if files.exists(self.spark, f"{version.path}/{_MARKER}"):
+                finished.append(version)
+                if version.kind != INCREMENT:
+                    break
+        return finished[::-1]
+
+    def _live(self) -> list[Version]:
+        return [version for version in self._since_last_replacement() if version.kind != WITHDRAWN]
 
 
 class Table(VersionedFolder):
