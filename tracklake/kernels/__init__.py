@@ -1,4 +1,4 @@
-"""NumPy code that runs inside Spark tasks, on Arrow batches of bounded size.
+"""NumPy and Arrow code that runs inside Spark tasks, on batches of bounded size.
 
 These modules import nothing from the rest of the package and travel with the tasks that use them,
 so executors need NumPy and PyArrow but no installation of this library.

@@ -1,0 +1,12 @@
+"""Thinning out repeated rows before a shuffle."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+
+def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows. Rows that repeat in another batch stay."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

@@ -11,6 +11,9 @@ from tracklake.schemas import AUDIO_FEATURES, TRACK_COLUMNS
 # Sketches with 2^15 registers, whose standard error is 0.6%.
 SKETCH_PRECISION = 15
 
+# The sketches that the map tasks make of a genre are first merged in this many groups.
+SKETCH_MERGE_GROUPS = 256
+
 
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """Each repeated track: its first and last row, and the columns in which its rows disagree.
@@ -84,7 +87,8 @@ def _conditions_by_product() -> dict[str, Column]:
 def approx_distinct_counts(raw: DataFrame) -> DataFrame:
     """Exact row counts and estimated distinct tracks and artists, per genre and overall.
 
-    Only fixed-size sketches are shuffled. The overall figures merge the sketches of the genres.
+    Only fixed-size sketches are shuffled. They are merged in two steps, so that no task has to
+    merge all those of a dominant genre.
     """
     pieces = raw.select(
         F.coalesce("track_genre", F.lit("")).alias("track_genre"),
@@ -94,7 +98,8 @@ def approx_distinct_counts(raw: DataFrame) -> DataFrame:
     starts_row = F.zeroifnull("piece_no") == 0
     # Sketches ignore empty text. That is right for artists, but an empty id counts, so is hashed.
     track = F.when(starts_row & F.col("track_id").isNotNull(), F.xxhash64("track_id"))
-    per_genre = pieces.groupBy("track_genre").agg(
+    merge_group = F.spark_partition_id() % SKETCH_MERGE_GROUPS
+    per_genre = pieces.groupBy("track_genre", merge_group.alias("merge_group")).agg(
         F.count_if(starts_row).alias("row_count"),
         F.hll_sketch_agg(track, SKETCH_PRECISION).alias("tracks"),
         F.hll_sketch_agg("artist", SKETCH_PRECISION).alias("artists"),

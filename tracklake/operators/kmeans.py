@@ -20,7 +20,7 @@ from tracklake.errors import InsufficientData
 from tracklake.functions.columns import stable_uniform
 from tracklake.kernels import kmeans as kernel
 from tracklake.kernels.vectors import to_matrix
-from tracklake.operators.clusters import assign_clusters
+from tracklake.operators.clusters import MAX_CLUSTERS, assign_clusters
 
 SEED = 42
 STARTS = 10
@@ -67,6 +67,8 @@ def fit_kmeans(
     points judges every proposal, and the best for each k is iterated over all points until it
     settles. Fewer than k distinct points give fewer centres.
     """
+    if starts < 1 or not all(1 <= k <= MAX_CLUSTERS for k in cluster_counts):
+        raise ValueError(f"k must be from 1 to {MAX_CLUSTERS}, with at least one start")
     with _packed(points, seed) as blocks:
         proposals = _propose(blocks, cluster_counts, starts, seed)
         judged = _advance(blocks, [_begin(proposal.centers) for proposal in proposals])

@@ -45,6 +45,12 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
+def _one_value_per_row(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns' values as doubles, with the position of their column as `series`."""
+    doubles = ", ".join(f"nanvl(double({identifier(name)}), NULL)" for name in names)
+    return table.selectExpr(f"posexplode(array({doubles})) AS (series, value)")
+
+
 def describe_numeric(table: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
 
@@ -53,10 +59,7 @@ def describe_numeric(table: DataFrame) -> DataFrame:
     names = numeric_columns(table)
     if not names:
         raise InsufficientData("the input has no numeric column")
-    doubles = ", ".join(f"double({identifier(name)})" for name in names)
-    values = table.selectExpr(
-        f"posexplode(array({doubles})) AS (series, value)", "1 AS weight"
-    ).dropna(subset="value")
+    values = _one_value_per_row(table, names).dropna().withColumn("weight", F.lit(1))
     moments = values.groupBy("series").agg(
         F.count("*").alias("size"),
         F.avg("value").alias("mean"),
@@ -86,18 +89,24 @@ def describe_numeric(table: DataFrame) -> DataFrame:
 def approx_quartiles(table: DataFrame, names: Sequence[str], accuracy: int = 5000) -> DataFrame:
     """Exact counts and extremes, and sketched quartiles, in a single pass.
 
-    A quartile's rank is off by at most one part in `accuracy`.
+    A quartile's rank is off by at most one part in `accuracy`. Columns are separate groups, so
+    merging their sketches is shared between tasks.
     """
-
-    def figures(name: str) -> str:
-        value = f"double({identifier(name)})"
-        return (
-            f"{string(name)} AS column_name, count({value}) AS value_count,"
-            f" min({value}) AS min_value, max({value}) AS max_value,"
-            f" percentile_approx({value}, array{QUARTILES}, {accuracy}) AS quartiles"
+    # A null for every column keeps its row in the result when the table is empty.
+    blanks = table.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL")
+    figures = (
+        _one_value_per_row(table, names)
+        .union(blanks)
+        .groupBy("series")
+        .agg(
+            F.get(F.lit(list(names)), "series").alias("column_name"),
+            F.count("value").alias("value_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.percentile_approx("value", QUARTILES, accuracy).alias("quartiles"),
         )
-
-    return aggregate_to_rows(nan_to_null(table), map(figures, names)).selectExpr(
+    )
+    return figures.selectExpr(
         "column_name",
         "value_count",
         "min_value",

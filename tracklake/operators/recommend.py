@@ -22,8 +22,9 @@ MIN_TRACKS_TO_RECOMMEND = 100
 # Shown in place of a name or artists that the catalogue has no column for.
 UNKNOWN = "Unknown"
 
-# Tracks are numbered for random draws in buckets of about this many.
-TRACKS_PER_BUCKET = 100_000
+# Tracks are numbered for random draws in hash buckets: at least this many, of at most this size.
+MIN_BUCKETS = 64
+TRACKS_PER_BUCKET = 1_000_000
 
 
 def with_display_columns(tracks: DataFrame) -> DataFrame:
@@ -190,10 +191,11 @@ def resolve_seeds(requests: DataFrame, tracks: DataFrame, seed: int = SEED) -> D
     )
 
     size = max(1, tracks.count())
+    buckets = max(MIN_BUCKETS, math.ceil(size / TRACKS_PER_BUCKET))
     drawn = (
         looked_up.where("NOT found")
         .drop(*tracks.columns)
         .withColumn("number", stable_bucket(F.col("request_id"), size, seed))
-        .join(number_rows(tracks, "seed_id", math.ceil(size / TRACKS_PER_BUCKET)), "number", "left")
+        .join(number_rows(tracks, "seed_id", buckets), "number", "left")
     )
     return looked_up.where("found").union(drawn.select(looked_up.columns))

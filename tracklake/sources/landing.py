@@ -15,7 +15,10 @@ from tracklake.sources import files
 from tracklake.sources.scratch import materialize
 
 CSV_SUFFIX = ".csv"
-LINES_PER_PIECE = 1_000_000
+
+# Restored pieces are sized to keep every core busy, within these limits.
+MIN_LINES_PER_PIECE = 10_000
+MAX_LINES_PER_PIECE = 1_000_000
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATH = r"/file_name=([^/]+)/first_line=(-?\d+)/[^/]+\z"
@@ -82,18 +85,20 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def restore_landing(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_landing(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Add archived lines to a landing folder as files, so that they can be loaded again.
 
     Deliveries are written in pieces, so a huge one is shared between tasks. A gap in the numbers
     starts a new piece, so every line is read back under its own number.
     """
-    in_order = Window.partitionBy("file_name", F.expr(f"line_no DIV {lines_per_piece}")).orderBy(
-        "line_no"
-    )
+    if lines_per_piece is None:
+        share = lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(MAX_LINES_PER_PIECE, max(MIN_LINES_PER_PIECE, share))
+    in_order = Window.partitionBy("file_name", "piece").orderBy("line_no")
     follows_on = F.lag("line_no").over(in_order).eqNullSafe(F.col("line_no") - 1)
     pieces = (
-        lines.withColumn("first_line", F.when(~follows_on, F.col("line_no")))
+        lines.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece}"))
+        .withColumn("first_line", F.when(~follows_on, F.col("line_no")))
         .withColumn("first_line", F.max("first_line").over(in_order))
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .select("file_name", "first_line", "line")

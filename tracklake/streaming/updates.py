@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.functions.geometry import Point
+from tracklake.kernels.repeats import distinct_per_batch
 from tracklake.operators.clusters import assign_clusters
 from tracklake.operators.scaling import Scaler, is_complete
 from tracklake.plans.incremental import LiveTable, apply_updates
@@ -66,8 +67,10 @@ def hourly_counts(updates: DataFrame) -> DataFrame:
         F.expr("stack(2, true, string(update_id), false, track_id) AS (is_update, subject)"),
     )
     is_update = F.col("is_update")
+    # Stateful deduplication has no map-side step, so a flood of copies is thinned out first.
     return (
         facts.dropna(subset="subject")
+        .mapInArrow(distinct_per_batch, facts.schema)
         .dropDuplicates(["hour_start", "is_update", "subject"])
         .groupBy("hour_start")
         .agg(
