@@ -9,9 +9,11 @@ from tests.builders import HEADER, csv_line, write_csv
 from tracklake.frames import small_frame
 from tracklake.functions.csv_fields import split_fields
 from tracklake.operators.deliveries import check_lines, delivery_summary, infer_types
-from tracklake.plans.bronze import load_landing
+from tracklake.plans.bronze import load_landing, scan_landing
 from tracklake.schemas import LANDING_LINES
-from tracklake.sources.landing import read_landing, restore_landing
+from tracklake.sources import landing
+from tracklake.sources.landing import number_lines, read_landing, restore_landing
+from tracklake.sources.scratch import materialize
 
 # Lines that are broken on purpose, made up for the test, by the reason they should be given.
 JUDGED_LINES = {
@@ -96,17 +98,32 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, s
     write_csv(tmp_path / "big file+1%.csv", *lines, end="\r\n")
     spark_setting("spark.sql.files.maxPartitionBytes", "2000")
     expected = [("big file+1%.csv", *entry) for entry in enumerate([HEADER, *lines], start=1)]
-    assert sorted(read_landing(spark, str(tmp_path)).collect()) == expected
+    assert sorted(number_lines(read_landing(spark, str(tmp_path))).collect()) == expected
+
+
+def test_line_numbers_hold_when_the_cluster_shrinks_midway(
+    lake, tmp_path, monkeypatch, spark_setting
+):
+    def materialize_then_shrink(frame):
+        stored = materialize(frame)
+        spark_setting("spark.sql.files.maxPartitionBytes", "7000")
+        return stored
+
+    write_csv(tmp_path / "landing" / "a.csv", *(csv_line("t", row_no=n) for n in range(2, 300)))
+    spark_setting("spark.sql.files.maxPartitionBytes", "3000")
+    monkeypatch.setattr(landing, "materialize", materialize_then_shrink)
+    rows = scan_landing(lake, str(tmp_path / "landing")).select("line_no", "row_no")
+    assert sorted(rows.collect()) == [(n, n) for n in range(2, 300)]
 
 
 def test_restored_files_read_back_line_for_line(spark, tmp_path):
-    names = ("a.csv", "_odd name/50%+x=y.csv", "a.CSV", "a.csv.tmp")
+    names = ("a.csv", "_odd name/50%+x=y.csv", "é:[1].csv", "a.CSV", "a.csv.tmp")
     numbers = [number for number in range(1, 40) if number not in (7, 8, 21)]
     rows = [(name, n, f"text {-n}" * (n % 5)) for name in names for n in numbers]
     archive = small_frame(spark, rows[::-1], LANDING_LINES.toDDL())
     restore_landing(archive, str(tmp_path), lines_per_piece=10)
     expected = sorted(row for row in rows if row[0].endswith(".csv"))
-    assert sorted(read_landing(spark, str(tmp_path)).collect()) == expected
+    assert sorted(number_lines(read_landing(spark, str(tmp_path))).collect()) == expected
 
 
 def test_load_keeps_the_last_line_of_the_last_file_and_quarantines_the_rest(lake, tmp_path):

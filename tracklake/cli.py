@@ -10,7 +10,6 @@ from tracklake.errors import InsufficientData, NotStored
 from tracklake.models.clustering import CLUSTER_COUNT, SWEPT_CLUSTER_COUNTS, sweep_cluster_counts
 from tracklake.models.popularity import ForestSettings
 from tracklake.operators.clean import clean_tracks
-from tracklake.operators.deliveries import delivery_summary
 from tracklake.operators.neighbors import APPROXIMATE_EFFORT, all_neighbors
 from tracklake.operators.recommend import SIMILAR_COUNT, similar_tracks
 from tracklake.operators.scaling import Catalogue
@@ -24,7 +23,6 @@ from tracklake.schemas import SIMILAR_REQUESTS, TRACK_UPDATES
 from tracklake.session import start_session
 from tracklake.sources.exports import export_csv, export_json
 from tracklake.sources.lake import Lake
-from tracklake.sources.landing import read_landing
 from tracklake.streaming import updates
 from tracklake.streaming.feeds import watch_parquet
 from tracklake.streaming.landing import follow_landing
@@ -130,8 +128,8 @@ def _run(lake: Lake, args: Namespace) -> None:
 
 def _validate(lake: Lake, args: Namespace) -> None:
     """Count each landing file's usable lines, and quarantine the others."""
-    checked = bronze.screen_lines(lake, read_landing(lake.spark, args.landing))
-    _show(lake.table("audit", "deliveries").replace(delivery_summary(checked)).orderBy("file_name"))
+    summary = bronze.validate_lines(lake, bronze.check_landing(lake, args.landing))
+    _show(lake.table("audit", "deliveries").replace(summary).orderBy("file_name"))
 
 
 def _bronze(lake: Lake, args: Namespace) -> None:

@@ -1,7 +1,7 @@
 """Judging the lines of CSV deliveries.
 
-All operators take numbered lines (`file_name`, `line_no`, `line`). Each line is judged alone, so a
-broken one never affects its neighbours.
+Each `line` is judged alone, so a broken one never affects its neighbours. Its `file_name` and
+`line_no` are needed only afterwards; the first line of a file is its header.
 """
 
 from pyspark.sql import DataFrame
@@ -20,12 +20,13 @@ from tracklake.functions.sql_text import identifier
 from tracklake.schemas import RAW_TRACKS
 
 # Why a line gives no track, in the order the reasons are tested.
-HEADER = "header"
 EMPTY_LINE = "empty_line"
 BAD_SHAPE = "bad_shape"
 BAD_TYPE = "bad_type"
 MISSING_ID = "missing_id"
 
+_IS_DATA_LINE = "line_no > 1"
+
 
 def check_lines(lines: DataFrame, schema: StructType = RAW_TRACKS) -> DataFrame:
     """Type the fields of each line, and give the `reason` why it is unusable, or null.
@@ -44,14 +45,13 @@ def check_lines(lines: DataFrame, schema: StructType = RAW_TRACKS) -> DataFrame:
     typed = split.selectExpr("*", markers, *conversions)
     mistyped = " + ".join(f"int({value} IS NULL)" for value in values) + " > _markers"
     reason = (
-        F.when(F.col("line_no") <= 1, HEADER)
-        .when(F.col("line") == "", EMPTY_LINE)
+        F.when(F.col("line") == "", EMPTY_LINE)
         .when(~F.array_size("_fields").eqNullSafe(len(schema)), BAD_SHAPE)
         .when(F.expr(mistyped), BAD_TYPE)
         .when(F.col("track_id").isNull(), MISSING_ID)
     )
     return typed.withColumn("reason", reason).selectExpr(
-        "file_name", "line_no", *values, "reason", "if(reason IS NULL, NULL, line) AS line"
+        *lines.drop("line").columns, *values, "reason", "if(reason IS NULL, NULL, line) AS line"
     )
 
 
@@ -63,31 +63,32 @@ def _value_sql(text: str, data_type: str) -> str:
 
 
 def typed_rows(checked: DataFrame) -> DataFrame:
-    """The checked lines that parsed, with their origin. Their `track_id` may be null."""
+    """The data lines that parsed, with their origin. Their `track_id` may be null."""
     parsed = F.col("reason").isNull() | (F.col("reason") == MISSING_ID)
-    return checked.where(parsed).drop("reason", "line")
+    return checked.where(_IS_DATA_LINE).where(parsed).drop("reason", "line")
 
 
 def usable_rows(checked: DataFrame) -> DataFrame:
-    """The checked lines that parsed and name a track, with their origin."""
-    return checked.where(F.col("reason").isNull()).drop("reason", "line")
+    """The data lines that parsed and name a track, with their origin."""
+    return typed_rows(checked).dropna(subset="track_id")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The data lines that give no track: origin, reason and text."""
-    return checked.where(F.col("reason") != HEADER).select("file_name", "line_no", "reason", "line")
+    rejected = checked.where(_IS_DATA_LINE).where(F.col("reason").isNotNull())
+    return rejected.select("file_name", "line_no", "reason", "line")
 
 
 def delivery_summary(checked: DataFrame) -> DataFrame:
     """Per file, how many data lines it has, and how they divide over the reasons."""
-    reason = F.col("reason")
+    is_data, reason = F.expr(_IS_DATA_LINE), F.col("reason")
     return checked.groupBy("file_name").agg(
-        F.count_if(~reason.eqNullSafe(HEADER)).alias("data_lines"),
-        F.count_if(reason == EMPTY_LINE).alias("empty_lines"),
-        F.count_if(reason == BAD_SHAPE).alias("bad_shape"),
-        F.count_if(reason == BAD_TYPE).alias("bad_type"),
-        F.count_if(reason == MISSING_ID).alias("missing_id"),
-        F.count_if(reason.isNull()).alias("usable_lines"),
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & (reason == EMPTY_LINE)).alias("empty_lines"),
+        F.count_if(is_data & (reason == BAD_SHAPE)).alias("bad_shape"),
+        F.count_if(is_data & (reason == BAD_TYPE)).alias("bad_type"),
+        F.count_if(is_data & (reason == MISSING_ID)).alias("missing_id"),
+        F.count_if(is_data & reason.isNull()).alias("usable_lines"),
     )
 
 
@@ -97,7 +98,7 @@ def infer_types(lines: DataFrame, schema: StructType = RAW_TRACKS) -> DataFrame:
     Only data lines with the right number of fields count; columns are named by position.
     """
     fields = (
-        lines.where(F.col("line_no") > 1)
+        lines.where(_IS_DATA_LINE)
         .select("file_name", split_fields(F.col("line")).alias("fields"))
         .select(
             "file_name",

@@ -8,35 +8,56 @@ from pyspark.sql import functions as F
 from tracklake.concurrency import run_together
 from tracklake.operators.clean import latest_listings, nan_to_null
 from tracklake.operators.dedupe import keep_last
-from tracklake.operators.deliveries import check_lines, rejected_lines, typed_rows
+from tracklake.operators.deliveries import (
+    check_lines,
+    delivery_summary,
+    rejected_lines,
+    typed_rows,
+    usable_rows,
+)
 from tracklake.plans.outcomes import Outcome, publish, written
 from tracklake.schemas import TRACK_COLUMNS
 from tracklake.sources.lake import LANDING_ORDER, Lake
-from tracklake.sources.landing import read_landing
-from tracklake.sources.scratch import materialize, scratch_scope
+from tracklake.sources.landing import number_lines, read_landing
+from tracklake.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
 PREVIEW_SIZE = 5
 
 
-def screen_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Check numbered CSV lines, quarantine those that give no track, and return all as checked."""
-    checked = materialize(check_lines(lines))
-    publish(lake, "quarantine", "landing_lines", rejected_lines(checked))
-    return checked
+def quarantine_lines(lake: Lake, checked: DataFrame) -> Outcome:
+    """Replace `quarantine/landing_lines` with the checked lines that give no track."""
+    return publish(lake, "quarantine", "landing_lines", rejected_lines(checked))
+
+
+def check_landing(lake: Lake, folder: str) -> DataFrame:
+    """Every line of a landing folder's CSV files, typed, judged and numbered."""
+    return number_lines(check_lines(read_landing(lake.spark, folder)))
+
+
+def validate_lines(lake: Lake, checked: DataFrame) -> DataFrame:
+    """Quarantine the unusable ones among stored, checked lines, and count them all per file."""
+    quarantine_lines(lake, checked)
+    return delivery_summary(checked)
 
 
 def scan_landing(lake: Lake, folder: str) -> DataFrame:
-    """The typed rows of a landing folder's CSV files, with their origin, after screening."""
-    return typed_rows(screen_lines(lake, read_landing(lake.spark, folder)))
+    """A landing folder's typed rows with their origin, after quarantining its unusable lines."""
+    checked = check_landing(lake, folder)
+    quarantine_lines(lake, checked)
+    return typed_rows(checked)
 
 
 @scratch_scope()
 def load_landing(lake: Lake, folder: str) -> Outcome:
     """Replace bronze with a landing folder's tracks. The last line of the last file wins."""
-    keyed = scan_landing(lake, folder).dropna(subset="track_id")
-    stored = lake.bronze.replace(keep_last(keyed, ["track_id"], LANDING_ORDER))
+    checked = check_landing(lake, folder)
+    stored, _ = run_together(
+        lake.spark,
+        lambda: lake.bronze.replace(keep_last(usable_rows(checked), ["track_id"], LANDING_ORDER)),
+        lambda: quarantine_lines(lake, checked),
+    )
     for record in stored.take(PREVIEW_SIZE):
         log.info("bronze/tracks: sample record %s", record.asDict())
     return written("bronze", "tracks", stored)

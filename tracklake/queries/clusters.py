@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.frames import small_frame
-from tracklake.models.clustering import SWEPT_CLUSTER_COUNTS, ClusterModel, sweep_cluster_counts
+from tracklake.models.clustering import (
+    CLUSTER_COUNT,
+    SWEPT_CLUSTER_COUNTS,
+    ClusterModel,
+    sweep_cluster_counts,
+)
 from tracklake.operators import clusters, scaling
 from tracklake.operators import silhouette as silhouettes
 from tracklake.operators.kmeans import refine_centers
@@ -120,10 +125,10 @@ def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     f"cluster int, cluster_size long, {_FEATURE_COLUMNS},"
     " n_samples long, inertia double, silhouette double"
 )
-def cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile and scores of the trained and saved five-cluster model."""
+def cluster_model(spark: SparkSession, data_dir: str, *, k: int = CLUSTER_COUNT) -> DataFrame:
+    """The profile and scores of a trained and saved clustering model."""
     tracks = inputs.complete_tracks(spark, data_dir)
-    return training.train_cluster_model(inputs.scratch_lake(spark), tracks)
+    return training.train_cluster_model(inputs.scratch_lake(spark), tracks, k)
 
 
 @inputs.empty_if_insufficient(

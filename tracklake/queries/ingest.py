@@ -6,6 +6,7 @@ from tracklake.operators import audit, deliveries
 from tracklake.plans import bronze
 from tracklake.queries import inputs
 from tracklake.schemas import RAW_TRACKS, TRACK_COLUMNS
+from tracklake.sources.scratch import materialize
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,8 @@ def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file, how many lines are usable and why the others, now quarantined, are not."""
-    checked = bronze.screen_lines(inputs.scratch_lake(spark), inputs.csv_lines(spark, data_dir))
-    return deliveries.delivery_summary(checked)
+    checked = materialize(deliveries.check_lines(inputs.csv_lines(spark, data_dir)))
+    return bronze.validate_lines(inputs.scratch_lake(spark), checked)
 
 
 def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

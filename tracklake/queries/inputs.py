@@ -16,7 +16,7 @@ from tracklake.sources.lake import Lake
 from tracklake.sources.landing import CSV_SUFFIX, restore_landing
 from tracklake.sources.scratch import materialize, scratch_folder
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 # The last plausible release year, fixed so that the results do not change with the calendar.
 CURRENT_YEAR = 2027
@@ -85,9 +85,9 @@ def empty_if_insufficient(schema: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+        def guarded(spark: SparkSession, data_dir: str, **options) -> DataFrame:
             try:
-                return query(spark, data_dir)
+                return query(spark, data_dir, **options)
             except (InsufficientData, NotStored):
                 return small_frame(spark, [], schema)
 

@@ -23,10 +23,14 @@ def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     "seed_id string, seed_name string, seed_artists array<string>, rank_no int,"
     " id string, name string, artists array<string>, similarity_score double"
 )
-def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five tracks that sound most like the most popular one."""
+def similar_tracks(
+    spark: SparkSession, data_dir: str, *, track_id: str | None = None, count: int = SIMILAR_COUNT
+) -> DataFrame:
+    """The tracks that sound most like one track, by default the most popular."""
     catalogue = inputs.catalogue(spark, data_dir, "name", "artists", "popularity")
-    return recommend.similar_tracks(catalogue, recommend.most_popular(catalogue).id)
+    if track_id is None:
+        track_id = recommend.most_popular(catalogue).id
+    return recommend.similar_tracks(catalogue, track_id, count)
 
 
 @inputs.empty_if_insufficient("id string, distance double, similarity_score double")

@@ -1,4 +1,4 @@
-"""The landing folder, read as numbered lines: `file_name`, `line_no`, `line`.
+"""The landing folder, read line by line, with the origin of each line.
 
 A delivery is a file named `*.csv` directly in the folder. A delivery too large for one writer may
 instead come in pieces, each under the number of its first line:
@@ -25,49 +25,46 @@ _PIECE_PATH = r"/file_name=([^/]+)/first_line=(-?\d+)/[^/]+\z"
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of every CSV delivery. Raises `FileNotFoundError` if there is none."""
+    """Every `line` of the CSV deliveries. Raises `FileNotFoundError` if there is no delivery."""
     pattern = f"{folder}/*{CSV_SUFFIX}"
     if not files.matches_any(spark, pattern):
         raise FileNotFoundError(f"no *{CSV_SUFFIX} file in {folder}")
-    return number_lines(_with_split(spark.read.options(**_TEXT_OPTIONS).text(pattern)))
+    return _lines_with_split(spark.read.options(**_TEXT_OPTIONS).text(pattern))
 
 
 def watch_landing(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
-    """A stream of the deliveries' text. Pass each of its batches to `number_lines`."""
+    """What `read_landing` gives, as a stream of newly arrived files."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch)
-    return _with_split(reader.text(f"{folder}/*{CSV_SUFFIX}"))
+    return _lines_with_split(reader.text(f"{folder}/*{CSV_SUFFIX}"))
 
 
-def _with_split(text: DataFrame) -> DataFrame:
+def _lines_with_split(text: DataFrame) -> DataFrame:
     return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value"
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a file scan its file's name and its number in that file.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Store the rows of a landing scan, and give each its `file_name` and its `line_no` from 1.
+
+    Columns may have been added since the scan, but no row may have been dropped or moved.
 
-    Spark reads a large file in splits, and numbers the rows of a split consecutively. One pass
-    counts the lines per split; adding up the counts gives each split its offset. No file has to
-    pass through a single task.
+    Spark reads a large file in splits, and numbers the rows of a split consecutively. Adding up
+    the splits' sizes gives each its offset, so no file has to pass through a single task. The
+    files are scanned only once, because how they are split changes with the number of executors.
     """
-    positioned = text.withColumn("position", F.monotonically_increasing_id())
-    splits = positioned.groupBy("path", "split_start").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("lines")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
-    file_name, first_line = _origin(F.col("path"))
-    offsets = splits.select(
-        "path",
-        "split_start",
-        file_name.alias("file_name"),
-        (first_line + lines_so_far - F.col("lines") - F.col("first_position")).alias("offset"),
-    )
+    split = ["_path", "_split"]
+    stored = materialize(lines.withColumn("_position", F.monotonically_increasing_id()))
+    sizes = stored.groupBy(split).agg(F.min("_position").alias("first"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("_path").orderBy("_split")) - F.col("size")
+    file_name, first_line = _origin(F.col("_path"))
+    offset = first_line + before - F.col("first")
+    offsets = sizes.select(*split, file_name.alias("file_name"), offset.alias("_offset"))
     # Once stored, the offsets have a known size, and are broadcast if that allows it.
-    return positioned.join(materialize(offsets), ["path", "split_start"]).selectExpr(
-        "file_name",
-        "position + offset AS line_no",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    return stored.join(materialize(offsets), split).select(
+        "file_name", F.expr("_position + _offset AS line_no"), *lines.drop(*split).columns
     )
 
 

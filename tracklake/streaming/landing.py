@@ -7,7 +7,6 @@ from tracklake.concurrency import run_together
 from tracklake.operators.deliveries import check_lines, rejected_lines, usable_rows
 from tracklake.sources.lake import Lake
 from tracklake.sources.landing import number_lines, watch_landing
-from tracklake.sources.scratch import materialize
 from tracklake.streaming.feeds import MAX_BYTES_PER_BATCH, start_stream
 
 
@@ -23,8 +22,8 @@ def follow_landing(
     that arrives late therefore never overrides one with a later name.
     """
 
-    def load(text: DataFrame) -> None:
-        checked = materialize(check_lines(number_lines(text)))
+    def load(lines: DataFrame) -> None:
+        checked = number_lines(check_lines(lines))
         run_together(
             lake.spark,
             lambda: lake.bronze.upsert(usable_rows(checked)),
