@@ -29,11 +29,16 @@ ROWS_PER_TASK = 250_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest. Each further level doubles the statistics that training shuffles."""
+    """The size of the forest. Each further level doubles the statistics that training shuffles.
+
+    A task holds `statistics_mb` of those at a time. The default fits Spark's default heap on eight
+    cores; with more memory, a higher value saves a few passes over the samples.
+    """
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
+    statistics_mb: int = 32
     seed: int = SEED
 
 
@@ -103,6 +108,7 @@ class PopularityModel:
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
+            maxMemoryInMB=settings.statistics_mb,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             seed=settings.seed,

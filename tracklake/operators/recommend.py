@@ -131,10 +131,9 @@ def answer_requests(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
     An entry has an `id` and a `similarity_score`, nearest first. The list is null if the track is
     not in the catalogue. A track is searched for once, however many requests name it.
     """
-    asked = requests.selectExpr(
-        "request_id", "track_id", f"greatest(coalesce(n_recommendations, {SIMILAR_COUNT}), 0) AS n"
-    ).distinct()
-    demand = materialize(asked.groupBy(F.col("track_id").alias("id")).agg(F.max("n").alias("n")))
+    count = f"greatest(coalesce(n_recommendations, {SIMILAR_COUNT}), 0) AS n"
+    asked = materialize(requests.selectExpr("request_id", "track_id", count).distinct())
+    demand = asked.groupBy(F.col("track_id").alias("id")).agg(F.max("n").alias("n"))
     seeds = materialize(catalogue.tracks.select("id", "vector").join(demand, "id"))
     entry = F.struct(
         F.col("neighbor_id").alias("id"), similarity(F.col("distance")).alias("similarity_score")

@@ -86,17 +86,13 @@ def read_csv(
     text = spark.read.options(**_CSV_DIALECT, multiLine=True).csv(path)
     text = text.withColumnRenamed("_c0", "row_no")
     columns = [identifier(name) for name in text.columns]
-    cells = text.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, cell)")
-    per_column = (
-        cells.withColumn("cell", F.expr(marker_to_null_sql("cell", null_markers)))
-        .groupBy("position")
-        .agg(F.expr(inferred_type_sql("cell")))
-    )
-    types = dict(per_column.collect())
-    return text.selectExpr(
+    known = marker_to_null_sql("cell", null_markers)
+    rows = text.selectExpr(f"transform(array({', '.join(columns)}), cell -> {known}) AS cells")
+    by_column = rows.select(F.posexplode_outer("cells")).groupBy("pos")
+    types = dict(by_column.agg(F.expr(inferred_type_sql("col"))).collect())
+    return rows.selectExpr(
         *(
-            f"{typed_sql(marker_to_null_sql(column, null_markers), types.get(position, 'double'))}"
-            f" AS {column}"
+            f"{typed_sql(f'get(cells, {position})', types.get(position, 'double'))} AS {column}"
             for position, column in enumerate(columns)
         )
     )
