@@ -5,6 +5,7 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from tests.builders import NAN, silver_frame, track
 from tests.compare import assert_same_rows, run_sql
@@ -55,6 +56,8 @@ def test_validity_agrees_with_the_json_module(spark):
     for value, row in decode(spark, values).items():
         assert row.valid == is_one_object(value), value
         assert row.valid or set(row[2:]) == {None}
+    without_fields = decode_records(records_of(spark, [(v, v) for v in values]), StructType())
+    assert dict(without_fields.collect()) == {value: is_one_object(value) for value in values}
 
 
 FIELD_CASES = [

@@ -16,6 +16,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows
+from tracklake import session
 from tracklake.operators import aggregates
 from tracklake.operators.scaling import Catalogue, Scaler
 from tracklake.plans import incremental
@@ -143,6 +144,27 @@ def test_hourly_counts_are_corrected_by_late_rows_but_not_by_repeats(lake, feed)
     ]
 
 
+def test_a_stream_with_an_interval_keeps_running_on_rocksdb(spark, lake, tmp_path, spark_setting):
+    state_store = "spark.sql.streaming.stateStore.providerClass"
+    spark_setting(state_store, session.DEFAULTS[state_store])
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    rows = watch_parquet(spark, str(folder), TRACK_UPDATES)
+    query = updates.count_updates(lake, rows, interval="100 milliseconds", partitions=2)
+    try:
+        for number in (1, 2):
+            write_parquet(tmp_path / "next.parquet", [update(number, 1, "a")], TRACK_UPDATES)
+            (tmp_path / "next.parquet").rename(folder / f"{number}.parquet")
+            # The first wait may end with a check for files that began before this one arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert lake.gold(updates.HOURLY_COUNTS).read().first().record_count == number
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    finally:
+        query.stop()
+
+
 def test_each_complete_update_is_labelled_exactly_once(lake, feed):
     scaler, centers = Scaler(["tempo"], [100.0], [10.0], 1), {0: [0.0], 1: [3.0]}
     stream = feed(TRACK_UPDATES, lambda rows: updates.label_updates(lake, rows, scaler, centers))

@@ -21,6 +21,9 @@ CLUSTER_COUNT = 5
 MIN_TRACKS_TO_CLUSTER = 100
 SWEPT_CLUSTER_COUNTS = range(2, 9)
 
+# The errors of single clusters mostly cancel in an overall silhouette, so smaller panels do.
+_PANEL_SIZE = 256
+
 _CENTERS_FILE = "centers.json"
 
 
@@ -51,7 +54,7 @@ class ClusterModel:
         Inertia is the summed squared distance of the tracks to the mean of their cluster.
         """
         features = self.scaler.features
-        scores = judge_clusters(self.transform(tracks), len(features))
+        scores = judge_clusters(self.transform(tracks), len(features), _PANEL_SIZE)
         samples = sum(s.size for s in scores)
         # Distances were measured from the centres, which may lie slightly off the means.
         excess = sum(s.size * math.dist(s.centroid, self.centers[s.cluster]) ** 2 for s in scores)
@@ -96,7 +99,7 @@ def sweep_cluster_counts(
         F.sqrt("col.squared").alias("distance"),
     )
     rows = []
-    judged = judge_clusters(labelled, len(catalogue.scaler.features))
+    judged = judge_clusters(labelled, len(catalogue.scaler.features), _PANEL_SIZE)
     for k, fit in fits.items():
         scores = [score for score in judged if score.clustering == k]
         overall = (catalogue.size, sum(s.inertia for s in scores), overall_silhouette(scores))

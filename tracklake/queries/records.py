@@ -2,8 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.operators.ranking import top_rows
 from tracklake.plans import bundles, silver
@@ -22,21 +23,23 @@ from tracklake.sources.records import (
 )
 
 
+def _scan(spark: SparkSession, data_dir: str, keys: Column, schema: StructType) -> DataFrame:
+    """Decode the chosen records, after a cheaper pass without fields has reported broken ones."""
+    records = inputs.table(spark, data_dir, "store_records").where(keys)
+    silver.report_undecodable(inputs.scratch_lake(spark), decode_records(records, StructType()))
+    return decode_records(records, schema)
+
+
 def keyed_prefix_scan(spark: SparkSession, data_dir: str, prefix: str = BRONZE_PREFIX) -> DataFrame:
     """The raw tracks stored under a key prefix, with `valid` false where a value is not JSON."""
-    records = inputs.table(spark, data_dir, "store_records").where(has_prefix(prefix))
-    decoded = decode_records(records, RAW_TRACKS)
-    silver.report_undecodable(inputs.scratch_lake(spark), decoded)
-    return decoded
+    return _scan(spark, data_dir, has_prefix(prefix), RAW_TRACKS)
 
 
 def keyed_pattern_scan(
     spark: SparkSession, data_dir: str, pattern: str = f"{SILVER_PREFIX}*"
 ) -> DataFrame:
     """The cleaned tracks whose keys match a wildcard pattern, without undecodable records."""
-    records = inputs.table(spark, data_dir, "store_records").where(matches_pattern(pattern))
-    decoded = decode_records(records, SILVER_TRACKS)
-    silver.report_undecodable(inputs.scratch_lake(spark), decoded)
+    decoded = _scan(spark, data_dir, matches_pattern(pattern), SILVER_TRACKS)
     return decoded.where("valid").drop("valid")
 
 
