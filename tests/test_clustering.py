@@ -58,14 +58,14 @@ def test_refining_the_given_centres_follows_lloyd(spark, data_dir):
 
 
 def test_a_small_remote_cluster_survives_a_small_seeding_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 200)
+    monkeypatch.setattr(kmeans, "MAX_SEEDING_SAMPLE", 200)
     points = np.vstack([blobs(6000, groups=3, spread=0.3), np.full((2, 9), 90.0)])
     fit = kmeans.fit_kmeans(catalogue_at(spark, points).tracks, [4])[4]
     assert sorted(fit.sizes) == [2, 2000, 2000, 2000]
 
 
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 40)
+    monkeypatch.setattr(kmeans, "MAX_SEEDING_SAMPLE", 40)
     points = np.array([[-1.0]] * 2000 + [[1.0]] * 2000 + [[1.001]])
     fits = kmeans.fit_kmeans(catalogue_at(spark, points).tracks, [3, 5])
     assert [list(fit.sizes) for fit in fits.values()] == [[2000, 2000, 1]] * 2

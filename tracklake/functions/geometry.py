@@ -29,6 +29,7 @@ def nearest_center(coordinates: Sequence[str], centers: Mapping[int, Point]) ->
         f"named_struct('squared', {_squared_distance_sql(coordinates, point)}, 'cluster', {label}L)"
         for label, point in centers.items()
     ]
+    # `least` skips nulls, and needs two arguments even if there is one centre.
     return F.expr(f"least({', '.join(candidates)}, NULL)")
 
 

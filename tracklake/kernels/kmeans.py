@@ -36,6 +36,13 @@ def moved_centers(centers: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.divide(sums[:, :-2], weight, out=centers.copy(), where=weight > 0)
 
 
+def sizes_and_inertia(sums: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each cluster's weight, and the summed squared distance of points to their cluster's mean."""
+    totals, sizes, squares = sums[:, :-2], sums[:, -2], sums[:, -1]
+    used = sizes > 0
+    return sizes, max(0.0, squares.sum() - (squared_norms(totals[used]) / sizes[used]).sum())
+
+
 def center_finder(center_sets: Sequence[Mapping]) -> Callable[[pa.Array], pa.Array]:
     """A function giving each vector the squared distance and label of each set's nearest centre."""
 
@@ -65,8 +72,8 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each batch of `vector`, `weight` and `draw` into one row, which is cheap to reread."""
     for batch in filter(len, batches):
         block = np.column_stack([to_matrix(batch["vector"]), batch["weight"], batch["draw"]])
-        row = {"block": block.tobytes(), "size": len(block), "mass": _masses(block).sum()}
-        yield pa.RecordBatch.from_pylist([row])
+        totals = {"weight": block[:, _WEIGHT].sum(), "mass": _masses(block).sum()}
+        yield pa.RecordBatch.from_pylist([{"block": block.tobytes(), "size": len(block), **totals}])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -82,7 +89,7 @@ def _masses(block: np.ndarray) -> np.ndarray:
 
 
 def draw(
-    wanted: int, size: int, mass: float, batches: Iterator[pa.RecordBatch]
+    wanted: float, size: int, mass: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """This partition's part of a sample of about `wanted` out of `size` points of a total `mass`.
 

@@ -29,8 +29,11 @@ MAX_ITERATIONS = 300
 # A clustering has settled when the squared moves of its centres sum to at most this.
 TOLERANCE = 1e-4
 
-# About how many points the first centres of a start are chosen from.
-SEEDING_SAMPLE = 30_000
+# The first centres of a start are chosen from about this share of the points' weight, but from no
+# fewer and no more points than this.
+SEEDING_SHARE = 0.2
+MIN_SEEDING_SAMPLE = 1_000
+MAX_SEEDING_SAMPLE = 30_000
 
 # With more partitions than this, their sums are added up in Spark before they are collected.
 MAX_COLLECTED_PARTITIONS = 512
@@ -89,7 +92,8 @@ def _packed(points: DataFrame, seed: int = SEED) -> Iterator[DataFrame]:
         weight.cast("double").alias("weight"),
         stable_uniform(F.col("id"), seed).alias("draw"),
     )
-    blocks = rows.mapInArrow(kernel.pack, "block binary, size long, mass double").persist()
+    blocks = rows.mapInArrow(kernel.pack, "block binary, size long, weight double, mass double")
+    blocks.persist()
     try:
         yield blocks
     finally:
@@ -98,10 +102,11 @@ def _packed(points: DataFrame, seed: int = SEED) -> Iterator[DataFrame]:
 
 def _propose(blocks: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int) -> list[Row]:
     """Rows of `k` and `centers`, one for each k and start. Each start is a task of its own."""
-    size, mass = blocks.agg(F.sum("size"), F.sum("mass")).first()
+    size, weight, mass = blocks.groupBy().sum("size", "weight", "mass").first()
     if not size:
         raise InsufficientData("there is nothing to cluster")
-    draw = partial(kernel.draw, SEEDING_SAMPLE, size, mass)
+    wanted = min(MAX_SEEDING_SAMPLE, max(MIN_SEEDING_SAMPLE, SEEDING_SHARE * weight))
+    draw = partial(kernel.draw, wanted, size, mass)
     sample = to_matrix(blocks.mapInArrow(draw, "point array<double>").toArrow()["point"])
     proposals = blocks.sparkSession.range(starts, numPartitions=starts).mapInArrow(
         partial(kernel.propose_centers, sample, cluster_counts, seed),
@@ -132,8 +137,8 @@ def _advance(blocks: DataFrame, runs: list[Clustering]) -> list[Clustering]:
     ends = np.cumsum([len(centers) for centers in center_sets])
     advanced = []
     for run, own in zip(runs, np.split(sums.reshape(ends[-1], -1), ends[:-1])):
-        centers, sizes = kernel.moved_centers(run.centers, own), own[:, -2]
-        inertia = max(0.0, own[:, -1].sum() - sizes @ (centers**2).sum(axis=1))
+        centers = kernel.moved_centers(run.centers, own)
+        sizes, inertia = kernel.sizes_and_inertia(own)
         settled = ((centers - run.centers) ** 2).sum() <= TOLERANCE
         advanced.append(Clustering(centers, sizes, inertia, run.iterations + 1, settled))
     return advanced

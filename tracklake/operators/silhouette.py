@@ -87,7 +87,7 @@ def judge_clusters(
     Every track is scored, but against a panel of each cluster instead of all its tracks. Panel
     members are weighted so that their mean position and mean distance from the centre are the
     cluster's own (the regression estimator of sampling theory), which removes most of the sampling
-    error. A cluster no larger than a panel is its own panel, and is measured exactly.
+    error. A cluster no larger than a panel is its own panel, and has no sampling error.
     """
     clustering = F.col("clustering") if "clustering" in labelled.columns else F.lit(0)
     labelled = labelled.withColumn("clustering", clustering)

@@ -37,9 +37,12 @@ CLUSTER_PROFILE = "audio_clusters_cluster_profile"
 CLUSTER_CENTERS = "audio_clusters_cluster_centers"
 CLUSTER_TABLES = (TRACK_CLUSTERS, CLUSTER_PROFILE, CLUSTER_CENTERS)
 
+# The column that counts tracks, in the tables that have one.
+_TRACK_COUNTS = {**dict.fromkeys(AGGREGATES, "track_count"), CLUSTER_PROFILE: "cluster_size"}
+
 
 class GoldInputs:
-    """Stored tracks and what is fitted to them. Each fit is made once, when it is first needed."""
+    """Stored tracks, with a `catalogue()` and a `cluster_model()` that are fitted on first use."""
 
     def __init__(self, tracks: DataFrame):
         self.tracks = tracks
@@ -73,8 +76,7 @@ def publish_gold(
         stored = lake.gold(name).replace(rows)
         if export:
             export_table(lake, name, stored)
-        counts = present_columns(stored, ["track_count", "cluster_size"])
-        return written("gold", name, stored, *counts)
+        return written("gold", name, stored, _TRACK_COUNTS.get(name))
 
     def skip(name: str, reason: Exception) -> Outcome:
         lake.export(name).withdraw()
