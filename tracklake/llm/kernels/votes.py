@@ -12,12 +12,15 @@ from tracklake.llm.kernels.block_max import BlockMaxIndex
 from tracklake.llm.kernels.isotonic import Calibration
 from tracklake.llm.kernels.words import Words
 
-STEM_CHARS = 5
+# A word also counts as its stems of these lengths, each written with a final hyphen.
+STEM_CHARS = (0, 3, 4, 5, 6)
+ANY_WORD = "-"
 
 # Weight of a standing vote for "not toxic", so that a few distant neighbours count for little.
 PRIOR_WEIGHT = 1.0
 
 _FAMILY_WORDS = 5
+_SHORTEST_WORDS = np.maximum([0, *STEM_CHARS], 1)
 
 
 class Vectors(NamedTuple):
@@ -37,47 +40,68 @@ class Vectors(NamedTuple):
         weights = (1 + np.log(counts)) * idf[terms]
         return Vectors(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
+    def distinct(self, size: int) -> tuple["Vectors", np.ndarray]:
+        """The distinct ones of `size` rows, ordered by their terms; and which each row is."""
+        lengths = np.bincount(self.rows, minlength=size)
+        terms, values = Ragged(self.terms, lengths), Ragged(self.values, lengths)
+        keys = [(tuple(own.tolist()), row.tobytes()) for own, row in zip(terms, values)]
+        instances = dict(sorted({key: row for row, key in enumerate(keys)}.items()))
+        numbers = {key: number for number, key in enumerate(instances)}
+        chosen = np.fromiter(instances.values(), np.int64)
+        terms, values = terms.take(chosen), values.take(chosen)
+        places = np.fromiter(map(numbers.get, keys), np.int64)
+        return Vectors(terms.owners(), terms.values, values.values), places
+
 
 class Jury:
-    """Labelled examples, given by their term counts, that vote on the texts nearest to them."""
+    """Labelled examples, given by their term counts, that vote on the texts nearest to them.
+
+    Examples with equal vectors are one neighbour, which casts the votes of them all. Per neighbour,
+    `members` is their number, `toxic` that of the toxic ones, and `first` the row of one.
+    """
 
     def __init__(self, counts: Vectors, labels: np.ndarray, idf: np.ndarray, neighbours: int):
-        self.labels, self._idf, self._neighbours = labels, idf, neighbours
-        self._index = BlockMaxIndex(*counts.tf_idf(idf))
+        vectors, places = counts.tf_idf(idf).distinct(len(labels))
+        _, self.first, self.members = np.unique(places, return_index=True, return_counts=True)
+        self.toxic = np.bincount(places, labels).astype(np.int64)
+        self._index, self._idf, self._neighbours = BlockMaxIndex(*vectors), idf, neighbours
 
     def nearest(self, counts: Vectors, texts: int) -> tuple[Ragged, np.ndarray]:
-        """Per text, the numbers of its nearest examples; and all their cosines."""
-        rows, terms, weights = counts.tf_idf(self._idf)
-        examples, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
+        """Per text, the numbers of its neighbours, nearest first; and all their cosines."""
+        (rows, terms, weights), places = counts.tf_idf(self._idf).distinct(texts)
+        numbers, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
         bounds, lengths = run_bounds(rows), np.zeros(texts, np.int64)
         for own in map(slice, bounds, bounds[1:]):
             found, scores = self._index.search(terms[own], weights[own], self._neighbours)
-            examples.append(found)
+            numbers.append(found)
             cosines.append(scores)
             lengths[rows[own.start]] = len(found)
-        return Ragged(np.concatenate(examples), lengths), np.concatenate(cosines)
-
-    def votes(self, examples: Ragged, cosines: np.ndarray) -> np.ndarray:
-        """The toxic share of each text's votes. A vote from cosine distance d weighs (1 - d)²."""
-        weights, voted_on = cosines**2, examples.owners()
-        toxic = np.bincount(voted_on, weights * self.labels[examples.values], len(examples))
-        return toxic / (np.bincount(voted_on, weights, len(examples)) + PRIOR_WEIGHT)
+        found, scores = (Ragged(np.concatenate(lists), lengths) for lists in (numbers, cosines))
+        return found.take(places), scores.take(places).values
+
+    def votes(self, neighbours: Ragged, cosines: np.ndarray) -> np.ndarray:
+        """The toxic share of each text's votes. One from cosine distance d weighs (1 - d) ** 2."""
+        toxic, cast = (
+            np.bincount(neighbours.owners(), cosines**2 * votes[neighbours.values], len(neighbours))
+            for votes in (self.toxic, self.members)
+        )
+        return toxic / (cast + PRIOR_WEIGHT)
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Vectors, pa.Array]:
     """How often each text has each term of the vocabulary, which by default is all that occur.
 
-    Terms are the lower-cased runs of letters and digits. A long one also counts as its stem, its
-    first characters and a hyphen, which joins inflected forms in any language.
+    Terms are the lower-cased runs of letters and digits, and their stems, which join inflected
+    forms in any language.
     """
     words = Words(pc.utf8_lower(texts))
     parts = pc.split_pattern_regex(words.vocabulary, r"[^\pL\pN]+")
     whole = parts.flatten()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, STEM_CHARS), "-", "")
-    terms = pa.concat_arrays([whole, stems])
+    stems = [pc.utf8_replace_slice(whole, chars, 2**31, "-") for chars in STEM_CHARS]
+    terms = pa.concat_arrays([whole, *stems])
     vocabulary = terms.unique() if vocabulary is None else vocabulary
-    codes = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1).T
-    real = (codes >= 0) & (pc.utf8_length(whole).to_numpy()[:, None] >= [1, STEM_CHARS])
+    codes = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy().reshape(1 + len(stems), -1).T
+    real = (codes >= 0) & (pc.utf8_length(whole).to_numpy()[:, None] >= _SHORTEST_WORDS)
     owners = np.repeat(pc.list_parent_indices(parts).to_numpy(), real.sum(axis=1))
     found = Ragged(codes[real], np.bincount(owners, minlength=len(parts))).take(words.codes)
     size = max(len(vocabulary), 1)
@@ -128,20 +152,22 @@ def judge(
     """Per text: its calibrated `score`, the raw `vote`, and the terms and neighbours behind it."""
     for batch in slices(batches):
         counts, _ = term_counts(batch["text"], vocabulary)
-        examples, cosines = jury.nearest(counts, batch.num_rows)
-        votes = jury.votes(examples, cosines)
-        neighbours = {
-            "example_id": example_ids[examples.values],
+        neighbours, cosines = jury.nearest(counts, batch.num_rows)
+        votes = jury.votes(neighbours, cosines)
+        evidence = {
+            "example_id": example_ids[jury.first[neighbours.values]],
             "cosine": cosines,
-            "toxic": jury.labels[examples.values] > 0,
+            "examples": jury.members[neighbours.values],
+            "toxic": jury.toxic[neighbours.values],
         }
-        term_lengths = np.bincount(counts.rows, minlength=batch.num_rows)
+        telling = counts.where(counts.terms != vocabulary.index(ANY_WORD).as_py())
+        term_lengths = np.bincount(telling.rows, minlength=batch.num_rows)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "score": calibration(votes),
                 "vote": votes,
-                "terms": nest(vocabulary.take(counts.terms), term_lengths),
-                "neighbours": nest(pa.record_batch(neighbours).to_struct_array(), examples.lengths),
+                "terms": nest(vocabulary.take(telling.terms), term_lengths),
+                "neighbours": nest(pa.record_batch(evidence).to_struct_array(), neighbours.lengths),
             }
         )

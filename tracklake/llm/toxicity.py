@@ -2,15 +2,16 @@
 
 A few words make a text toxic, and its other words say only what it is about. So the vectors are
 taken over the terms that the labels depend on, as Yang and Pedersen (1997) select them for
-nearest-neighbour classifiers. Their document frequencies come from the whole corpus.
+nearest-neighbour classifiers. One more term counts all words, so that a stray word in a long text
+differs from a tirade. The document frequencies come from the whole corpus.
 
 The examples go to every task as a block-max inverted index, so scoring shuffles nothing. The
 neighbours' distance-weighted vote is calibrated by cross-validation: every example is voted on by
 the other folds, over the terms that those folds alone would select.
 
-- A null or empty text, like any without a selected term, has no neighbours and a vote of 0.
+- A null or empty text, like any without a word, has no neighbours and a vote of 0.
 - Every row is scored on its whole text, also a repeated one and one with a null `doc_id`.
-- Equally near examples are taken in a fixed order that depends on their texts.
+- Examples with equal vectors vote together. Other ties are settled by the terms of the examples.
 - Without usable labels (see `binary_labels`), all scores are 0.
 - Columns other than `doc_id` and `text` are ignored, and an empty table gives an empty result.
 """
@@ -34,7 +35,7 @@ from tracklake.sources.scratch import materialize
 
 SCORES = """
     doc_id long, score double, vote double, terms array<string>,
-    neighbours array<struct<example_id: long, cosine: double, toxic: boolean>>
+    neighbours array<struct<example_id: long, cosine: double, examples: long, toxic: long>>
 """
 
 
@@ -81,7 +82,7 @@ def fit_toxicity(
     vocabulary, selected_without = _select_terms(examples, settings)
     idf = _idf(texts, vocabulary)
 
-    table = _counted(examples, vocabulary).orderBy("terms", "family", "label").toArrow()
+    table = _counted(examples, vocabulary).toArrow().sort_by("doc_id")
     ids, label, fold = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
     terms = Ragged.from_arrow(table["terms"])
     counts = votes.Vectors(terms.owners(), terms.values, Ragged.from_arrow(table["counts"]).values)
@@ -109,7 +110,7 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -
 
 
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pa.Array, np.ndarray]:
-    """The most telling terms; and per fold, which of them the other folds would select too."""
+    """The most telling terms and `ANY_WORD`; and per fold, those that the others would select."""
     folds = range(settings.folds)
     cells = [f"cell_{cell}" for cell in range(2 * settings.folds)]
     celled = examples.select("text", (F.col("fold") * 2 + F.col("label")).alias("cell"))
@@ -128,6 +129,7 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pa.A
     best = (
         counted.groupBy("term")
         .agg(*(F.sum(cell).alias(cell) for cell in cells))
+        .where(F.col("term") != votes.ANY_WORD)
         .withColumn("evidence", evidence(None))
         .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "term")
@@ -135,8 +137,8 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pa.A
         .select("term", F.array(*(evidence(fold) >= settings.min_evidence for fold in folds)))
         .collect()
     )
-    selected_without = np.array([row[1] for row in best], bool).reshape(-1, settings.folds).T
-    return pa.array([row.term for row in best], pa.string()), selected_without
+    terms, selected_without = zip(*best, (votes.ANY_WORD, [True] * settings.folds))
+    return pa.array(terms), np.array(selected_without).T
 
 
 def _likelihood_ratio(having: list[Column], sizes: list[int]) -> Column:
