@@ -3,8 +3,9 @@ import pytest
 
 from tests import brute_force
 from tests.builders import blobs, catalogue_at
+from tracklake.operators import silhouette
 from tracklake.operators.clusters import assign_clusters
-from tracklake.operators.silhouette import silhouette_table, squared_silhouette
+from tracklake.operators.silhouette import judge_clusters, silhouette_table, squared_silhouette
 from tracklake.queries import clusters as cluster_queries
 
 
@@ -41,6 +42,17 @@ def test_panels_cope_with_masses_of_copies_and_a_wild_outlier(spark):
     assert_close_to_exact(rows, points, spread[:3])
 
 
+def test_panels_grow_until_the_tolerance_is_met(spark, monkeypatch):
+    draw, sizes = silhouette._draw_panels, []
+    monkeypatch.setattr(silhouette, "_draw_panels", lambda *a: sizes.append(a[-1]) or draw(*a))
+    points = np.random.default_rng(0).standard_t(2, (6000, 2))
+    labels = brute_force.nearest(points, np.eye(2))
+    exact = brute_force.silhouette_scores(points, labels)
+    for score in judge_clusters(labelled_at(spark, points, np.eye(2)), 2, tolerance=0.003):
+        assert score.silhouette == pytest.approx(exact[labels == score.cluster].mean(), abs=0.003)
+    assert len(sizes) > 1 and sizes == sorted(sizes)
+
+
 def test_silhouette_of_the_given_centres_is_close_to_exact(spark, data_dir):
     _, points = brute_force.z_scores(data_dir)
     rows = cluster_queries.silhouette(spark, data_dir).collect()

@@ -1,19 +1,18 @@
 """The per-task arithmetic of k-means."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
 from tracklake.kernels.vectors import squared_norms, to_matrix
 
-_SAMPLE_ITERATIONS = 100
-_SAMPLE_TOLERANCE = 1e-5
-
 # The columns of a block of points. A draw is a fixed pseudo-random number from 0 to 1.
 _COORDINATES, _WEIGHT, _DRAW = slice(-2), -2, -1
 
+# The odd number nearest to 2**64 divided by the golden ratio.
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+
 
 class WeightedPoints:
     """A block of points, ready to be summed by nearest centre."""
@@ -72,8 +71,7 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each batch of `vector`, `weight` and `draw` into one row, which is cheap to reread."""
     for batch in filter(len, batches):
         block = np.column_stack([to_matrix(batch["vector"]), batch["weight"], batch["draw"]])
-        totals = {"weight": block[:, _WEIGHT].sum(), "mass": _masses(block).sum()}
-        yield pa.RecordBatch.from_pylist([{"block": block.tobytes(), "size": len(block), **totals}])
+        yield pa.record_batch({"block": [block.tobytes()], "size": [len(block)]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -82,27 +80,36 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(packed.as_buffer()).reshape(size, -1)
 
 
-def _masses(block: np.ndarray) -> np.ndarray:
-    """How much each point can matter to a clustering: the more, the further from the origin."""
-    points = block[:, _COORDINATES]
-    return block[:, _WEIGHT] * (points.shape[1] + squared_norms(points))
-
-
-def draw(
-    wanted: float, size: int, mass: float, batches: Iterator[pa.RecordBatch]
+def draw_candidates(
+    chosen: Sequence[np.ndarray], count: int, step: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """This partition's part of a sample of about `wanted` out of `size` points of a total `mass`.
+    """For each start, this partition's `count` points with the highest `priority`.
 
-    Remote points are likelier and weigh less, so that no small far cluster is missed. This is the
-    lightweight coreset of Bachem, Lucic and Krause (2018).
+    A priority is a point's weight, times its squared distance from those that the start has
+    `chosen`, over an exponential variate. The highest of all partitions are thus drawn in
+    proportion to that product, although no task knows its total.
     """
+    best = {}
     for block in _unpack(batches):
-        chances = np.minimum(1, wanted * np.maximum(_masses(block) / mass, 0.5 / size))
-        drawn = block[:, _DRAW] < chances
-        if drawn.any():
-            sample = block[drawn]
-            sample[:, _WEIGHT] /= chances[drawn]
-            yield pa.record_batch({"point": list(sample)})
+        points = np.ascontiguousarray(block[:, _COORDINATES])
+        for start, own in enumerate(chosen):
+            gaps = squared_norms(points - own[_nearest(points, own)]) if len(own) else 1.0
+            waits = _exponential(block[:, _DRAW], step * len(chosen) + start)
+            entries = np.column_stack([block[:, _WEIGHT] * gaps / waits, points])
+            entries = np.vstack([best.get(start, entries[:0]), entries])
+            best[start] = entries[np.argsort(-entries[:, 0])[:count]]
+    for start, entries in best.items():
+        drawn = {"priority": entries[:, 0], "point": list(entries[:, 1:])}
+        yield pa.record_batch({"start": [start] * len(entries), **drawn})
+
+
+def _exponential(draws: np.ndarray, stream: int) -> np.ndarray:
+    """A positive exponential variate for each draw, and an unrelated one in every other stream."""
+    bits = (draws * 2**53).astype(np.uint64) + np.uint64(stream)
+    for _ in range(3):
+        bits *= _SCRAMBLE
+        bits ^= bits >> np.uint64(32)
+    return -np.log(((bits >> np.uint64(12)) + 0.5) / 2**52)
 
 
 def partition_sums(
@@ -116,19 +123,15 @@ def partition_sums(
     yield pa.record_batch({"sums": [total.ravel()]})
 
 
-def propose_centers(
-    sample: np.ndarray, cluster_counts: Sequence[int], seed: int, starts: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The first centres of each start and k: spread over a sample, then settled on that sample."""
-    points = WeightedPoints(sample[sample[:, _DRAW].argsort()])
-    for batch in starts:
-        for start, k in product(batch["id"].to_pylist(), cluster_counts):
-            centers = _spread(points, k, np.random.default_rng([seed, start, k]))
-            for _ in range(_SAMPLE_ITERATIONS):
-                previous, centers = centers, moved_centers(centers, points.cluster_sums(centers))
-                if ((centers - previous) ** 2).sum() <= _SAMPLE_TOLERANCE:
-                    break
-            yield pa.record_batch({"k": [k], "start": [start], "centers": [centers.tolist()]})
+def first_centers(
+    candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Up to k centres to start from: a clustering of the weighted candidates."""
+    points = WeightedPoints(np.column_stack([candidates, weights, np.zeros(len(weights))]))
+    centers, lowest = _spread(points, k, random), np.inf
+    while (inertia := sizes_and_inertia(sums := points.cluster_sums(centers))[1]) < lowest:
+        centers, lowest = moved_centers(centers, sums), inertia
+    return centers
 
 
 def _spread(sample: WeightedPoints, count: int, random: np.random.Generator) -> np.ndarray:

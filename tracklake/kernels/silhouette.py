@@ -13,7 +13,10 @@ _ROWS_AT_A_TIME = 128
 
 
 class Panel(NamedTuple):
-    """Weighted members that stand for a cluster of `size` tracks. The weights sum to 1."""
+    """Weighted members that stand for a cluster of `size` tracks.
+
+    `weights` has a column for each independent draw of members, which sums to 1.
+    """
 
     cluster: int
     size: int
@@ -24,7 +27,7 @@ class Panel(NamedTuple):
 def score_sums(
     panels: Mapping[int, Sequence[Panel]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, the summed scores of the tracks in each cluster of each clustering."""
+    """Per batch and cluster, its tracks' summed scores by all draws together, then by each."""
     for batch in filter(len, batches):
         points = to_matrix(batch["vector"])
         clusterings, clusters = batch["clustering"].to_numpy(), batch["cluster"].to_numpy()
@@ -32,17 +35,18 @@ def score_sums(
         for clustering, rivals in panels.items():
             for own, panel in enumerate(rivals):
                 inside = (clusterings == clustering) & (clusters == panel.cluster)
-                total = _scores(points[inside], own, rivals).sum()
-                sums.append({"clustering": clustering, "cluster": panel.cluster, "total": total})
+                totals = _scores(points[inside], own, rivals).sum(axis=0)
+                sums.append({"clustering": clustering, "cluster": panel.cluster, "totals": totals})
         yield pa.RecordBatch.from_pylist(sums)
 
 
 def _scores(points: np.ndarray, own: int, panels: Sequence[Panel]) -> np.ndarray:
-    scores = np.zeros(len(points))
-    size = panels[own].size
+    size, draws = panels[own].size, panels[own].weights.shape[1]
+    scores = np.zeros((len(points), 1 + draws))
     if size == 1 or len(panels) == 1:
         return scores
     means = np.array([_mean_distances(points, panel) for panel in panels])
+    means = np.concatenate([means.mean(axis=2, keepdims=True), means], axis=2)
     # A track's distance to itself is part of its own cluster's mean, but must not count.
     within = means[own] * size / (size - 1)
     between = np.delete(means, own, axis=0).min(axis=0)
@@ -55,7 +59,7 @@ def _mean_distances(points: np.ndarray, panel: Panel) -> np.ndarray:
     left = left_factor(points).astype(np.float32)
     right = np.ascontiguousarray(right_factor(panel.members).T, np.float32)
     weights = panel.weights.astype(np.float32)
-    means = np.empty(len(points))
+    means = np.empty((len(points), weights.shape[1]))
     for start in range(0, len(points), _ROWS_AT_A_TIME):
         rows = slice(start, start + _ROWS_AT_A_TIME)
         squared = left[rows] @ right

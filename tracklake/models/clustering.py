@@ -16,13 +16,14 @@ from tracklake.operators.kmeans import SEED, STARTS, fit_kmeans
 from tracklake.operators.scaling import Catalogue, Scaler
 from tracklake.operators.silhouette import judge_clusters, overall_silhouette
 from tracklake.sources import files
+from tracklake.sources.scratch import materialize, scratch_scope
 
 CLUSTER_COUNT = 5
 MIN_TRACKS_TO_CLUSTER = 100
 SWEPT_CLUSTER_COUNTS = range(2, 9)
 
-# The errors of single clusters mostly cancel in an overall silhouette, so smaller panels do.
-_PANEL_SIZE = 256
+# Only the silhouette of a whole clustering is reported, which is then within half of this.
+_CLUSTER_TOLERANCE = 0.04
 
 _CENTERS_FILE = "centers.json"
 
@@ -54,7 +55,9 @@ class ClusterModel:
         Inertia is the summed squared distance of the tracks to the mean of their cluster.
         """
         features = self.scaler.features
-        scores = judge_clusters(self.transform(tracks), len(features), _PANEL_SIZE)
+        with scratch_scope():
+            labelled = materialize(self.transform(tracks)["id", "vector", "cluster", "distance"])
+            scores = judge_clusters(labelled, len(features), _CLUSTER_TOLERANCE)
         samples = sum(s.size for s in scores)
         # Distances were measured from the centres, which may lie slightly off the means.
         excess = sum(s.size * math.dist(s.centroid, self.centers[s.cluster]) ** 2 for s in scores)
@@ -99,7 +102,7 @@ def sweep_cluster_counts(
         F.sqrt("col.squared").alias("distance"),
     )
     rows = []
-    judged = judge_clusters(labelled, len(catalogue.scaler.features), _PANEL_SIZE)
+    judged = judge_clusters(labelled, len(catalogue.scaler.features), _CLUSTER_TOLERANCE)
     for k, fit in fits.items():
         scores = [score for score in judged if score.clustering == k]
         overall = (catalogue.size, sum(s.inertia for s in scores), overall_silhouette(scores))

@@ -10,15 +10,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.functions.columns import stable_bucket
+
 _POSITION = "_position"
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_rows(
     frame: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int
 ) -> DataFrame:
-    """The first `count` rows of every key."""
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return frame.withColumn(_POSITION, position).where(F.col(_POSITION) <= count).drop(_POSITION)
+    """The first `count` rows of every key.
+
+    Spark applies only small limits before the shuffle. For a larger one, the rows of a key are
+    first cut down in many salted groups.
+    """
+
+    def limit(rows: DataFrame, *group: str | Column) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn(_POSITION, position).where(F.col(_POSITION) <= count).drop(_POSITION)
+
+    spark = frame.sparkSession
+    if count > int(spark.conf.get(_EARLY_LIMIT)):
+        salt = stable_bucket(F.struct(*frame.columns), spark.sparkContext.defaultParallelism)
+        frame = limit(frame, *key, salt)
+    return limit(frame, *key)
 
 
 def keep_first(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,16 +11,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
 from tracklake.functions.columns import stable_uniform
 from tracklake.kernels import kmeans as kernel
-from tracklake.kernels.vectors import to_matrix
 from tracklake.operators.clusters import MAX_CLUSTERS, assign_clusters
+from tracklake.operators.dedupe import first_rows
 
 SEED = 42
 STARTS = 10
@@ -29,11 +31,9 @@ MAX_ITERATIONS = 300
 # A clustering has settled when the squared moves of its centres sum to at most this.
 TOLERANCE = 1e-4
 
-# The first centres of a start are chosen from about this share of the points' weight, but from no
-# fewer and no more points than this.
-SEEDING_SHARE = 0.2
-MIN_SEEDING_SAMPLE = 1_000
-MAX_SEEDING_SAMPLE = 30_000
+# Seeding draws twice k candidates for every start, and at least this many, in each of its passes.
+SEEDING_PASSES = 3
+MIN_DRAWN_PER_PASS = 64
 
 # With more partitions than this, their sums are added up in Spark before they are collected.
 MAX_COLLECTED_PARTITIONS = 512
@@ -66,21 +66,22 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """For each k, the best of several starts, its centres in ascending order.
 
-    Points should be z-scores. Each start proposes centres from a bounded sample. One pass over all
-    points judges every proposal, and the best for each k is iterated over all points until it
-    settles. Fewer than k distinct points give fewer centres.
+    Every start is seeded from all points by k-means|| (Bahmani et al., 2012), and is iterated over
+    all points until it settles. The lowest final inertia wins. Fewer than k distinct points give
+    fewer centres.
     """
     if starts < 1 or not all(1 <= k <= MAX_CLUSTERS for k in cluster_counts):
         raise ValueError(f"k must be from 1 to {MAX_CLUSTERS}, with at least one start")
     with _packed(points, seed) as blocks:
-        proposals = _propose(blocks, cluster_counts, starts, seed)
-        judged = _advance(blocks, [_begin(proposal.centers) for proposal in proposals])
-        leaders = [
-            min((c for c, p in zip(judged, proposals) if p.k == k), key=lambda c: c.inertia)
+        candidates = _candidates(blocks, max(2 * max(cluster_counts), MIN_DRAWN_PER_PASS), starts)
+        runs = [
+            _begin(kernel.first_centers(*drawn, k, np.random.default_rng([seed, start, k])))
             for k in cluster_counts
+            for start, drawn in enumerate(candidates)
         ]
-        settled = _settle(blocks, leaders, MAX_ITERATIONS)
-        return {k: _complete(points, blocks, c, k) for k, c in zip(cluster_counts, settled)}
+        settled = iter(_settle(blocks, runs, MAX_ITERATIONS))
+        best = {k: min(islice(settled, starts), key=attrgetter("inertia")) for k in cluster_counts}
+        return {k: _complete(points, blocks, run, k) for k, run in best.items()}
 
 
 @contextmanager
@@ -92,7 +93,7 @@ def _packed(points: DataFrame, seed: int = SEED) -> Iterator[DataFrame]:
         weight.cast("double").alias("weight"),
         stable_uniform(F.col("id"), seed).alias("draw"),
     )
-    blocks = rows.mapInArrow(kernel.pack, "block binary, size long, weight double, mass double")
+    blocks = rows.mapInArrow(kernel.pack, "block binary, size long")
     blocks.persist()
     try:
         yield blocks
@@ -100,19 +101,23 @@ def _packed(points: DataFrame, seed: int = SEED) -> Iterator[DataFrame]:
         blocks.unpersist()
 
 
-def _propose(blocks: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int) -> list[Row]:
-    """Rows of `k` and `centers`, one for each k and start. Each start is a task of its own."""
-    size, weight, mass = blocks.groupBy().sum("size", "weight", "mass").first()
-    if not size:
-        raise InsufficientData("there is nothing to cluster")
-    wanted = min(MAX_SEEDING_SAMPLE, max(MIN_SEEDING_SAMPLE, SEEDING_SHARE * weight))
-    draw = partial(kernel.draw, wanted, size, mass)
-    sample = to_matrix(blocks.mapInArrow(draw, "point array<double>").toArrow()["point"])
-    proposals = blocks.sparkSession.range(starts, numPartitions=starts).mapInArrow(
-        partial(kernel.propose_centers, sample, cluster_counts, seed),
-        "k long, start long, centers array<array<double>>",
-    )
-    return sorted(proposals.collect())
+def _candidates(blocks: DataFrame, count: int, starts: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per start, points that spread over the data, each with the weight of those nearest to it."""
+    chosen = [np.zeros(0)] * starts
+    for step in range(SEEDING_PASSES):
+        drawn = blocks.mapInArrow(
+            partial(kernel.draw_candidates, chosen, count, step),
+            "start long, priority double, point array<double>",
+        )
+        winners = first_rows(drawn, ["start"], [F.desc("priority")], count).collect()
+        if not winners:
+            raise InsufficientData("there is nothing to cluster")
+        chosen = [
+            np.unique([*own, *(row.point for row in winners if row.start == start)], axis=0)
+            for start, own in enumerate(chosen)
+        ]
+    weights = (kernel.sizes_and_inertia(sums)[0] for sums in _cluster_sums(blocks, chosen))
+    return list(zip(chosen, weights))
 
 
 def _begin(centers: Sequence[Sequence[float]]) -> Clustering:
@@ -132,11 +137,8 @@ def _settle(blocks: DataFrame, runs: list[Clustering], max_iterations: int) -> l
 
 def _advance(blocks: DataFrame, runs: list[Clustering]) -> list[Clustering]:
     """One iteration of every run, in one pass."""
-    center_sets = [run.centers for run in runs]
-    sums = _cluster_sums(blocks, center_sets)
-    ends = np.cumsum([len(centers) for centers in center_sets])
     advanced = []
-    for run, own in zip(runs, np.split(sums.reshape(ends[-1], -1), ends[:-1])):
+    for run, own in zip(runs, _cluster_sums(blocks, [run.centers for run in runs])):
         centers = kernel.moved_centers(run.centers, own)
         sizes, inertia = kernel.sizes_and_inertia(own)
         settled = ((centers - run.centers) ** 2).sum() <= TOLERANCE
@@ -144,12 +146,15 @@ def _advance(blocks: DataFrame, runs: list[Clustering]) -> list[Clustering]:
     return advanced
 
 
-def _cluster_sums(blocks: DataFrame, center_sets: list[np.ndarray]) -> np.ndarray:
+def _cluster_sums(blocks: DataFrame, center_sets: list[np.ndarray]) -> list[np.ndarray]:
     partials = blocks.mapInArrow(partial(kernel.partition_sums, center_sets), "sums array<double>")
     if blocks.rdd.getNumPartitions() <= MAX_COLLECTED_PARTITIONS:
-        return np.sum([row.sums for row in partials.collect()], axis=0)
-    totals = partials.select(F.posexplode("sums")).groupBy("pos").sum("col")
-    return np.array([total for _, total in sorted(totals.collect())])
+        sums = np.sum([row.sums for row in partials.collect()], axis=0)
+    else:
+        totals = partials.select(F.posexplode("sums")).groupBy("pos").sum("col")
+        sums = np.array([total for _, total in sorted(totals.collect())])
+    ends = np.cumsum([len(centers) for centers in center_sets])
+    return np.split(sums.reshape(ends[-1], -1), ends[:-1])
 
 
 def _complete(points: DataFrame, blocks: DataFrame, run: Clustering, k: int) -> Clustering:

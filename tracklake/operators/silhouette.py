@@ -5,6 +5,7 @@ and b the lowest mean distance to the tracks of another. It scores 0 if it is al
 or if there is only one cluster.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -20,8 +21,18 @@ from tracklake.functions.geometry import squared_distance
 from tracklake.kernels.silhouette import Panel, score_sums
 from tracklake.operators.clusters import MAX_CLUSTERS, with_coordinates
 
-# On audio features, panels of this size put a cluster's silhouette within about 0.005.
-PANEL_SIZE = 512
+# How far a cluster's estimated silhouette may be off; that of a whole clustering, half as far.
+TOLERANCE = 0.02
+
+# The error is measured between this many independent draws of each panel, and must fit into the
+# tolerance as often as Student's t asks for 99% confidence.
+_DRAWS = 4
+_SAFETY = 5.84
+
+# A tolerance that needs more panel members than this, over all clusters, is refused.
+MAX_PANEL_MEMBERS = 2_000_000
+
+_KEYS = ["clustering", "cluster"]
 
 # Keeps calibration from leaning on directions in which a panel hardly varies.
 _RIDGE = 1e-3
@@ -77,7 +88,7 @@ def silhouette_table(labelled: DataFrame, dimensions: int) -> DataFrame:
 
 
 def judge_clusters(
-    labelled: DataFrame, dimensions: int, panel_size: int = PANEL_SIZE
+    labelled: DataFrame, dimensions: int, tolerance: float = TOLERANCE
 ) -> list[ClusterScore]:
     """The Euclidean silhouette of each cluster, by ascending label.
 
@@ -87,27 +98,52 @@ def judge_clusters(
     Every track is scored, but against a panel of each cluster instead of all its tracks. Panel
     members are weighted so that their mean position and mean distance from the centre are the
     cluster's own (the regression estimator of sampling theory), which removes most of the sampling
-    error. A cluster no larger than a panel is its own panel, and has no sampling error.
+    error. What is left is measured between independent draws, and the panels grow until it is
+    within the `tolerance`. A cluster no larger than a panel is its own panel, without any error.
     """
     clustering = F.col("clustering") if "clustering" in labelled.columns else F.lit(0)
     labelled = labelled.withColumn("clustering", clustering)
-    keys = ["clustering", "cluster"]
     clusters = _summarize(
         labelled,
-        keys,
+        _KEYS,
         dimensions,
         F.expr("avg(distance) AS radius"),
         F.expr("sum(distance * distance) AS inertia"),
     )
-    scored = labelled.select(*keys, "vector").mapInArrow(
-        partial(score_sums, _draw_panels(labelled, clusters, panel_size)),
-        "clustering long, cluster long, total double",
-    )
-    totals = {row[:2]: row[2] for row in scored.groupBy(keys).sum("total").collect()}
+    if not clusters:
+        return []
+    size = math.ceil(2 / tolerance)
+    while True:
+        scores = _mean_scores(labelled, clusters, _draw_panels(labelled, clusters, size))
+        excess = _SAFETY * _largest_error(clusters, scores) / tolerance
+        if excess <= 1 or size >= max(cluster.size for cluster in clusters):
+            break
+        size = math.ceil(size * min(max(excess**2, 2), 16))
     return [
-        ClusterScore(c.clustering, c.cluster, c.size, c.centroid, c.inertia, totals[c[:2]] / c.size)
-        for c in clusters
+        ClusterScore(c.clustering, c.cluster, c.size, c.centroid, c.inertia, score)
+        for c, score in zip(clusters, scores[:, 0].tolist())
+    ]
+
+
+def _mean_scores(labelled: DataFrame, clusters: list[Row], panels: dict) -> np.ndarray:
+    """A row per cluster: its mean score by all draws together, then by each draw."""
+    scored = labelled.select(*_KEYS, "vector").mapInArrow(
+        partial(score_sums, panels), "clustering long, cluster long, totals array<double>"
+    )
+    sums = (F.sum(F.col("totals")[place]) for place in range(1 + _DRAWS))
+    totals = {row[:2]: row[2:] for row in scored.groupBy(_KEYS).agg(*sums).collect()}
+    return np.array([np.divide(totals[cluster[:2]], cluster.size) for cluster in clusters])
+
+
+def _largest_error(clusters: list[Row], scores: np.ndarray) -> float:
+    """The largest standard error of a cluster's score, or twice that of a whole clustering's."""
+    deviations = scores[:, 1:] - scores[:, :1]
+    clusterings, sizes = np.array([(cluster.clustering, cluster.size) for cluster in clusters]).T
+    overall = [
+        2 * np.average(deviations, axis=0, weights=sizes * (clusterings == clustering))
+        for clustering in set(clusterings)
     ]
+    return math.sqrt((np.vstack([deviations, *overall]) ** 2).mean(axis=1).max() / (_DRAWS - 1))
 
 
 def _summarize(labelled: DataFrame, keys: list[str], dimensions: int, *more: Column) -> list[Row]:
@@ -116,11 +152,11 @@ def _summarize(labelled: DataFrame, keys: list[str], dimensions: int, *more: Col
     summary = labelled.groupBy(keys).agg(
         F.count("*").alias("size"), F.expr(f"array({centroid}) AS centroid"), *more
     )
-    return sorted(collect_few(summary, MAX_CLUSTERS))
+    return sorted(collect_few(summary, MAX_CLUSTERS ** len(keys)))
 
 
 def _draw_panels(labelled: DataFrame, clusters: list[Row], size: int) -> dict[int, list[Panel]]:
-    """Per clustering, a panel of about `size` tracks for each cluster.
+    """Per clustering, a panel for each cluster, from several draws of about `size` tracks.
 
     A track's chance grows with its distance from the centre, and its weight shrinks to match, so
     an outlier that sways the mean distances is always on the panel.
@@ -130,29 +166,31 @@ def _draw_panels(labelled: DataFrame, clusters: list[Row], size: int) -> dict[in
         base = 1.0 if cluster.size <= size else size / (2 * cluster.size)
         return base, base / cluster.radius if cluster.radius else 0.0
 
-    keys = ["clustering", "cluster"]
+    if _DRAWS * sum(min(size, cluster.size) for cluster in clusters) > MAX_PANEL_MEMBERS:
+        raise ValueError("these clusters cannot be judged so closely; allow a larger tolerance")
     rates = small_frame(
         labelled.sparkSession,
         [(*cluster[:2], *odds(cluster)) for cluster in clusters],
         "clustering int, cluster long, base double, per_distance double",
     )
+    is_drawn = (stable_uniform(F.col("id"), draw) < F.col("chance") for draw in range(_DRAWS))
     drawn = (
-        labelled.join(F.broadcast(rates), keys)
+        labelled.join(F.broadcast(rates), _KEYS)
         .withColumn("chance", F.expr("least(1D, base + per_distance * distance)"))
-        .where(stable_uniform(F.col("id")) < F.col("chance"))
-        .select(*keys, "vector", "distance", "chance")
+        .select(*_KEYS, "vector", "distance", "chance", F.array(*is_drawn).alias("draws"))
+        .where(F.array_contains("draws", True))
     )
-    members = drawn.toArrow().to_pandas().groupby(keys)
+    members = drawn.toArrow().to_pandas().groupby(_KEYS)
     panels = defaultdict(list)
     for cluster in clusters:
         own = members.get_group(cluster[:2])
-        vectors = np.stack(own["vector"])
-        weights = _calibrate(
-            1 / own["chance"].to_numpy(),
-            np.column_stack([vectors, own["distance"]]),
-            np.array([*cluster.centroid, cluster.radius]),
-        )
-        panels[cluster.clustering].append(Panel(cluster.cluster, cluster.size, vectors, weights))
+        vectors, draws = np.stack(own["vector"]), np.stack(own["draws"])
+        measures = np.column_stack([vectors, own["distance"]])
+        targets = np.array([*cluster.centroid, cluster.radius])
+        by_draw = draws.T / own["chance"].to_numpy()
+        weights = [_calibrate(draw, measures, targets) for draw in by_draw]
+        panel = Panel(cluster.cluster, cluster.size, vectors, np.column_stack(weights))
+        panels[cluster.clustering].append(panel)
     return dict(panels)
 
 
