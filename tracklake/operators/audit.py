@@ -18,26 +18,36 @@ SKETCH_MERGE_GROUPS = 256
 def duplicate_audit(raw: DataFrame) -> DataFrame:
     """Each repeated track: its first and last row, and the columns in which its rows disagree.
 
-    A column disagrees if the lowest and highest 64-bit hash of its values differ. A track's rows
-    are thus condensed to a few numbers before the shuffle, and are never gathered.
+    A column disagrees if its lowest and highest value differ, or if only some rows have a value.
+    The rows of a track and genre are condensed to those extremes before the shuffle, in one scan.
     """
+    compared = sorted(set(TRACK_COLUMNS) - {"track_id"})
+    extremes = (
+        F.expr(f"struct(min({name}) AS low, max({name}) AS high, count({name}) AS n) AS of_{name}")
+        for name in compared
+    )
     rows = nan_to_null(raw.where(F.col("track_id").isNotNull()))
-    name_if_differing = ", ".join(
-        f"if(min(xxhash64({name})) < max(xxhash64({name})), '{name}', NULL)"
-        for name in sorted(set(TRACK_COLUMNS) - {"track_id"})
+    by_genre = rows.groupBy("track_id", "track_genre").agg(
+        F.count("*").alias("rows"),
+        F.min(F.struct("row_no", "popularity")).alias("first"),
+        F.max(F.struct("row_no", "popularity")).alias("last"),
+        *extremes,
     )
-    differences = rows.groupBy("track_id").agg(
-        F.expr(f"array({name_if_differing}) AS differing_columns")
+    name_if_differing = ", ".join(
+        f"if(min(of_{name}.low) < max(of_{name}.high) OR sum(of_{name}.n) NOT IN (0, sum(rows)),"
+        f" '{name}', NULL)"
+        for name in compared
     )
-    listings = rows.groupBy("track_id").agg(
-        F.count("*").alias("row_count"),
-        F.min("row_no").alias("first_row_no"),
-        F.max("row_no").alias("last_row_no"),
-        F.min_by("popularity", "row_no").alias("first_popularity"),
-        F.max_by("popularity", "row_no").alias("last_popularity"),
-        F.count_distinct(F.nullif("track_genre", F.lit(""))).alias("genre_count"),
+    audited = by_genre.groupBy("track_id").agg(
+        F.sum("rows").alias("row_count"),
+        F.min("first")["row_no"].alias("first_row_no"),
+        F.max("last")["row_no"].alias("last_row_no"),
+        F.min("first")["popularity"].alias("first_popularity"),
+        F.max("last")["popularity"].alias("last_popularity"),
+        F.count_if(non_empty(F.col("track_genre"))).alias("genre_count"),
+        F.expr(f"array({name_if_differing}) AS differing_columns"),
     )
-    repeated = listings.where(F.col("row_count") > 1).join(differences, "track_id")
+    repeated = audited.where(F.col("row_count") > 1)
     return repeated.withColumn("differing_columns", F.array_compact("differing_columns"))
 
 
