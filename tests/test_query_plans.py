@@ -42,8 +42,10 @@ def test_assigning_clusters_needs_no_join_shuffle_or_python(spark, small_data_di
     assert not re.search("Join|Exchange|Python", plan)
 
 
-def test_an_upsert_writes_only_its_own_rows(spark, lake):
+def test_an_upsert_writes_only_its_own_rows(spark, lake, spark_setting):
+    spark_setting("spark.sql.maxMetadataStringLength", "1000")
     lake.silver.replace(spark.range(1000).selectExpr("string(id) AS id"))
     lake.silver.upsert(small_frame(spark, [("7", 1)], "id string, update_id long"))
     assert spark.read.parquet(lake.silver.latest().path).count() == 1
-    assert "SortMergeJoin" not in plan_of(lake.silver.read())
+    plan = plan_of(lake.silver.read())
+    assert "SortMergeJoin" not in plan and plan.count("-snapshot") == 1

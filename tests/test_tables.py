@@ -7,9 +7,8 @@ import pytest
 
 from tracklake import NotStored
 from tracklake.frames import small_frame
-from tracklake.sources import tables
 from tracklake.sources.scratch import materialize, scratch_scope, shared_folder
-from tracklake.sources.tables import KeyedTable, Table
+from tracklake.sources.tables import KeyedTable, Table, with_keys
 
 
 @pytest.fixture
@@ -83,8 +82,7 @@ def test_a_row_without_order_columns_is_older_than_any_with_them(spark, tmp_path
     assert dict(table.read().select("key", "value").collect()) == {"a": "updated", "b": "loaded"}
 
 
-def test_changes_are_known_until_the_table_is_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
+def test_changes_are_known_until_the_table_is_compacted(spark, tmp_path):
     table = keyed_table(spark, tmp_path)
     table.replace(versions(spark, ("a", 1, "x"), ("b", 1, "y")))
     table.upsert(versions(spark, ("a", 2, "z"), ("b", 1, "y"), ("c", 1, "w")))
@@ -96,10 +94,21 @@ def test_changes_are_known_until_the_table_is_compacted(spark, tmp_path, monkeyp
     assert table.changes_since(2).isEmpty()
 
     table.upsert(versions(spark, ("b", 0, "late")))
+    assert len(table.current()) == 3
+    table.compact()
     assert len(table.current()) == 1 and table.changes_since(2) is None
     assert sorted(table.read().collect()) == [("a", 2, "z"), ("b", 1, "y"), ("c", 1, "w")]
 
 
+def test_looking_up_a_key_skips_the_files_that_lack_it(spark, tmp_path):
+    table = Table(spark, str(tmp_path), lookup="key")
+    table.replace(spark.range(8000, numPartitions=8).selectExpr("md5(string(id)) AS key"))
+    found = with_keys(table.read(), spark.sql("SELECT md5('77') AS key"))
+    assert len(found.collect()) == 1
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() == 1000
+
+
 def test_scratch_results_live_in_the_shared_folder_until_their_scope_ends(spark):
     def file_of(frame):
         return Path(urlparse(frame.inputFiles()[0]).path)

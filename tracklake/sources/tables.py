@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +30,15 @@ SNAPSHOT = "snapshot"
 INCREMENT = "increment"
 WITHDRAWN = "withdrawn"
 
-# A table with more increments than this is rewritten as one snapshot, to keep reads cheap.
-MAX_INCREMENTS = 256
+# In a keyed table, a row in which this column is true removes its key.
+DELETED = "_deleted"
+
+# Up to so many keys are handed to the Parquet scan; more are joined.
+MAX_PUSHED_KEYS = 1000
 
 _MARKER = "_FINISHED"
 _SCHEMA = "_schema.json"
+_STAMP = "_stamp"
 _VERSION_NAME = re.compile(rf"(\d+)-({SNAPSHOT}|{INCREMENT}|{WITHDRAWN})")
 
 
@@ -76,6 +80,10 @@ class VersionedFolder:
         """The last finished version."""
         return self.current()[-1]
 
+    def location(self) -> str:
+        """Where the files of the last finished version are."""
+        return self.latest().path
+
     def withdraw(self) -> None:
         """Make the content count as absent, so that nobody reads an outdated version."""
         if self.exists():
@@ -106,23 +114,46 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A table that is replaced as a whole, or appended to."""
+    """A table that is replaced as a whole, or appended to.
+
+    The `lookup` column, if any, gets Parquet Bloom filters, which serve `with_keys`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lookup: str | None = None):
+        super().__init__(spark, path)
+        self._lookup = lookup
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, stamp: int | None = None) -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
-        return self._write(rows, SNAPSHOT)
+        return self._write(rows, SNAPSHOT, stamp)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, stamp: int | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and return them as stored."""
-        stored = self._write(rows, INCREMENT)
-        if len(self.current()) > MAX_INCREMENTS:
-            self.replace(self.read())
-        return stored
+        return self._write(rows, INCREMENT, stamp)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         return self._scan(self.current())
 
+    def stamp(self) -> int | None:
+        """The number that the last write was stamped with, if there was one."""
+        path = f"{self.latest().path}/{_STAMP}" if self.exists() else None
+        if path is None or not files.exists(self.spark, path):
+            return None
+        return int(files.read_text(self.spark, path))
+
+    def added_since(self, number: int | None) -> DataFrame | None:
+        """The rows written after version `number`. None without one, or if replaced since."""
+        versions = self.current()
+        if number is None or versions[0].number > number:
+            return None
+        later = [version for version in versions if version.number > number]
+        return self._scan(later) if later else self._scan(versions).limit(0)
+
+    def compact(self) -> DataFrame:
+        """Rewrite the table as one snapshot, and return it as stored."""
+        return self.replace(self.read(), self.stamp())
+
     def has_rows(self) -> bool:
         """Whether the table is stored and not empty."""
         return self.exists() and not self.read().isEmpty()
@@ -139,10 +170,16 @@ class Table(VersionedFolder):
         stored = self.read().select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
         return rows.join(stored, key, "left_anti")
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, stamp: int | None) -> DataFrame:
+        writer = rows.write
+        if self._lookup:
+            writer.option(f"parquet.bloom.filter.enabled#{self._lookup}", True)
+            writer.option("parquet.bloom.filter.adaptive.enabled", True)
         with self.new_version(kind) as path:
-            rows.write.parquet(path)
+            writer.parquet(path)
             files.write_text(self.spark, f"{path}/{_SCHEMA}", rows.schema.toNullable().json())
+            if stamp is not None:
+                files.write_text(self.spark, f"{path}/{_STAMP}", str(stamp))
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
@@ -162,51 +199,55 @@ class KeyedTable(Table):
     Among the rows written for a key, the last by the `order` columns is the current one; a row
     that lacks those columns is older than any that has them. Neither repeating an upsert nor
     reordering upserts can therefore change the result. Without `order`, rows with the same key
-    must be copies.
+    must be copies. With `hide_order`, readers do not see the order columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        hide_order: bool = False,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, lookup=key[0])
         self.key = list(key)
         self.order = list(order)
+        self._hidden = self.order if hide_order else []
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge in rows with non-null keys. Only the newest per key is written, and returned."""
         return self.append(self._newest(rows))
 
-    def read(self) -> DataFrame:
+    def read(self, with_order: bool = False) -> DataFrame:
         """The current row of every key.
 
-        Only rows whose key occurs in an increment are ranked. While the increments are small
-        enough to broadcast, the rest of the table passes through without a shuffle.
+        The snapshot is scanned once, and not shuffled while the increments are small enough to
+        broadcast. Only if its rows could be the newer ones are its keys and order read again.
         """
         first, *later = self.current()
-        base = self._scan([first])
-        if not later:
-            return base
-        increments = self._scan(later)
-        untouched = self._filter_keys(base, increments, "left_anti")
-        contested = self._filter_keys(base, increments, "left_semi")
-        return _stack(untouched, self._newest(_stack(contested, increments)))
-
-    def changes_since(self, number: int) -> DataFrame | None:
+        rows = self._scan([first])
+        if later:
+            rows = self._merge(rows, self._scan(later))
+        if DELETED in rows.columns:
+            rows = rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+        return rows if with_order else rows.drop(*self._hidden)
+
+    def compact(self) -> DataFrame:
+        """Rewrite the table as one snapshot, which still outranks older upserts."""
+        return self.replace(self.read(with_order=True), self.stamp())
+
+    def changes_since(self, number: int | None) -> DataFrame | None:
         """The rows that became current after version `number`, and those that ceased to be.
 
-        A column `is_current` tells which. None if the table has been rewritten since, so that its
-        increments no longer say.
+        A column `is_current` tells which. None if `added_since` cannot say what was written.
         """
-        versions = self.current()
-        earlier = [version for version in versions if version.number <= number]
-        later = versions[len(earlier) :]
-        if not earlier:
+        if (increments := self.added_since(number)) is None:
             return None
-        stored = self._scan(earlier)
-        increments = self._scan(later) if later else stored.where(F.lit(False))
+        stored = self._scan([version for version in self.current() if version.number <= number])
         # A key has at most one row per version, so these windows are small.
         rows = _stack(
-            self._filter_keys(stored, increments, "left_semi").withColumn("_old", F.lit(True)),
+            with_keys(stored, increments.select(self.key)).withColumn("_old", F.lit(True)),
             increments.withColumn("_old", F.lit(False)),
         )
         order = map(F.desc, [*present_columns(rows, self.order), "_old"])
@@ -219,11 +260,38 @@ class KeyedTable(Table):
         changed = rows.withColumns(standings).where("is_current != _was_current")
         return changed.drop("_old", "_was_current")
 
+    def _merge(self, base: DataFrame, increments: DataFrame) -> DataFrame:
+        def age(rows: DataFrame) -> Column:
+            parts = (rows[name] if name in rows.columns else F.lit(None) for name in self.order)
+            return F.struct(*(part.alias(name) for part, name in zip(parts, self.order)))
+
+        replaced = [base[name] == increments[name] for name in self.key]
+        contenders = increments.withColumn("_old", F.lit(False))
+        if base_order := present_columns(base, self.order):
+            replaced.append(age(increments) > age(base))
+            rivals = base.join(increments.select(self.key), self.key, "left_semi")
+            rivals = rivals.select(*self.key, *base_order, F.lit(True).alias("_old"))
+            contenders = _stack(contenders, rivals)
+        order = present_columns(contenders, [*self.order, "_old"])
+        winners = keep_last(contenders, self.key, order)
+        untouched = base.join(increments, replaced, "left_anti")
+        return _stack(untouched, winners.where("NOT _old").drop("_old"))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.key, present_columns(rows, self.order) or self.key)
 
-    def _filter_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return rows.join(others.select(self.key), self.key, how).select(rows.columns)
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that equal a row of `keys` in its columns. `keys` should be stored too.
+
+    Few keys are handed to the scan, which then skips the row groups whose Bloom filters or ranges
+    lack them. A small batch therefore does not read a large table.
+    """
+    first = keys.columns[0]
+    few = keys.select(first).take(MAX_PUSHED_KEYS + 1)
+    if len(few) <= MAX_PUSHED_KEYS:
+        rows = rows.where(F.col(first).isin([key for (key,) in few]))
+    return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def _stack(top: DataFrame, bottom: DataFrame) -> DataFrame:
