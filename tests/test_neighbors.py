@@ -1,16 +1,20 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import blobs, catalogue_at, track_ids
 from tests.compare import assert_same_rows
+from tests.test_query_plans import plan_of
 from tracklake.frames import small_frame
-from tracklake.kernels import search
-from tracklake.kernels.routing import Layout
-from tracklake.operators import neighbors
+from tracklake.kernels import routing, search
+from tracklake.operators import cells, neighbors
+from tracklake.operators.dedupe import first_rows
 from tracklake.queries import similarity
 
 
@@ -47,20 +51,56 @@ def test_a_block_stays_exact_when_it_has_to_shed_matches(monkeypatch):
 
 def test_a_crowded_vector_is_spread_over_slots():
     points = awkward_points(6000)
-    layout = Layout(points, cell_size=200, shards=1)
-    seeds = pa.record_batch({"vector": points.tolist(), "shard": [0] * 6000, "salt": range(6000)})
-    [sent] = layout.send_home([seeds])
+    distinct, counts = np.unique(points, axis=0, return_counts=True)
+    layout = routing.fit_cells(pa.table({"vector": distinct.tolist(), "count": counts}), 200)
+    seeds = pa.record_batch({"vector": points.tolist(), "salt": range(6000)})
+    [sent] = routing.send_home(layout, seeds)
     assert np.bincount(sent["slot"]).max() <= 400
 
 
-@pytest.fixture(params=["broadcast", "cells", "sharded_cells"])
+def test_cells_fitted_by_tasks_stay_small_and_a_seed_visits_few(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SAMPLE", 1000)
+    monkeypatch.setattr(cells, "MAX_BLOCK_SIZE", 50)
+    points = blobs(8000, dimensions=2)
+    index = cells.CellIndex.of(catalogue_at(spark, points), 6)
+    sizes = [size for _, size in index.tracks.groupBy("slot").count().collect()]
+    assert max(sizes) <= 50 and sum(sizes) == 8000
+    seeds = pa.record_batch({"vector": points.tolist(), "salt": [0] * 8000, "reach": [0.05] * 8000})
+    assert sum(map(len, routing.send_away(1.0, index.layout.value, seeds))) < 8000
+
+
+def test_candidates_stay_level_as_partitions_multiply(spark, monkeypatch):
+    rank, candidates = neighbors._ranked, []
+
+    def count_then_rank(searched, *args, **options):
+        candidates.append(searched.select(F.explode("found")).count())
+        return rank(searched, *args, **options)
+
+    monkeypatch.setattr(neighbors, "_ranked", count_then_rank)
+    catalogue = catalogue_at(spark, blobs(6000))
+    seeds = catalogue.tracks.where("id < 't000200'").withColumn("n", F.lit(5))
+    for partitions in (4, 32):
+        spread = replace(catalogue, tracks=catalogue.tracks.repartition(partitions))
+        assert "row_number(), 5, Partial" in plan_of(neighbors.nearest_neighbors(seeds, spread))
+    assert candidates[3] < 1.4 * candidates[1]
+
+
+def test_a_hot_key_is_split_for_limits_that_spark_does_not_apply_early(spark):
+    rows = first_rows(spark.range(30_000).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 1500)
+    assert "xxhash64" in plan_of(rows)
+    assert rows.agg(F.max("id"), F.count("*")).first() == (2999, 3000)
+
+
+@pytest.fixture(params=["broadcast", "nested_samples", "cells", "cells_fitted_by_tasks"])
 def strategy(request, monkeypatch):
-    if request.param != "broadcast":
+    if request.param == "nested_samples":
+        monkeypatch.setattr(neighbors, "MAX_THINNING", 5)
+    if request.param.startswith("cells"):
         monkeypatch.setattr(neighbors, "MAX_BROADCAST_NEIGHBORS", 0)
-    if request.param == "sharded_cells":
-        monkeypatch.setattr(neighbors, "MAX_SAMPLE", 40)
-        monkeypatch.setattr(neighbors, "MAX_TASKS", 2)
-    monkeypatch.setattr(neighbors, "MAX_BLOCK_SIZE", 200)
+    if request.param == "cells_fitted_by_tasks":
+        monkeypatch.setattr(cells, "MAX_SAMPLE", 400)
+        monkeypatch.setattr(cells, "MAX_TASKS", 2)
+    monkeypatch.setattr(cells, "MAX_BLOCK_SIZE", 200)
 
 
 def test_each_seed_gets_its_own_number_of_neighbours(spark, strategy, spark_setting):

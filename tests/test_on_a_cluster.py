@@ -14,8 +14,7 @@ from tracklake.operators import kmeans as kmeans_operator
 
 
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
-    layout = routing.Layout(blobs(50), cell_size=10, shards=1)
-    tasks = [layout.send_away, search.search_slots, silhouette.score_sums, kmeans.propose_centers]
+    tasks = [routing.send_away, search.search_slots, silhouette.score_sums, kmeans.draw_candidates]
     script = "import pickle, sys; sys.modules['tracklake'] = None; pickle.load(sys.stdin.buffer)"
     payload = cloudpickle.dumps(tasks)
     subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, check=True)

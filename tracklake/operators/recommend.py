@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tracklake.frames import require_columns
 from tracklake.functions.columns import non_empty, stable_bucket, stable_uniform
 from tracklake.functions.geometry import Point, similarity, squared_distance
+from tracklake.operators.cells import CellIndex
 from tracklake.operators.joins import salted_lookup
 from tracklake.operators.neighbors import nearest_neighbors
 from tracklake.operators.ranking import number_rows, top_rows, top_tracks
 from tracklake.operators.scaling import Catalogue
 from tracklake.sources.scratch import materialize
+from tracklake.sources.tables import with_keys
 
 SEED = 42
 SIMILAR_COUNT = 5
@@ -125,7 +127,9 @@ def recommendation_overlap(
     )
 
 
-def answer_requests(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, catalogue: Catalogue, index: CellIndex | None = None
+) -> DataFrame:
     """One row per `request_id`, with its `track_id` and the list of `similar` tracks it asked for.
 
     An entry has an `id` and a `similarity_score`, nearest first. The list is null if the track is
@@ -134,11 +138,12 @@ def answer_requests(requests: DataFrame, catalogue: Catalogue) -> DataFrame:
     count = f"greatest(coalesce(n_recommendations, {SIMILAR_COUNT}), 0) AS n"
     asked = materialize(requests.selectExpr("request_id", "track_id", count).distinct())
     demand = asked.groupBy(F.col("track_id").alias("id")).agg(F.max("n").alias("n"))
-    seeds = materialize(catalogue.tracks.select("id", "vector").join(demand, "id"))
+    named = with_keys(catalogue.tracks.select("id", "vector"), demand.select("id"))
+    seeds = materialize(named.join(demand, "id"))
     entry = F.struct(
         F.col("neighbor_id").alias("id"), similarity(F.col("distance")).alias("similarity_score")
     )
-    ranked = nearest_neighbors(seeds, catalogue).select(
+    ranked = nearest_neighbors(seeds, catalogue, index).select(
         "id", F.struct("rank_no", entry.alias("entry")).alias("ranked")
     )
     # The seeds themselves are added so that one without neighbours gets an empty list.
@@ -191,10 +196,12 @@ def resolve_seeds(requests: DataFrame, tracks: DataFrame, seed: int = SEED) -> D
 
     size = max(1, tracks.count())
     buckets = max(MIN_BUCKETS, math.ceil(size / TRACKS_PER_BUCKET))
-    drawn = (
+    drawn = materialize(
         looked_up.where("NOT found")
         .drop(*tracks.columns)
         .withColumn("number", stable_bucket(F.col("request_id"), size, seed))
-        .join(number_rows(tracks, "seed_id", buckets), "number", "left")
+        .join(number_rows(tracks.select("seed_id"), "seed_id", buckets), "number", "left")
     )
-    return looked_up.where("found").union(drawn.select(looked_up.columns))
+    details = with_keys(tracks, drawn.select("seed_id"))
+    described = drawn.join(details, "seed_id", "left")
+    return looked_up.where("found").union(described.select(looked_up.columns))
