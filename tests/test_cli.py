@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from tests.builders import (
@@ -73,6 +75,57 @@ def test_stages_run_on_their_own(lake, tmp_path):
     assert lake.table("report", "yearly_trends").read().collect() == [(2020, 3)]
 
 
+def test_updates_reach_the_charts_and_outlast_a_rebuild_of_silver(lake, tmp_path):
+    def charted():
+        assert run(lake, "report") == 0
+        return [row.artists for row in lake.table("report", "artist_popularity").read().collect()]
+
+    write_parquet(tmp_path / "export.parquet", numbered([track("a", artists="Old")]), RAW_TRACKS)
+    write_parquet(tmp_path / "new.parquet", [update(2, 2, "a", artists="New")], TRACK_UPDATES)
+    write_parquet(tmp_path / "late.parquet", [update(1, 1, "a", artists="Late")], TRACK_UPDATES)
+    assert run(lake, "ingest", tmp_path / "export.parquet") == 0
+    assert run(lake, "gold", "--products", "artist_popularity") == 0
+    assert run(lake, "update", tmp_path / "new.parquet") == 0
+    assert charted() == ["New"]
+
+    assert run(lake, "silver") == run(lake, "update", tmp_path / "late.parquet") == 0
+    assert run(lake, "records") == 0
+    record = json.loads(RecordStore(lake).read("music:clean:").first().record_value)
+    assert (len(record), record["artists"]) == (26, ["New"])
+
+    assert run(lake, "update-all", tmp_path / "late.parquet", "--exports", tmp_path / "out") == 0
+    exported = lake.spark.read.csv(f"{tmp_path}/out/silver_tracks", header=True, escape='"').first()
+    assert (len(exported), exported.artists) == (26, '["New"]')
+
+
+def test_preview_shows_the_first_records_of_a_layer(built, capsys):
+    assert run(built, "preview", "bronze") == 0
+    assert run(built, "preview", "silver", "tracks", "-n", 2) == 0
+    shown = capsys.readouterr().out
+    assert [shown.count(f"t00000{n}") for n in (1, 4, 5)] == [3, 1, 0]
+    assert run(built, "preview", "platinum") == 1
+
+
+def test_an_export_goes_where_the_caller_says(built, tmp_path):
+    assert run(built, "export", "gold", "year_trends", "--to", tmp_path / "years") == 0
+    assert built.spark.read.csv(str(tmp_path / "years"), header=True).first().track_count == "120"
+    assert run(built, "export", "gold", "year_trends", "--to", tmp_path) == 1
+
+
+def test_training_without_saving_leaves_the_models_alone(built):
+    def versions():
+        return [
+            built.table(layer, name).latest()
+            for layer in ("model", "evaluation")
+            for name in built.stored_names(layer)
+        ]
+
+    before = versions()
+    assert run(built, "train-clusters", "-k", 2, "--no-save") == 0
+    assert run(built, "train-popularity", "--trees", 2, "--max-depth", 2, "--no-save") == 0
+    assert versions() == before
+
+
 def test_a_job_without_its_input_fails(lake, tmp_path, caplog):
     assert run(lake, "bronze", tmp_path) == 1
     assert run(lake, "gold") == 1

@@ -6,7 +6,7 @@ from tests.builders import NAN, blobs, catalogue_at, silver_frame, track, tracks
 from tests.compare import run_sql
 from tracklake import InsufficientData
 from tracklake.frames import small_frame
-from tracklake.models.clustering import ClusterModel
+from tracklake.models.clustering import ClusterModel, sweep_cluster_counts
 from tracklake.operators import clusters, kmeans
 from tracklake.operators.scaling import Catalogue, Scaler
 from tracklake.operators.tiers import artist_tiers
@@ -57,20 +57,37 @@ def test_refining_the_given_centres_follows_lloyd(spark, data_dir):
     assert (list(rows[:, 1]), set(rows[:, -1])) == (list(np.bincount(labels)), {iterations})
 
 
-def test_a_small_remote_cluster_survives_a_small_seeding_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_SEEDING_SAMPLE", 200)
+def test_seeding_finds_a_small_remote_cluster(spark):
     points = np.vstack([blobs(6000, groups=3, spread=0.3), np.full((2, 9), 90.0)])
     fit = kmeans.fit_kmeans(catalogue_at(spark, points).tracks, [4])[4]
     assert sorted(fit.sizes) == [2, 2000, 2000, 2000]
 
 
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_SEEDING_SAMPLE", 40)
+    monkeypatch.setattr(kmeans, "SEEDING_PASSES", 1)
     points = np.array([[-1.0]] * 2000 + [[1.0]] * 2000 + [[1.001]])
     fits = kmeans.fit_kmeans(catalogue_at(spark, points).tracks, [3, 5])
     assert [list(fit.sizes) for fit in fits.values()] == [[2000, 2000, 1]] * 2
 
 
+def test_a_start_that_leads_early_can_still_lose(spark, monkeypatch):
+    points = np.concatenate([np.linspace(0, 10, 200), [30] * 2])[:, None]
+    stuck, slow = np.array([[5.0], [30]]), np.array([[0.0], [0.1]])
+    early = [brute_force.inertia(points, brute_force.nearest(points, c)) for c in (stuck, slow)]
+    assert early[0] < early[1]
+
+    starts = iter([stuck, slow])
+    monkeypatch.setattr(kmeans.kernel, "first_centers", lambda *_: next(starts))
+    fit = kmeans.fit_kmeans(catalogue_at(spark, points).tracks, [2], starts=2)[2]
+    assert fit.centers == pytest.approx(brute_force.lloyd(points, slow)[0])
+    assert fit.inertia < early[0]
+
+
+def test_a_sweep_may_have_many_clusters_in_all(spark):
+    catalogue = Catalogue.of(silver_frame(spark, *tracks_at(blobs(100))))
+    assert sweep_cluster_counts(catalogue, range(2, 24), starts=1).count() == sum(range(2, 24))
+
+
 def test_gold_clusters_are_as_tight_as_an_independent_fit(spark, data_dir):
     ids, points = brute_force.z_scores(data_dir)
     rows = sorted(cluster_queries.audio_clusters(spark, data_dir).collect())
@@ -125,7 +142,7 @@ def test_a_loaded_model_scales_another_catalogue_like_its_own(spark, small_data_
 
 def test_a_model_uses_the_features_there_are_and_survives_saving(spark, lake):
     tracks = silver_frame(spark, *tracks_at(blobs(100))).select("id", "tempo", "energy")
-    [row] = training.train_cluster_model(lake, tracks, k=1).collect()
+    [row] = training.train_cluster_model(lake, tracks, k=1).profile.collect()
     assert (row.cluster_size, row.silhouette, row.inertia) == (100, 0.0, pytest.approx(200))
 
     model = ClusterModel.fit(Catalogue.of(tracks), k=3)

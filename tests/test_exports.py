@@ -57,11 +57,15 @@ def test_bundle_export_flattens_names_and_replaces_earlier_exports(spark, lake):
     assert spark.read.csv(paths["a"], header=True).count() == 2
 
 
-def test_reading_csv_infers_types_despite_null_markers(spark, tmp_path):
-    content = ',n,x,ok,text,void\n0,1,N/A,True,"a\nb",\n1,NA,2.5,false,None,\n'
-    (tmp_path / "a.csv").write_text(content)
-    table = exports.read_csv(spark, str(tmp_path))
-    assert table.schema.simpleString() == (
-        "struct<row_no:bigint,n:bigint,x:double,ok:boolean,text:string,void:double>"
-    )
-    assert table.collect() == [(0, 1, None, True, "a\nb", None), (1, None, 2.5, False, None, None)]
+def test_a_stable_path_gets_each_new_export_and_nothing_is_lost(spark, tmp_path):
+    folder = exports.StableFolder(spark, str(tmp_path / "out"))
+    for size in (5, 2):
+        assert exports.export_csv(spark.range(size), folder) == str(tmp_path / "out")
+    with pytest.raises(Exception, match="stop"):
+        exports.export_csv(spark.range(1).selectExpr("string(raise_error('stop')) AS id"), folder)
+    assert spark.read.csv(folder.path, header=True).count() == 2
+    assert spark.read.csv(f"{folder.path}.versions/*", header=True).count() == 5
+    folder.withdraw()
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(FileExistsError):
+        exports.export_csv(spark.range(1), exports.StableFolder(spark, str(tmp_path)))

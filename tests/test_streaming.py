@@ -1,7 +1,10 @@
 import datetime
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     MIDNIGHT,
@@ -16,21 +19,27 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows
-from tracklake import session
-from tracklake.operators import aggregates
+from tracklake.errors import HiddenDelivery
 from tracklake.operators.scaling import Catalogue, Scaler
 from tracklake.plans import incremental
-from tracklake.plans.incremental import LIVE_ARTISTS, LIVE_SEGMENTS, LIVE_TABLES
+from tracklake.plans.bronze import load_landing
+from tracklake.plans.gold import AGGREGATES
+from tracklake.plans.incremental import LIVE_ARTISTS, LIVE_TABLES
+from tracklake.plans.maintenance import compact_lake
 from tracklake.schemas import SIMILAR_REQUESTS, TRACK_UPDATES
 from tracklake.sources.tables import Table
 from tracklake.streaming import updates
 from tracklake.streaming.feeds import watch_parquet
 from tracklake.streaming.landing import follow_landing
-from tracklake.streaming.requests import REQUEST_ANSWERS, follow_requests
+from tracklake.streaming.requests import REQUEST_ANSWERS, RequestService
+
+
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86400,) * 2)
 
 
 class Feed:
-    """A watched folder. Each delivery is consumed by a run of its own."""
+    """A watched folder. Each delivery is a month older than the last, and has a run of its own."""
 
     def __init__(self, spark, folder, schema, start):
         self.spark, self.folder, self.schema, self.start = spark, folder, schema, start
@@ -39,6 +48,7 @@ class Feed:
     def deliver(self, *rows):
         self.deliveries += 1
         write_parquet(self.folder / f"{self.deliveries}.parquet", list(rows), self.schema)
+        backdate(self.folder / f"{self.deliveries}.parquet", 30 * self.deliveries)
         self.catch_up()
 
     def catch_up(self):
@@ -48,8 +58,8 @@ class Feed:
         """Fail the batch just after a table write, before Spark records it as done."""
         write = getattr(Table, method)
 
-        def write_then_fail(table, frame):
-            write(table, frame)
+        def write_then_fail(*arguments):
+            write(*arguments)
             raise RuntimeError("lost")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -63,12 +73,9 @@ def feed(spark, tmp_path):
 
 
 def assert_live_tables_equal_a_rebuild(lake):
-    for live, rebuild in (
-        (LIVE_ARTISTS, aggregates.artist_popularity),
-        (LIVE_SEGMENTS, aggregates.popularity_segments),
-    ):
-        stored = lake.gold(live.name).read()
-        rebuilt = rebuild(lake.silver.read()).select(stored.columns)
+    for name, rebuild in AGGREGATES.items():
+        stored, rebuilt = lake.gold(name).read(), rebuild(lake.silver.read())
+        assert stored.dtypes == rebuilt.dtypes
         assert_same_rows(stored.collect(), rebuilt.collect())
 
 
@@ -79,6 +86,7 @@ def test_a_late_file_does_not_override_one_with_a_higher_name(lake, tmp_path):
     write_csv(folder / "z.csv.tmp", csv_line("x", popularity=9))
     follow_landing(lake, str(folder), max_bytes_per_batch=1).awaitTermination()
     write_csv(folder / "a.csv", csv_line("x", popularity=1), csv_line(""), csv_line("z"))
+    backdate(folder / "a.csv", 30)
     follow_landing(lake, str(folder)).awaitTermination()
 
     assert len(lake.bronze.current()) == 3
@@ -92,6 +100,32 @@ def test_a_late_file_does_not_override_one_with_a_higher_name(lake, tmp_path):
     assert sorted(rejected.collect()) == [("a.csv", "missing_id"), ("b.csv", "bad_shape")]
 
 
+def test_a_delivery_that_spark_hides_is_loaded_in_batch_and_stops_a_stream(lake, tmp_path):
+    folder = tmp_path / "landing"
+    for name in ("_b", ".c"):
+        write_csv(folder / f"{name}.csv", csv_line(name))
+    load_landing(lake, str(folder))
+    origins = lake.bronze.read().select("track_id", "file_name", "line_no")
+    assert sorted(origins.collect()) == [(".c", ".c.csv", 2), ("_b", "_b.csv", 2)]
+    with pytest.raises(HiddenDelivery, match=r"\.c\.csv, _b\.csv"):
+        follow_landing(lake, str(folder))
+
+
+def test_one_update_writes_only_its_own_artists_also_after_compaction(spark, lake):
+    tracks = silver_frame(spark, *(track(f"t{n}", artists=f"Artist {n // 2}") for n in range(40)))
+    lake.silver.replace(tracks.withColumn("release_date", F.expr("TIMESTAMP_NTZ '1999-01-01'")))
+    incremental.apply_updates(lake, update_frame(spark, update(5, 5, "t0")), [LIVE_ARTISTS])
+    assert [outcome.layer for outcome in compact_lake(lake, min_increments=1)] == ["silver"]
+
+    moved, outdated = update(6, 1, "t2", artists="Artist 0"), update(4, 1, "t0", artists="Old")
+    incremental.apply_updates(lake, update_frame(spark, moved, outdated), [LIVE_ARTISTS])
+    for layer in ("state", "gold"):
+        written = spark.read.parquet(lake.table(layer, LIVE_ARTISTS.name).location())
+        assert {row.artists for row in written.collect()} == {"Artist 0", "Artist 1"}
+    rebuilt = AGGREGATES[LIVE_ARTISTS.name](lake.silver.read())
+    assert_same_rows(lake.gold(LIVE_ARTISTS.name).read().collect(), rebuilt.collect())
+
+
 def test_batches_withdraw_old_credits_exactly_and_can_be_repeated(spark, lake):
     def artists():
         columns = ["artists", "track_count", "avg_energy", "avg_popularity"]
@@ -126,7 +160,7 @@ def test_silver_and_live_tables_survive_late_rows_repeats_and_crashes(lake, feed
     stream.deliver_and_crash("replace", update(5, -900, "a", popularity=30), update(3, 1, None))
     stream.deliver(newest, update(6, 1, "b", popularity=None, tempo=NAN))
 
-    stored = lake.silver.read().select("id", "update_id", "popularity", "tempo")
+    stored = lake.silver.read(with_order=True).select("id", "update_id", "popularity", "tempo")
     assert sorted(stored.collect()) == [("a", 2, 90, 0.5), ("b", 6, None, None)]
     assert lake.quarantine("track_updates").read().count() == 1
     assert_live_tables_equal_a_rebuild(lake)
@@ -144,13 +178,11 @@ def test_hourly_counts_are_corrected_by_late_rows_but_not_by_repeats(lake, feed)
     ]
 
 
-def test_a_stream_with_an_interval_keeps_running_on_rocksdb(spark, lake, tmp_path, spark_setting):
-    state_store = "spark.sql.streaming.stateStore.providerClass"
-    spark_setting(state_store, session.DEFAULTS[state_store])
+def test_a_stream_with_an_interval_keeps_running_without_state(spark, lake, tmp_path):
     folder = tmp_path / "feed"
     folder.mkdir()
     rows = watch_parquet(spark, str(folder), TRACK_UPDATES)
-    query = updates.count_updates(lake, rows, interval="100 milliseconds", partitions=2)
+    query = updates.count_updates(lake, rows, interval="100 milliseconds")
     try:
         for number in (1, 2):
             write_parquet(tmp_path / "next.parquet", [update(number, 1, "a")], TRACK_UPDATES)
@@ -159,8 +191,7 @@ def test_a_stream_with_an_interval_keeps_running_on_rocksdb(spark, lake, tmp_pat
             query.processAllAvailable()
             query.processAllAvailable()
             assert lake.gold(updates.HOURLY_COUNTS).read().first().record_count == number
-        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
 
@@ -178,7 +209,7 @@ def test_each_complete_update_is_labelled_exactly_once(lake, feed):
 
 def test_each_request_is_answered_exactly_once(spark, lake, feed):
     catalogue = Catalogue.of(silver_frame(spark, track("a"), track("b"), track("c", tempo=9.0)))
-    stream = feed(SIMILAR_REQUESTS, lambda rows: follow_requests(lake, rows, catalogue))
+    stream = feed(SIMILAR_REQUESTS, RequestService(lake, catalogue).follow)
     stream.deliver(request(1, "a"), request(2, "unknown"))
     stream.deliver_and_crash("append", request(1, "a"), request(3, "c", 1), request(4, "b", 0))
     stream.catch_up()

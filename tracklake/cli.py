@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tracklake.errors import InsufficientData, NotStored
+from tracklake.errors import HiddenDelivery, InsufficientData, NotStored
 from tracklake.models.clustering import CLUSTER_COUNT, SWEPT_CLUSTER_COUNTS, sweep_cluster_counts
 from tracklake.models.popularity import ForestSettings
 from tracklake.operators.clean import clean_tracks
@@ -14,33 +14,37 @@ from tracklake.operators.neighbors import APPROXIMATE_EFFORT, all_neighbors
 from tracklake.operators.recommend import SIMILAR_COUNT, similar_tracks
 from tracklake.operators.scaling import Catalogue
 from tracklake.plans import bronze, bundles, gold, incremental, inventory, silver, training
-from tracklake.plans.batch import run_batch
+from tracklake.plans.batch import run_batch, run_updates
 from tracklake.plans.exploration import explore
+from tracklake.plans.maintenance import MIN_INCREMENTS, compact_lake
 from tracklake.plans.outcomes import Outcome, outcome_table, publish, written
 from tracklake.plans.report import write_report
 from tracklake.plans.requests import REQUEST_RECOMMENDATIONS, answer_request_table
+from tracklake.plans.trial import run_trial
 from tracklake.schemas import SIMILAR_REQUESTS, TRACK_UPDATES
 from tracklake.session import start_session
-from tracklake.sources.exports import export_csv, export_json
+from tracklake.sources.exports import StableFolder, export_csv, export_json
 from tracklake.sources.lake import Lake
 from tracklake.streaming import updates
 from tracklake.streaming.feeds import watch_parquet
 from tracklake.streaming.landing import follow_landing
-from tracklake.streaming.requests import follow_requests
+from tracklake.streaming.requests import RequestService
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 1000
 
+_USER_ERRORS = (FileExistsError, FileNotFoundError, HiddenDelivery, InsufficientData, NotStored)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, and return 1 if it lacked its input."""
+    """Run one job, and return 1 if its input or output was not as it needs them."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracklake").setLevel(logging.INFO)
     try:
-        args.job(Lake(start_session(f"tracklake {args.command}"), args.lake), args)
-    except (FileNotFoundError, InsufficientData, NotStored) as error:
+        args.job(Lake(start_session(f"tracklake {args.command}"), args.lake, args.exports), args)
+    except _USER_ERRORS as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     return 0
@@ -55,6 +59,7 @@ def build_parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.set_defaults(job=job)
         sub.add_argument("--lake", required=True, help="root folder of the tables")
+        sub.add_argument("--exports", help="folder in which exports get paths that never change")
         for path, meaning in paths.items():
             sub.add_argument(path, help=meaning)
         return sub
@@ -65,7 +70,9 @@ def build_parser() -> ArgumentParser:
 
     command("run", _run, **landing)
     command("validate", _validate, **landing)
-    command("bronze", _bronze, **landing)
+    command("bronze", _bronze, **landing).add_argument(
+        "--by-header", action="store_true", help="match columns by name, not by position"
+    )
     command("ingest", _ingest, export="Parquet files of raw tracks")
     command("merge", _merge, **update_feed)
     command("silver", _silver).add_argument(
@@ -77,18 +84,25 @@ def build_parser() -> ArgumentParser:
     command("report", _report)
     command("explore", _explore)
     command("records", _records)
-    command("export", _export, layer="such as silver", table="such as tracks").add_argument(
-        "--format", choices=("csv", "json"), default="csv"
-    )
+    export = command("export", _export, layer="such as silver", table="such as tracks")
+    export.add_argument("--format", choices=("csv", "json"), default="csv")
+    export.add_argument("--to", help="the folder to write, which may hold an earlier export")
+    preview = command("preview", _preview, layer="such as bronze")
+    preview.add_argument("table", nargs="?", help="by default, every table of the layer")
+    preview.add_argument("-n", type=int, default=bronze.PREVIEW_SIZE, help="records to show")
     command("sweep-clusters", _sweep_clusters).add_argument(
         "-k", type=int, nargs="+", default=SWEPT_CLUSTER_COUNTS, help="numbers of clusters to try"
     )
-    command("train-clusters", _train_clusters).add_argument(
-        "-k", type=int, default=CLUSTER_COUNT, help="number of clusters"
-    )
+    clusters = command("train-clusters", _train_clusters)
+    clusters.add_argument("-k", type=int, default=CLUSTER_COUNT, help="number of clusters")
     forest = command("train-popularity", _train_popularity)
     forest.add_argument("--trees", type=int, default=ForestSettings.trees)
     forest.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    for trainer in (clusters, forest):
+        trainer.add_argument(
+            "--no-save", dest="save", action="store_false", help="leave the saved model alone"
+        )
+    command("trial", _trial)
     command("score", _score, tracks="Parquet files of tracks with a row_no")
     similar = command("similar", _similar)
     similar.add_argument("--track", help="track id; by default a random track")
@@ -98,6 +112,9 @@ def build_parser() -> ArgumentParser:
     neighbors.add_argument("--approximate", action="store_true", help="miss a few, to be faster")
     command("answer", _answer, **request_feed)
     command("update", _update, **update_feed)
+    command("update-all", _update_all).add_argument(
+        "batches", nargs="+", help="Parquet files of track updates, one path per batch"
+    )
     for stream in (
         command("stream-landing", _stream_landing, **landing),
         command("stream-updates", _stream_updates, **update_feed),
@@ -109,6 +126,9 @@ def build_parser() -> ArgumentParser:
             "--interval", help='keep running, with a batch this often, such as "1 minute"'
         )
     command("counts", _counts)
+    command("compact", _compact).add_argument(
+        "--min-increments", type=int, default=MIN_INCREMENTS, help="leave tables with fewer alone"
+    )
     command("superseded", _superseded)
     return parser
 
@@ -134,7 +154,10 @@ def _validate(lake: Lake, args: Namespace) -> None:
 
 def _bronze(lake: Lake, args: Namespace) -> None:
     """Replace bronze with the tracks of a landing folder."""
-    _show_outcomes(lake, [bronze.load_landing(lake, args.landing)])
+    load = bronze.load_by_header if args.by_header else bronze.load_landing
+    _show_outcomes(lake, [load(lake, args.landing)])
+    if args.by_header:
+        _show(lake.table("audit", bronze.DELIVERY_LAYOUTS).read().orderBy("file_name"))
 
 
 def _ingest(lake: Lake, args: Namespace) -> None:
@@ -180,10 +203,21 @@ def _records(lake: Lake, args: Namespace) -> None:
 def _export(lake: Lake, args: Namespace) -> None:
     """Export a stored table as files, and print their path."""
     write = export_json if args.format == "json" else export_csv
-    folder = lake.export(f"{args.layer}_{args.table}_{args.format}")
+    name = f"{args.layer}_{args.table}_{args.format}"
+    folder = StableFolder(lake.spark, args.to) if args.to else lake.export(name)
     print(write(lake.table(args.layer, args.table).read(), folder))
 
 
+def _preview(lake: Lake, args: Namespace) -> None:
+    """Show the first records of the stored tables of a layer."""
+    names = [args.table] if args.table else lake.stored_names(args.layer)
+    if not names:
+        raise NotStored(f"nothing is stored in layer {args.layer}")
+    for name in names:
+        print(f"{args.layer}/{name}")
+        inventory.preview(lake, args.layer, name, args.n).show(args.n, truncate=False)
+
+
 def _sweep_clusters(lake: Lake, args: Namespace) -> None:
     """Compare clusterings with different numbers of clusters."""
     fits = sweep_cluster_counts(Catalogue.of(lake.silver.read()), args.k)
@@ -192,15 +226,21 @@ def _sweep_clusters(lake: Lake, args: Namespace) -> None:
 
 def _train_clusters(lake: Lake, args: Namespace) -> None:
     """Train, judge and save the clustering model."""
-    _show(training.train_cluster_model(lake, lake.silver.read(), args.k).orderBy("cluster"))
+    trained = training.train_cluster_model(lake, lake.silver.read(), args.k, args.save)
+    _show(trained.profile.orderBy("cluster"))
 
 
 def _train_popularity(lake: Lake, args: Namespace) -> None:
     """Train, judge and save the popularity model."""
     settings = ForestSettings(trees=args.trees, max_depth=args.max_depth)
-    evaluation = training.train_popularity_model(lake, lake.silver.read(), settings)
-    _show(evaluation.metrics)
-    _show(evaluation.importance.orderBy("rank_no"))
+    trained = training.train_popularity_model(lake, lake.silver.read(), settings, args.save)
+    _show(trained.metrics)
+    _show(trained.importance.orderBy("rank_no"))
+
+
+def _trial(lake: Lake, args: Namespace) -> None:
+    """Retrain both models without saving them, and compare them with the saved ones."""
+    _show(run_trial(lake).scores.orderBy("version"))
 
 
 def _score(lake: Lake, args: Namespace) -> None:
@@ -228,17 +268,22 @@ def _answer(lake: Lake, args: Namespace) -> None:
 
 
 def _update(lake: Lake, args: Namespace) -> None:
-    """Apply one batch of updates to silver and the live gold tables."""
+    """Apply one batch of updates to bronze, silver and the gold aggregates."""
     incremental.apply_updates(lake, lake.spark.read.parquet(args.updates), incremental.LIVE_TABLES)
 
 
+def _update_all(lake: Lake, args: Namespace) -> None:
+    """Merge updates into bronze, then redo silver, all of gold, the exports and the chart data."""
+    _show_outcomes(lake, run_updates(lake, map(lake.spark.read.parquet, args.batches)))
+
+
 def _stream_landing(lake: Lake, args: Namespace) -> None:
     """Upsert newly arrived CSV files into bronze."""
     follow_landing(lake, args.landing, args.interval).awaitTermination()
 
 
 def _stream_updates(lake: Lake, args: Namespace) -> None:
-    """Apply newly arrived updates to silver and the live gold tables."""
+    """Apply newly arrived updates to bronze, silver and the gold aggregates."""
     feed = watch_parquet(lake.spark, args.updates, TRACK_UPDATES)
     updates.follow_updates(lake, feed, incremental.LIVE_TABLES, args.interval).awaitTermination()
 
@@ -259,7 +304,8 @@ def _stream_labels(lake: Lake, args: Namespace) -> None:
 def _stream_requests(lake: Lake, args: Namespace) -> None:
     """Answer newly arrived requests for similar tracks."""
     feed = watch_parquet(lake.spark, args.requests, SIMILAR_REQUESTS)
-    follow_requests(lake, feed, Catalogue.of(lake.silver.read()), args.interval).awaitTermination()
+    service = RequestService(lake, Catalogue.of(lake.silver.read()))
+    service.follow(feed, args.interval).awaitTermination()
 
 
 def _counts(lake: Lake, args: Namespace) -> None:
@@ -267,6 +313,11 @@ def _counts(lake: Lake, args: Namespace) -> None:
     _show(inventory.layer_counts(lake).orderBy("layer"))
 
 
+def _compact(lake: Lake, args: Namespace) -> None:
+    """Merge the increments that updates and streams have left, to keep reads cheap."""
+    _show_outcomes(lake, compact_lake(lake, args.min_increments))
+
+
 def _superseded(lake: Lake, args: Namespace) -> None:
     """List the folders of replaced versions, which a retention policy may remove."""
     for path in lake.superseded():

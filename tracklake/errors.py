@@ -10,3 +10,7 @@ class InsufficientData(ValueError):
 
 class NotStored(LookupError):
     """A table, export or model has no finished version."""
+
+
+class HiddenDelivery(OSError):
+    """A delivery's name starts with `_` or `.`, so Spark would skip it without a word."""

@@ -1,13 +1,13 @@
 """A random forest that predicts a track's popularity from how it sounds."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
@@ -16,6 +16,7 @@ from tracklake.functions.columns import stable_uniform
 from tracklake.functions.sql_text import identifier
 from tracklake.operators.scaling import available_features
 from tracklake.schemas import AUDIO_FEATURES
+from tracklake.session import task_heap_mb
 
 LABEL = "popularity"
 INPUTS = (*AUDIO_FEATURES, "explicit", "duration_ms")
@@ -26,19 +27,22 @@ TEST_SHARE = 0.2
 MIN_TASKS = 8
 ROWS_PER_TASK = 250_000
 
+MIN_STATISTICS_MB = 32
+MAX_STATISTICS_MB = 512
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of the forest. Each further level doubles the statistics that training shuffles.
 
-    A task holds `statistics_mb` of those at a time. The default fits Spark's default heap on eight
-    cores; with more memory, a higher value saves a few passes over the samples.
+    A task holds `statistics_mb` of those at a time, and more saves passes over the samples. By
+    default it follows from the memory that a task has.
     """
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
-    statistics_mb: int = 32
+    statistics_mb: int | None = None
     seed: int = SEED
 
 
@@ -49,19 +53,21 @@ def fill_inputs(tracks: DataFrame, inputs: Sequence[str]) -> DataFrame:
     )
 
 
+def split_of(track_id: Column, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """Train or test, by the id alone, so that a track stays on its side as the catalogue grows."""
+    return F.when(stable_uniform(track_id, seed) < test_share, "test").otherwise("train")
+
+
 def split_samples(
     tracks: DataFrame,
     wanted: Sequence[str] = INPUTS,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """The labelled tracks: `id`, `split` (train or test), the filled inputs that exist, the label.
-
-    The split depends on the id alone, so a track stays on its side as the catalogue grows.
-    """
+    """The labelled tracks: `id`, `split`, the filled inputs that exist, and the label."""
     require_columns(tracks, LABEL)
     inputs = available_features(tracks, wanted)
-    split = F.when(stable_uniform(F.col("id"), seed) < test_share, "test").otherwise("train")
+    split = split_of(F.col("id"), test_share, seed)
     labelled = fill_inputs(tracks.dropna(subset=LABEL), inputs)
     return labelled.select("id", split.alias("split"), *inputs, LABEL)
 
@@ -80,6 +86,18 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
     return errors.withColumn("r2", 1 - F.try_divide("mse", "label_variance"))
 
 
+def rank_features(spark: SparkSession, shares: Mapping[str, float]) -> DataFrame:
+    """Features by descending importance, and then by name."""
+    ranked = sorted(shares.items(), key=lambda share: (-share[1], share[0]))
+    rows = [(rank, *share) for rank, share in enumerate(ranked, start=1)]
+    return small_frame(spark, rows, "rank_no int, feature string, importance double")
+
+
+def _statistics_mb(spark: SparkSession) -> int:
+    """An eighth of a task's share of the heap, since the statistics are copied to be shuffled."""
+    return min(max(task_heap_mb(spark) // 8, MIN_STATISTICS_MB), MAX_STATISTICS_MB)
+
+
 @dataclass(frozen=True)
 class PopularityModel:
     """An MLlib pipeline of two stages: the list of inputs, and the forest."""
@@ -108,7 +126,7 @@ class PopularityModel:
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            maxMemoryInMB=settings.statistics_mb,
+            maxMemoryInMB=settings.statistics_mb or _statistics_mb(samples.sparkSession),
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             seed=settings.seed,
@@ -127,15 +145,14 @@ class PopularityModel:
 
     def score_held_out(self, samples: DataFrame) -> DataFrame:
         """All samples, with a `prediction` on those of the test split only."""
-        held_out = F.when(F.col("split") == "test", F.col("prediction"))
-        return self.transform(samples).withColumn("prediction", held_out)
+        is_test = F.col("split") == "test"
+        scored = self.transform(samples.where(is_test))
+        return scored.unionByName(samples.where(~is_test), allowMissingColumns=True)
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the forest's reduction in squared error, highest first."""
-        shares = zip(self.inputs, self.pipeline.stages[1].featureImportances.toArray().tolist())
-        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
-        rows = [(rank, *share) for rank, share in enumerate(ranked, start=1)]
-        return small_frame(spark, rows, "rank_no int, feature string, importance double")
+        shares = self.pipeline.stages[1].featureImportances.toArray().tolist()
+        return rank_features(spark, dict(zip(self.inputs, shares)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, in MLlib's format."""

@@ -79,6 +79,11 @@ def genre_memberships(tracks: DataFrame) -> DataFrame:
     return tracks.withColumn("genres", genre).where(non_empty(F.col("genres")))
 
 
+def year_memberships(tracks: DataFrame) -> DataFrame:
+    """The tracks that have a `release_year`."""
+    return tracks.where(F.col("release_year").isNotNull())
+
+
 def segment_memberships(tracks: DataFrame, include_lowest: bool = False) -> DataFrame:
     """The tracks that are in a popularity segment, with its label in `popularity_segment`."""
     segment = popularity_segment(F.col("popularity"), include_lowest)
@@ -99,12 +104,14 @@ def with_every_segment(by_segment: DataFrame, counts: list[str]) -> DataFrame:
     return completed.fillna(0, counts).orderBy("segment_no")
 
 
-def artist_popularity(tracks: DataFrame) -> DataFrame:
-    """Each artist's track count, popularity, sound and span of releases; most tracks first.
+def release_column(tracks: DataFrame) -> str:
+    """What orders releases: the year where dates are text, since mixed formats do not sort."""
+    return "release_year" if ("release_date", "string") in tracks.dtypes else "release_date"
 
-    The span is in years where `release_date` is text, since mixed formats do not sort as dates.
-    """
-    release = "release_year" if ("release_date", "string") in tracks.dtypes else "release_date"
+
+def artist_popularity(tracks: DataFrame) -> DataFrame:
+    """Each artist's track count, popularity, sound and span of releases; most tracks first."""
+    release = release_column(tracks)
     require_columns(tracks, "artists", release, *ARTIST_MEANS.values())
     return (
         artist_credits(tracks)
@@ -122,7 +129,7 @@ def year_trends(tracks: DataFrame) -> DataFrame:
     """Each known release year's track count, popularity and sound; oldest first."""
     require_columns(tracks, "release_year", *YEAR_MEANS.values())
     return (
-        tracks.where(F.col("release_year").isNotNull())
+        year_memberships(tracks)
         .groupBy("release_year")
         .agg(*count_and_means(YEAR_MEANS))
         .orderBy("release_year")

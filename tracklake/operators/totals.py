@@ -4,35 +4,38 @@ Sums are exact decimals, with 20 digits before the point and 18 after. Withdrawi
 cancels it completely, and the result is the same however the changes were cut into batches.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TOTALS = ("track_count", "sum_", "count_")
 
-def contributions(members: DataFrame, key: str, means: Mapping[str, str]) -> DataFrame:
+
+def contributions(members: DataFrame, keys: Sequence[str], means: Mapping[str, str]) -> DataFrame:
     """What each row adds to its group: one to `track_count`, and a sum and a count per mean.
 
     A row whose `is_current` is false takes the same away.
     """
     sign = "if(is_current, 1L, -1L)"
-    parts = [key, f"{sign} AS track_count"]
+    parts = [*keys, f"{sign} AS track_count"]
     for name in means.values():
         parts.append(f"CAST({sign} * nvl(double({name}), 0) AS decimal(38, 18)) AS sum_{name}")
         parts.append(f"if({name} IS NULL, 0, {sign}) AS count_{name}")
     return members.selectExpr(*parts)
 
 
-def add_up(totals: DataFrame, key: str) -> DataFrame:
-    """One row of totals per group. A group without tracks disappears."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name != key]
-    return totals.groupBy(key).agg(*sums).where("track_count > 0")
+def add_up(totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row of totals, and of any further aggregates, per group."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in totals.columns if name.startswith(_TOTALS)]
+    return totals.groupBy(*keys).agg(*sums, *more)
 
 
 def to_means(totals: DataFrame, key: str, means: Mapping[str, str]) -> DataFrame:
-    """Each group's `track_count` and means."""
+    """Each group's `track_count` and means, followed by its columns that are no totals."""
     quotients = (
         f"try_divide(double(sum_{source}), count_{source}) AS {name}"
         for name, source in means.items()
     )
-    return totals.selectExpr(key, "track_count", *quotients)
+    others = [name for name in totals.columns if name != key and not name.startswith(_TOTALS)]
+    return totals.selectExpr(key, "track_count", *quotients, *others)

@@ -15,15 +15,18 @@ from tracklake.operators.deliveries import (
     typed_rows,
     usable_rows,
 )
+from tracklake.operators.headers import layout_report, match_by_header
 from tracklake.plans.outcomes import Outcome, publish, written
 from tracklake.schemas import TRACK_COLUMNS
+from tracklake.sources.csv_records import scan_csv
 from tracklake.sources.lake import LANDING_ORDER, Lake
 from tracklake.sources.landing import number_lines, read_landing
-from tracklake.sources.scratch import scratch_scope
+from tracklake.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 PREVIEW_SIZE = 5
+DELIVERY_LAYOUTS = "delivery_layouts"
 
 
 def quarantine_lines(lake: Lake, checked: DataFrame) -> Outcome:
@@ -58,6 +61,32 @@ def load_landing(lake: Lake, folder: str) -> Outcome:
         lambda: lake.bronze.replace(keep_last(usable_rows(checked), ["track_id"], LANDING_ORDER)),
         lambda: quarantine_lines(lake, checked),
     )
+    return _loaded(stored)
+
+
+@scratch_scope()
+def load_by_header(lake: Lake, folder: str) -> Outcome:
+    """Replace bronze with the tracks of CSV files whose layouts only their headers tell.
+
+    The last record of the last file wins. `audit/delivery_layouts` lists the rejected files and
+    the columns that the others lack or add, and `quarantine/delivery_records` unusable records.
+    """
+    scanned = scan_csv(lake.spark, folder)
+    matched, origin = materialize(match_by_header(scanned.records)), ["file_name", "record_no"]
+    usable = matched.where("reason IS NULL").drop("reason", "fields")
+    unusable = matched.where("reason IS NOT NULL").select(*origin, "reason", "fields")
+    stored, layouts, _ = run_together(
+        lake.spark,
+        lambda: lake.bronze.replace(keep_last(usable, ["track_id"], origin)),
+        lambda: lake.table("audit", DELIVERY_LAYOUTS).replace(layout_report(scanned.files)),
+        lambda: publish(lake, "quarantine", "delivery_records", unusable),
+    )
+    if rejected := layouts.where("rejection IS NOT NULL").count():
+        log.warning("bronze/tracks: rejected %d files; see audit/%s", rejected, DELIVERY_LAYOUTS)
+    return _loaded(stored)
+
+
+def _loaded(stored: DataFrame) -> Outcome:
     for record in stored.take(PREVIEW_SIZE):
         log.info("bronze/tracks: sample record %s", record.asDict())
     return written("bronze", "tracks", stored)
@@ -78,6 +107,16 @@ def quarantine_updates(lake: Lake, updates: DataFrame) -> None:
     lake.quarantine("track_updates").upsert(updates.where("track_id IS NULL"))
 
 
+def upsert_updates(lake: Lake, updates: DataFrame) -> DataFrame:
+    """Add each track's newest update to bronze and return those; quarantine any without track."""
+    winners, _ = run_together(
+        lake.spark,
+        lambda: lake.bronze.upsert(nan_to_null(updates.dropna(subset="track_id"))),
+        lambda: quarantine_updates(lake, updates),
+    )
+    return winners
+
+
 def merge_updates(lake: Lake, updates: DataFrame) -> Outcome:
     """Merge later pulls into stored bronze. The latest fetch wins, then the highest `update_id`.
 
@@ -85,11 +124,7 @@ def merge_updates(lake: Lake, updates: DataFrame) -> Outcome:
     inserted, updated or left unchanged.
     """
     before = lake.bronze.read()
-    winners, _ = run_together(
-        lake.spark,
-        lambda: lake.bronze.upsert(nan_to_null(updates.dropna(subset="track_id"))),
-        lambda: quarantine_updates(lake, updates),
-    )
+    winners = upsert_updates(lake, updates)
     after = lake.bronze.read()
 
     def named_tracks(table: DataFrame, alias: str) -> DataFrame:

@@ -51,10 +51,10 @@ class GoldInputs:
 
 
 def refresh_gold(
-    lake: Lake, products: Sequence[str] = PRODUCTS, export: bool = True
+    lake: Lake, products: Sequence[str] = PRODUCTS, export: bool = True, allow_empty: bool = False
 ) -> list[Outcome]:
     """Rebuild gold products from stored silver, first rebuilding silver if a stop left none."""
-    return publish_gold(lake, GoldInputs(ensure_silver(lake)), products, export)
+    return publish_gold(lake, GoldInputs(ensure_silver(lake)), products, export, allow_empty)
 
 
 @scratch_scope()

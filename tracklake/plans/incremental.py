@@ -1,9 +1,9 @@
-"""Keeping silver, and gold tables built on it, current without rebuilding them.
+"""Keeping bronze, silver and the gold aggregates current without rebuilding them.
 
-A live gold table has running totals in the state layer, stamped with the version of silver that
-they reflect. Refreshing withdraws the old rows of the tracks that changed since and adds their new
-ones. Each step is one atomic write that can be repeated, so after a failure anywhere, applying the
-batch again, or just the next one, puts everything right.
+Each live gold table has a ledger in the state layer: what every batch added to, and withdrew from,
+the totals of each group. The ledger is stamped with the version of silver that it reflects, and the
+gold table with the version of the ledger. Each step is one atomic write that can be repeated, so
+after a failure anywhere, applying the batch again, or just the next one, puts everything right.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from tracklake.concurrency import run_together
 from tracklake.operators import aggregates
-from tracklake.operators.clean import clean_columns
+from tracklake.operators.clean import clean_columns, nan_to_null
 from tracklake.operators.totals import add_up, contributions, to_means
 from tracklake.plans.bronze import quarantine_updates
+from tracklake.plans.silver import ensure_silver
 from tracklake.sources.lake import Lake
+from tracklake.sources.tables import DELETED, KeyedTable, with_keys
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A gold table of track counts and means per `key`.
+    """A gold table of track counts and means per `key`, and optionally their span of releases.
 
-    `members` gives a row for each group that a track belongs to; `present` shapes the final rows.
+    `members` gives a row for each group that a track belongs to; `present` shapes the whole table.
     """
 
     name: str
@@ -33,47 +35,87 @@ class LiveTable:
     means: Mapping[str, str]
     members: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    has_releases: bool = False
 
-    def contributions(self, tracks: DataFrame) -> DataFrame:
-        """What these tracks add to the totals, or take away where `is_current` is false."""
-        return contributions(self.members(tracks), self.key, self.means)
+    def entries(self, tracks: DataFrame) -> DataFrame:
+        """What these tracks add to the totals, or take away where `is_current` is false.
+
+        An earliest release cannot be withdrawn like a sum, so such totals are kept per release.
+        """
+        members = self.members(tracks)
+        if self.has_releases:
+            members = members.withColumn("release", F.col(aggregates.release_column(tracks)))
+        return add_up(contributions(members, self._groups, self.means), self._groups)
+
+    def figures(self, ledger: DataFrame) -> DataFrame:
+        """The table's row for each key of a ledger, with a count of 0 if no track is left."""
+        totals = add_up(ledger, self._groups)
+        if self.has_releases:
+            release = F.when(F.col("track_count") > 0, F.col("release"))
+            span = F.min(release).alias("earliest_release"), F.max(release).alias("latest_release")
+            totals = add_up(totals, [self.key], *span)
+        return to_means(totals, self.key, self.means)
+
+    @property
+    def _groups(self) -> list[str]:
+        return [self.key, "release"] if self.has_releases else [self.key]
 
 
 LIVE_ARTISTS = LiveTable(
-    "live_artist_popularity", "artists", aggregates.ARTIST_MEANS, aggregates.artist_credits
+    "artist_popularity",
+    "artists",
+    aggregates.ARTIST_MEANS,
+    aggregates.artist_credits,
+    has_releases=True,
 )
 LIVE_SEGMENTS = LiveTable(
-    "live_popularity_segments",
+    "popularity_segments",
     "popularity_segment",
     aggregates.SEGMENT_MEANS,
     aggregates.segment_memberships,
     lambda rows: aggregates.with_every_segment(rows, ["track_count"]).drop("segment_no"),
 )
-LIVE_TABLES = (LIVE_ARTISTS, LIVE_SEGMENTS)
+LIVE_TABLES = (
+    LIVE_ARTISTS,
+    LIVE_SEGMENTS,
+    LiveTable("genre_analysis", "genres", aggregates.GENRE_MEANS, aggregates.genre_memberships),
+    LiveTable("year_trends", "release_year", aggregates.YEAR_MEANS, aggregates.year_memberships),
+)
 
 
 def apply_updates(lake: Lake, updates: DataFrame, live_tables: Sequence[LiveTable] = ()) -> None:
-    """Clean a batch of track updates, upsert it into silver, and refresh the live tables.
+    """Upsert a batch of track updates into silver, and refresh the live tables.
 
-    A late update never replaces a newer one, and a repeated one changes nothing.
+    If the lake has a bronze table, they go there too, and so outlast a rebuild of silver. A late
+    update never replaces a newer one, and a repeated one changes nothing.
     """
-    run_together(
-        lake.spark,
-        lambda: lake.silver.upsert(clean_columns(updates.dropna(subset="track_id"))),
-        lambda: quarantine_updates(lake, updates),
-    )
+    tracks = nan_to_null(updates.dropna(subset="track_id"))
+    writes = [
+        partial(lake.silver.upsert, clean_columns(tracks)),
+        partial(quarantine_updates, lake, updates),
+    ]
+    if lake.bronze.exists():
+        ensure_silver(lake)
+        writes.append(partial(lake.bronze.upsert, tracks))
+    run_together(lake.spark, *writes)
     run_together(lake.spark, *(partial(refresh_live_table, lake, live) for live in live_tables))
 
 
 def refresh_live_table(lake: Lake, live: LiveTable) -> None:
-    """Bring a live table up to date with silver, building it if this is the first time."""
-    state = lake.table("state", live.name)
-    stamp = state.read().select("silver_version").first() if state.exists() else None
-    changes = lake.silver.changes_since(stamp.silver_version) if stamp else None
-    if changes is None:
-        parts = live.contributions(lake.silver.read().withColumn("is_current", F.lit(True)))
+    """Bring a gold table up to date with silver. Of a keyed one, only changed rows are written."""
+    ledger, table = lake.table("state", live.name), lake.gold(live.name)
+    silver_version = lake.silver.latest().number
+    if (changes := lake.silver.changes_since(ledger.stamp())) is None:
+        everything = lake.silver.read().withColumn("is_current", F.lit(True))
+        ledger.replace(live.entries(everything), silver_version)
+    else:
+        ledger.append(live.entries(changes), silver_version)
+
+    version = ledger.latest().number
+    news = ledger.added_since(table.stamp()) if isinstance(table, KeyedTable) else None
+    if news is None:
+        table.replace(live.present(live.figures(ledger.read()).where("track_count > 0")), version)
     else:
-        parts = state.read().drop("silver_version").unionByName(live.contributions(changes))
-    version = F.lit(lake.silver.latest().number)
-    totals = state.replace(add_up(parts, live.key).withColumn("silver_version", version))
-    lake.gold(live.name).replace(live.present(to_means(totals, live.key, live.means)))
+        changed = live.figures(with_keys(ledger.read(), news.select(live.key)))
+        marks = {"ledger_version": F.lit(version), DELETED: F.col("track_count") == 0}
+        table.append(changed.withColumns(marks), version)

@@ -1,4 +1,4 @@
-"""How much a lake holds."""
+"""What a lake holds."""
 
 from functools import reduce
 
@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from tracklake.frames import small_frame
 from tracklake.sources.lake import Lake
+from tracklake.sources.tables import KeyedTable
 
 TABLE_LAYERS = ("bronze", "silver", "gold")
 
 
+def preview(lake: Lake, layer: str, name: str, count: int) -> DataFrame:
+    """The `count` records of a stored table that come first by its key, or its first column."""
+    table = lake.table(layer, name)
+    rows = table.read()
+    return rows.orderBy(table.key if isinstance(table, KeyedTable) else rows[0]).limit(count)
+
+
 def layer_counts(lake: Lake) -> DataFrame:
     """The number of outputs and of records in each layer, and in total. A model is one record."""
     models = len(lake.stored_names("model"))

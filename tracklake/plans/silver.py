@@ -23,10 +23,14 @@ log = logging.getLogger(__name__)
 
 SILVER_EXPORT = "silver_tracks"
 
+# What bronze records about a track's delivery, as opposed to the track.
+_BRONZE_ONLY = (*LANDING_ORDER, "record_no", "extra_fields")
+
 
 def publish_silver(lake: Lake, tracks: DataFrame, export: bool = False) -> Outcome:
     """Replace silver with cleaned tracks, and optionally its CSV export."""
-    stored = lake.silver.replace(tracks)
+    lake.silver.replace(tracks)
+    stored = lake.silver.read()
     if export:
         log.info("silver/tracks: exported to %s", export_csv(stored, lake.export(SILVER_EXPORT)))
     return written("silver", "tracks", stored)
@@ -34,7 +38,7 @@ def publish_silver(lake: Lake, tracks: DataFrame, export: bool = False) -> Outco
 
 def refresh_silver(lake: Lake, export: bool = True) -> Outcome:
     """Rebuild silver from stored bronze. Bronze is unique on its key, so nothing is shuffled."""
-    return publish_silver(lake, clean_columns(lake.bronze.read().drop(*LANDING_ORDER)), export)
+    return publish_silver(lake, clean_columns(lake.bronze.read().drop(*_BRONZE_ONLY)), export)
 
 
 def ensure_silver(lake: Lake) -> DataFrame:

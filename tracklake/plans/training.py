@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +16,9 @@ from tracklake.models.popularity import (
     split_samples,
 )
 from tracklake.operators.scaling import Catalogue, Scaler
-from tracklake.plans.outcomes import Outcome, publish, withdraw
+from tracklake.plans.outcomes import WRITTEN, Outcome, publish, withdraw
 from tracklake.sources.lake import Lake
+from tracklake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,11 @@ SCALER = "audio_feature_scaler"
 CLUSTER_MODEL = "kmeans_audio_clusters"
 POPULARITY_MODEL = "popularity_predictor"
 
+_EVALUATIONS = {
+    CLUSTER_MODEL: ["cluster_profile"],
+    POPULARITY_MODEL: ["popularity_predictions", "popularity_importance", "popularity_metrics"],
+}
+
 
 def save_model(lake: Lake, name: str, model: Scaler | ClusterModel | PopularityModel) -> None:
     """Replace the saved model of this name."""
@@ -54,9 +60,23 @@ def standardize(lake: Lake, tracks: DataFrame) -> DataFrame:
     return load_scaler(lake).transform(tracks)
 
 
-def train_cluster_model(lake: Lake, tracks: DataFrame, k: int = CLUSTER_COUNT) -> DataFrame:
-    """Cluster stored tracks by whichever audio features they have, and release the model."""
-    return release_cluster_model(lake, ClusterModel.fit(Catalogue.of(tracks), k), tracks)
+class ClusterTraining(NamedTuple):
+    """A clustering, with each cluster's profile and the scores of the fit."""
+
+    model: ClusterModel
+    profile: DataFrame
+
+
+def train_cluster_model(
+    lake: Lake, tracks: DataFrame, k: int = CLUSTER_COUNT, save: bool = True
+) -> ClusterTraining:
+    """Cluster stored tracks by whichever audio features they have, and judge the clustering.
+
+    Without `save`, the lake's model and its evaluation stay as they are.
+    """
+    model = ClusterModel.fit(Catalogue.of(tracks), k)
+    profile = release_cluster_model(lake, model, tracks) if save else model.evaluate(tracks)
+    return ClusterTraining(model, profile)
 
 
 def release_cluster_model(lake: Lake, model: ClusterModel, tracks: DataFrame) -> DataFrame:
@@ -71,37 +91,54 @@ def release_cluster_model(lake: Lake, model: ClusterModel, tracks: DataFrame) ->
     return evaluation
 
 
-@dataclass(frozen=True)
-class PopularityEvaluation:
-    """The stored tables that say how good a forest is, and what it relies on."""
+class PopularityTraining(NamedTuple):
+    """A forest, with the tables that say how good it is and what it relies on."""
 
+    model: PopularityModel
     predictions: DataFrame
     metrics: DataFrame
     importance: DataFrame
 
 
 def train_popularity_model(
-    lake: Lake, tracks: DataFrame, settings: ForestSettings = ForestSettings()
-) -> PopularityEvaluation:
-    """Train the forest on four fifths of the stored tracks, save it, and judge it on the rest."""
+    lake: Lake, tracks: DataFrame, settings: ForestSettings = ForestSettings(), save: bool = True
+) -> PopularityTraining:
+    """Train the forest on four fifths of the stored tracks, and judge it on the rest.
+
+    Without `save`, the lake's model and its evaluation stay as they are.
+    """
     samples = split_samples(tracks)
     model = PopularityModel.fit(samples, settings)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return lake.table("evaluation", f"popularity_{name}").replace(rows)
+        return lake.table("evaluation", name).replace(rows) if save else materialize(rows)
 
     scored = model.score_held_out(samples).select("id", "split", "popularity", "prediction")
     predictions, importance, _ = run_together(
         lake.spark,
-        lambda: store("predictions", scored),
-        lambda: store("importance", model.feature_importance(lake.spark)),
-        lambda: save_model(lake, POPULARITY_MODEL, model),
+        lambda: store("popularity_predictions", scored),
+        lambda: store("popularity_importance", model.feature_importance(lake.spark)),
+        lambda: save_model(lake, POPULARITY_MODEL, model) if save else None,
     )
-    metrics = store("metrics", regression_metrics(predictions))
+    metrics = store("popularity_metrics", regression_metrics(predictions))
     shares = {row.feature: row.importance for row in sorted(importance.collect())}
     log.info("model/%s: %s", POPULARITY_MODEL, metrics.first().asDict())
     log.info("model/%s: feature importance %s", POPULARITY_MODEL, shares)
-    return PopularityEvaluation(predictions, metrics, importance)
+    return PopularityTraining(model, predictions, metrics, importance)
+
+
+def model_outcome(lake: Lake, name: str, train: Callable[[], DataFrame]) -> Outcome:
+    """Run a training that saves its model and returns a table with `n_samples`.
+
+    If there is too little data, the earlier model and its evaluation are withdrawn, so that they
+    cannot pass for current.
+    """
+    try:
+        return Outcome("model", name, WRITTEN, train().first().n_samples)
+    except InsufficientData as reason:
+        for table in _EVALUATIONS[name]:
+            lake.table("evaluation", table).withdraw()
+        return withdraw(lake, "model", name, reason)
 
 
 def score_tracks(lake: Lake, tracks: DataFrame) -> list[Outcome]:

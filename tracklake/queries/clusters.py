@@ -115,10 +115,8 @@ def cluster_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold assignments of the complete tracks to five fitted clusters."""
-    lake = inputs.scratch_lake(spark)
     tracks = inputs.complete_tracks(spark, data_dir, "name", "artists", "popularity")
-    gold.publish_gold(lake, gold.GoldInputs(tracks), [gold.AUDIO_CLUSTERS], export=False)
-    return lake.gold(gold.TRACK_CLUSTERS).read()
+    return inputs.gold_table(tracks, gold.AUDIO_CLUSTERS, gold.TRACK_CLUSTERS)
 
 
 @inputs.empty_if_insufficient(
@@ -128,7 +126,7 @@ def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_model(spark: SparkSession, data_dir: str, *, k: int = CLUSTER_COUNT) -> DataFrame:
     """The profile and scores of a trained and saved clustering model."""
     tracks = inputs.complete_tracks(spark, data_dir)
-    return training.train_cluster_model(inputs.scratch_lake(spark), tracks, k)
+    return training.train_cluster_model(inputs.scratch_lake(spark), tracks, k).profile
 
 
 @inputs.empty_if_insufficient(

@@ -73,3 +73,8 @@ def genre_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_phrase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-cloud weights of genre terms, with phrases kept together and plurals merged."""
     return words.phrase_frequency(inputs.silver(spark, data_dir), "track_genre")
+
+
+def label_phrase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same weights for hand-typed genres, which are full of plurals and stray words."""
+    return words.phrase_frequency(inputs.table(spark, data_dir, "genre_labels"), "track_genre")

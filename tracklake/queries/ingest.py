@@ -32,6 +32,13 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read().select(RAW_TRACKS.names)
 
 
+def bronze_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze as loaded from deliveries by their own headers, with origins and extra fields."""
+    lake = inputs.scratch_lake(spark)
+    bronze.load_by_header(lake, inputs.landing_folder(spark, data_dir, "delivery_lines"))
+    return lake.bronze.read()
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze as loaded from the typed export."""
     lake = inputs.scratch_lake(spark)

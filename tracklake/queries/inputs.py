@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake import schemas
-from tracklake.errors import InsufficientData, NotStored
+from tracklake.errors import InsufficientData
 from tracklake.frames import small_frame
 from tracklake.operators.clean import clean_columns, clean_tracks, latest_listings
 from tracklake.operators.clusters import collect_centers
 from tracklake.operators.scaling import Catalogue, complete_cases
+from tracklake.plans.gold import GoldInputs, publish_gold
+from tracklake.plans.outcomes import SKIPPED
 from tracklake.sources.lake import Lake
 from tracklake.sources.landing import CSV_SUFFIX, restore_landing
 from tracklake.sources.scratch import materialize, scratch_folder
@@ -24,6 +26,8 @@ CURRENT_YEAR = 2027
 TABLES = {
     "raw_tracks": schemas.RAW_TRACKS,
     "landing_lines": schemas.LANDING_LINES,
+    "delivery_lines": schemas.LANDING_LINES,
+    "genre_labels": schemas.GENRE_LABELS,
     "store_records": schemas.STORE_RECORDS,
     "dated_tracks": schemas.DATED_TRACKS,
     "track_updates": schemas.TRACK_UPDATES,
@@ -68,10 +72,10 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "landing_lines").where(F.col("file_name").endswith(CSV_SUFFIX))
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """The path of a scratch folder with all the archived landing files, CSV or not."""
+def landing_folder(spark: SparkSession, data_dir: str, archive: str = "landing_lines") -> str:
+    """The path of a scratch folder with all the files of an archive of lines, CSV or not."""
     folder = scratch_folder(spark)
-    restore_landing(table(spark, data_dir, "landing_lines"), folder)
+    restore_landing(table(spark, data_dir, archive), folder)
     return folder
 
 
@@ -80,6 +84,15 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark))
 
 
+def gold_table(tracks: DataFrame, product: str, name: str) -> DataFrame:
+    """A table of a gold product, as stored. Raises `InsufficientData` if the job skipped it."""
+    lake = scratch_lake(tracks.sparkSession)
+    outcomes = publish_gold(lake, GoldInputs(tracks), [product], export=False)
+    if any(outcome.status == SKIPPED for outcome in outcomes):
+        raise InsufficientData(f"{product} was skipped")
+    return lake.gold(name).read()
+
+
 def empty_if_insufficient(schema: str) -> Callable[[Query], Query]:
     """Make a query return no rows, under this schema, when too little data left it no result."""
 
@@ -88,7 +101,7 @@ def empty_if_insufficient(schema: str) -> Callable[[Query], Query]:
         def guarded(spark: SparkSession, data_dir: str, **options) -> DataFrame:
             try:
                 return query(spark, data_dir, **options)
-            except (InsufficientData, NotStored):
+            except InsufficientData:
                 return small_frame(spark, [], schema)
 
         return guarded

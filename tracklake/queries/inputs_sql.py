@@ -62,13 +62,13 @@ silver AS (
     QUALIFY row_no = min(row_no) OVER (PARTITION BY id)
 )"""
 
-_Z_SCORES = per_feature(
+Z_SCORES = per_feature(
     "if(min({f}) OVER () = max({f}) OVER (), 0, ({f} - avg({f}) OVER ()) / stddev_pop({f}) OVER ())"
     " AS z_{f}"
 )
 
 SCALED = f"""{SILVER},
-scaled AS MATERIALIZED (SELECT *, {_Z_SCORES} FROM silver WHERE {IS_COMPLETE})"""
+scaled AS MATERIALIZED (SELECT *, {Z_SCORES} FROM silver WHERE {IS_COMPLETE})"""
 
 NEWEST_UPDATES = f"""
 newest AS (
@@ -76,6 +76,14 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC, update_id DESC) = 1
 )"""
 
+UPDATED_SILVER = f"""{NEWEST_UPDATES},
+silver AS (
+    SELECT {CLEANED_COLUMNS} FROM (
+        FROM newest
+        UNION ALL BY NAME FROM (WITH {SILVER} FROM bronze) ANTI JOIN newest USING (track_id)
+    )
+)"""
+
 _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 FITS_TYPE = {

@@ -1,7 +1,17 @@
 """What the queries of `jobs` report, worked out from their inputs in DuckDB's SQL."""
 
 from tracklake.queries import exploration_sql
-from tracklake.queries.inputs_sql import CLEANED_COLUMNS, CREDITS, IS_COMPLETE, LANDING, SILVER
+from tracklake.queries.inputs_sql import (
+    CLEANED_COLUMNS,
+    CREDITS,
+    IS_COMPLETE,
+    LANDING,
+    SEGMENTS,
+    SILVER,
+    UPDATED_SILVER,
+    Z_SCORES,
+)
+from tracklake.queries.similarity_sql import pairs_of
 
 _SIZES = f"""{CREDITS},
 sizes AS (
@@ -107,3 +117,36 @@ FROM sizes, LATERAL (VALUES
 ) AS layers(layer, outputs, records)
 GROUP BY ROLLUP (layers.layer)
 """
+
+_SEEDS = """
+FROM scaled WHERE (SELECT count(*) FROM scaled) >= 100
+ORDER BY popularity DESC NULLS LAST, id LIMIT 1000"""
+
+UPDATE_RUN = f"""
+WITH {UPDATED_SILVER}, {CREDITS}, {SEGMENTS},
+scaled AS MATERIALIZED (SELECT *, {Z_SCORES} FROM silver WHERE {IS_COMPLETE}),
+{pairs_of(_SEEDS)},
+figures AS (
+    SELECT 'tracks' AS table_name, 'all' AS row_key, count(*) AS track_count,
+        avg(energy) AS avg_energy, NULL::VARCHAR[] AS similar_ids
+    FROM silver HAVING count(*) > 0
+    UNION ALL SELECT 'artist_popularity', artist, count(*), avg(energy), NULL
+        FROM credits GROUP BY artist
+    UNION ALL SELECT 'genre_analysis', track_genre, count(*), avg(energy), NULL
+        FROM silver WHERE track_genre <> '' GROUP BY track_genre
+    UNION ALL SELECT 'year_trends', release_year::VARCHAR, count(*), avg(energy), NULL
+        FROM silver GROUP BY release_year
+    UNION ALL SELECT 'popularity_segments', popularity_segment, count(id), avg(energy), NULL
+        FROM segments LEFT JOIN silver ON popularity BETWEEN lowest AND highest
+        WHERE EXISTS (FROM silver) GROUP BY popularity_segment
+    UNION ALL SELECT 'track_recommendations', seed_id, NULL, NULL,
+        list(neighbor_id ORDER BY rank_no) FROM pairs GROUP BY seed_id
+)
+SELECT unnest(if(table_name = 'tracks', ['bronze', 'silver', 'export'], ['gold', 'export']))
+    AS layer, *
+FROM figures
+UNION ALL (
+    SELECT 'chart', table_name, row_key, track_count, NULL, NULL FROM figures
+    WHERE table_name = 'artist_popularity' ORDER BY track_count DESC, row_key LIMIT 15
+)
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklake.errors import InsufficientData
 from tracklake.models import popularity
 from tracklake.models.popularity import PopularityModel
 from tracklake.operators.scaling import available_features
@@ -33,15 +34,22 @@ def popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's mean squared error and R2 on the held-out tracks."""
+    """The forest's mean squared error and R2 on held-out tracks; null if none can be fitted."""
     samples = materialize(train_test_split(spark, data_dir))
-    return popularity.regression_metrics(PopularityModel.fit(samples).score_held_out(samples))
+    try:
+        scored = PopularityModel.fit(samples).score_held_out(samples)
+    except InsufficientData:
+        scored = samples.selectExpr("*", "double(NULL) AS prediction")
+    return popularity.regression_metrics(scored)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs, ranked by how much the forest relies on them."""
+    """The inputs, ranked by how much the forest relies on them; all 0 if none can be fitted."""
     samples = materialize(train_test_split(spark, data_dir))
-    return PopularityModel.fit(samples).feature_importance(spark)
+    try:
+        return PopularityModel.fit(samples).feature_importance(spark)
+    except InsufficientData:
+        return popularity.rank_features(spark, dict.fromkeys(popularity.INPUTS, 0.0))
 
 
 def saved_popularity_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

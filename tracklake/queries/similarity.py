@@ -55,10 +55,8 @@ def top_track_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold list of five similar tracks for each of the 1,000 most popular."""
-    lake = inputs.scratch_lake(spark)
     tracks = inputs.complete_tracks(spark, data_dir, "name", "artists", "popularity")
-    gold.publish_gold(lake, gold.GoldInputs(tracks), [gold.RECOMMENDATIONS], export=False)
-    return lake.gold(gold.RECOMMENDATIONS).read()
+    return inputs.gold_table(tracks, gold.RECOMMENDATIONS, gold.RECOMMENDATIONS)
 
 
 @inputs.empty_if_insufficient(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.functions.columns import stable_bucket
 from tracklake.operators.scaling import Scaler
 from tracklake.plans.incremental import (
     LIVE_ARTISTS,
@@ -23,9 +22,9 @@ from tracklake.sources.lake import Lake
 from tracklake.sources.landing import restore_landing
 from tracklake.sources.scratch import scratch_folder
 from tracklake.streaming import updates
-from tracklake.streaming.feeds import REPLAY_DELIVERIES, replay, watch_parquet
+from tracklake.streaming.feeds import deliveries_of, replay, watch_parquet
 from tracklake.streaming.landing import follow_landing
-from tracklake.streaming.requests import REQUEST_ANSWERS, follow_requests
+from tracklake.streaming.requests import REQUEST_ANSWERS, RequestService
 
 
 def _replay_table(
@@ -52,11 +51,9 @@ def _lake_with(spark: SparkSession, data_dir: str, live: LiveTable) -> Lake:
 def artist_popularity_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist table after the updates were applied to it batch by batch."""
     lake = _lake_with(spark, data_dir, LIVE_ARTISTS)
-    history = inputs.table(spark, data_dir, "track_updates")
-    batch_no = stable_bucket(F.col("update_id"), REPLAY_DELIVERIES)
-    for number in range(REPLAY_DELIVERIES):
-        apply_updates(lake, history.where(batch_no == number), [LIVE_ARTISTS])
-    return lake.gold(LIVE_ARTISTS.name).read()
+    for batch in deliveries_of(inputs.table(spark, data_dir, "track_updates"), F.col("update_id")):
+        apply_updates(lake, batch, [LIVE_ARTISTS])
+    return lake.gold(LIVE_ARTISTS.name).read().drop("earliest_release", "latest_release")
 
 
 def stream_landing_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +72,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A silver table that started empty, with the newest version of every updated track."""
     lake = inputs.scratch_lake(spark)
     _replay_table(spark, data_dir, "track_updates", lambda feed: updates.follow_updates(lake, feed))
-    return lake.silver.read()
+    return lake.silver.read(with_order=True)
 
 
 def stream_popularity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +89,8 @@ def stream_popularity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates, tracks and unusable rows per hour, as a health check of the feed."""
-    lake, cores = inputs.scratch_lake(spark), spark.sparkContext.defaultParallelism
-    _replay_table(
-        spark,
-        data_dir,
-        "track_updates",
-        lambda feed: updates.count_updates(lake, feed, partitions=cores),
-    )
+    lake = inputs.scratch_lake(spark)
+    _replay_table(spark, data_dir, "track_updates", lambda feed: updates.count_updates(lake, feed))
     return lake.gold(updates.HOURLY_COUNTS).read()
 
 
@@ -118,8 +110,7 @@ def stream_cluster_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of similar tracks that each arriving request was answered with."""
-    lake, catalogue = inputs.scratch_lake(spark), inputs.catalogue(spark, data_dir)
-    _replay_table(
-        spark, data_dir, "similar_requests", lambda feed: follow_requests(lake, feed, catalogue)
-    )
+    lake = inputs.scratch_lake(spark)
+    service = RequestService(lake, inputs.catalogue(spark, data_dir))
+    _replay_table(spark, data_dir, "similar_requests", service.follow)
     return lake.gold(REQUEST_ANSWERS).read()

@@ -10,29 +10,22 @@ from tracklake.queries.inputs_sql import (
     NEWEST_UPDATES,
     SEGMENTS,
     SILVER,
+    UPDATED_SILVER,
     per_feature,
 )
 from tracklake.queries.similarity_sql import REQUESTED_PAIRS
 
-_UPDATED_SILVER = f"""{NEWEST_UPDATES},
-silver AS (
-    SELECT {CLEANED_COLUMNS} FROM (
-        FROM newest
-        UNION ALL BY NAME FROM (WITH {SILVER} FROM bronze) ANTI JOIN newest USING (track_id)
-    )
-)"""
-
 _DISTINCT_UPDATES = f"updates AS (SELECT DISTINCT * REPLACE ({NAN_TO_NULL}) FROM track_updates)"
 
 ARTIST_POPULARITY_INCREMENTAL = f"""
-WITH {_UPDATED_SILVER}, {CREDITS} SELECT {ARTIST_FIGURES} FROM credits GROUP BY artist
+WITH {UPDATED_SILVER}, {CREDITS} SELECT {ARTIST_FIGURES} FROM credits GROUP BY artist
 """
 
 STREAM_LANDING_BRONZE = f"WITH {LANDING} FROM loaded"
 
 STREAM_SILVER_UPSERT = f"WITH {NEWEST_UPDATES} SELECT {CLEANED_COLUMNS} FROM newest"
 
-STREAM_POPULARITY_SEGMENTS = f"WITH {_UPDATED_SILVER}, {SEGMENTS} {BY_SEGMENT}"
+STREAM_POPULARITY_SEGMENTS = f"WITH {UPDATED_SILVER}, {SEGMENTS} {BY_SEGMENT}"
 
 STREAM_INGEST_COUNTS = f"""
 WITH {_DISTINCT_UPDATES}

@@ -104,6 +104,8 @@ SIMILAR_REQUESTS = _struct(
 
 LANDING_LINES = _struct({"file_name": StringType(), "line_no": LongType(), "line": StringType()})
 
+GENRE_LABELS = _struct({"label_id": LongType(), "track_genre": StringType()})
+
 STORE_RECORDS = _struct({"record_key": StringType(), "record_value": StringType()})
 
 START_CENTERS = _struct({"cluster": LongType(), **dict.fromkeys(AUDIO_FEATURES, DoubleType())})

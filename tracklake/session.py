@@ -1,17 +1,12 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 # Used only where neither the cluster nor the caller has chosen a value.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,12 +21,10 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
-@contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str | int | None) -> Iterator[None]:
-    """Change a setting within a block, if a value is given. A stream started there keeps it."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, previous if value is None else value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+def task_heap_mb(spark: SparkSession) -> int:
+    """A task's share of the heap of the JVM that runs it."""
+    context = spark.sparkContext
+    settings, on_one_machine = context.getConf(), re.fullmatch(r"local(\[.*\])?", context.master)
+    heap = settings.get("spark.driver.memory" if on_one_machine else "spark.executor.memory", "1g")
+    cores = int(settings.get("spark.executor.cores", str(context.defaultParallelism)))
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsMb(heap) // cores

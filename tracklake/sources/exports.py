@@ -1,17 +1,16 @@
 """CSV and JSON files for other tools, written so that they read back with their values intact."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from tracklake.functions.csv_fields import (
-    NULL_MARKERS,
-    inferred_type_sql,
-    marker_to_null_sql,
-    typed_sql,
-)
 from tracklake.functions.sql_text import identifier
 from tracklake.operators.clean import nan_to_null
+from tracklake.sources import files
 from tracklake.sources.tables import VersionedFolder
 
 # A CSV file with line breaks inside its fields cannot be split, so files are kept task-sized.
@@ -26,9 +25,53 @@ _CSV_DIALECT = {
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _NESTED = (ArrayType, MapType, StructType)
+_EXPORT_MARKER = "_EXPORT"
+
+
+class StableFolder:
+    """An export whose path stays the same, for tools that know nothing of versions.
+
+    A new export is written in `<path>.versions` and renamed into place. The one before it is kept
+    there until a retention policy removes it. A folder that is no export is never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Give a path to write to, and put it in place if the block ends without an error."""
+        if files.exists(self.spark, self.path) and not self.exists():
+            raise FileExistsError(f"{self.path} exists, and is not an earlier export")
+        draft = self._aside()
+        yield draft
+        files.write_text(self.spark, f"{draft}/{_EXPORT_MARKER}", "")
+        self.withdraw()
+        files.rename(self.spark, draft, self.path)
+
+    def exists(self) -> bool:
+        """Whether a finished export is in place."""
+        return files.exists(self.spark, f"{self.path}/{_EXPORT_MARKER}")
+
+    def location(self) -> str:
+        """Where the files are."""
+        return self.path
 
+    def withdraw(self) -> None:
+        """Move the export among the earlier ones, so that nobody takes it for current."""
+        if self.exists():
+            files.make_folder(self.spark, f"{self.path}.versions")
+            files.rename(self.spark, self.path, self._aside())
 
-def export_csv(rows: DataFrame, folder: VersionedFolder) -> str:
+    def _aside(self) -> str:
+        return f"{self.path}.versions/{uuid.uuid4().hex}"
+
+
+ExportFolder = VersionedFolder | StableFolder
+
+
+def export_csv(rows: DataFrame, folder: ExportFolder) -> str:
     """Replace an export with these rows as CSV files with a header, and return their path.
 
     Lists and records are written as JSON. Null and empty text are both an empty field.
@@ -46,7 +89,7 @@ def export_csv(rows: DataFrame, folder: VersionedFolder) -> str:
     )
     with folder.new_version() as path:
         writer.csv(path)
-    return path
+    return folder.location()
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -61,38 +104,15 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-def export_json(rows: DataFrame, folder: VersionedFolder) -> str:
+def export_json(rows: DataFrame, folder: ExportFolder) -> str:
     """Replace an export with these rows as JSON, one object per line, and return their path."""
     with folder.new_version() as path:
         nan_to_null(rows).write.options(
             ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT
         ).json(path)
-    return path
+    return folder.location()
 
 
 def read_json_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `export_json` wrote, given the schema of the exported rows."""
     return spark.read.json(path, schema, mode="FAILFAST")
-
-
-def read_csv(
-    spark: SparkSession, path: str, null_markers: tuple[str, ...] = NULL_MARKERS
-) -> DataFrame:
-    """Read well-formed CSV files of unknown layout, inferring each column's type from all rows.
-
-    An unnamed first column becomes `row_no`. Spark's own inference knows one null marker only, so
-    a single "N/A" would turn a column of numbers into text.
-    """
-    text = spark.read.options(**_CSV_DIALECT, multiLine=True).csv(path)
-    text = text.withColumnRenamed("_c0", "row_no")
-    columns = [identifier(name) for name in text.columns]
-    known = marker_to_null_sql("cell", null_markers)
-    rows = text.selectExpr(f"transform(array({', '.join(columns)}), cell -> {known}) AS cells")
-    by_column = rows.select(F.posexplode_outer("cells")).groupBy("pos")
-    types = dict(by_column.agg(F.expr(inferred_type_sql("col"))).collect())
-    return rows.selectExpr(
-        *(
-            f"{typed_sql(f'get(cells, {position})', types.get(position, 'double'))} AS {column}"
-            for position, column in enumerate(columns)
-        )
-    )

@@ -22,6 +22,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(target))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of what a glob pattern matches."""
+    file_system, target = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(target) or [])
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, target = _resolve(spark, folder)
@@ -36,6 +42,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to a new place, failing if that exists."""
+    delete_source, overwrite, settings = False, False, spark._jsc.hadoopConfiguration()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_resolve(spark, source), *_resolve(spark, target), delete_source, overwrite, settings)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that does not exist yet, in a folder that does."""
+    file_system, old = _resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(old, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, failing if it exists."""
     file_system, target = _resolve(spark, path)

@@ -5,35 +5,44 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tracklake.sources import files
+from tracklake.sources.exports import ExportFolder, StableFolder
 from tracklake.sources.tables import KeyedTable, Table, VersionedFolder
 
 # Which of two rows for a track is newer: a later pull, else a later line of the landing folder.
 UPDATE_ORDER = ("fetched_at", "update_id")
 LANDING_ORDER = ("file_name", "line_no")
 
-# The key and the order columns of the tables that take upserts.
+# The key and the order columns of the tables that take upserts, and whether these are hidden.
 _KEYED_TABLES = {
-    ("bronze", "tracks"): (["track_id"], UPDATE_ORDER + LANDING_ORDER),
-    ("silver", "tracks"): (["id"], UPDATE_ORDER),
-    ("gold", "hourly_ingest_counts"): (["hour_start"], ["record_count"]),
-    ("quarantine", "landing_lines"): (LANDING_ORDER, []),
-    ("quarantine", "track_updates"): (["update_id"], []),
+    ("bronze", "tracks"): (["track_id"], UPDATE_ORDER + LANDING_ORDER, False),
+    ("silver", "tracks"): (["id"], UPDATE_ORDER, True),
+    ("gold", "artist_popularity"): (["artists"], ["ledger_version"], True),
+    ("gold", "hourly_ingest_counts"): (["hour_start"], ["record_count", "track_count"], False),
+    ("quarantine", "landing_lines"): (LANDING_ORDER, [], False),
+    ("quarantine", "track_updates"): (["update_id"], [], False),
 }
 
+# Other tables in which a few keys at a time are looked up.
+_LOOKUPS = {("state", "artist_popularity"): "artists", ("state", "request_vectors"): "id"}
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables, exports and models under one root folder, on any storage Spark can write to."""
+    """The tables, exports and models under one root folder, on any storage Spark can write to.
+
+    With an `export_root`, each export is always at `<export_root>/<name>` instead.
+    """
 
     spark: SparkSession
     root: str
+    export_root: str | None = None
 
     def table(self, layer: str, name: str) -> Table:
         """A table of a layer; a `KeyedTable` if it is one of those that take upserts."""
         path = f"{self.root}/{layer}/{name}"
         if (layer, name) in _KEYED_TABLES:
             return KeyedTable(self.spark, path, *_KEYED_TABLES[layer, name])
-        return Table(self.spark, path)
+        return Table(self.spark, path, _LOOKUPS.get((layer, name)))
 
     @property
     def bronze(self) -> KeyedTable:
@@ -53,8 +62,10 @@ class Lake:
         """The rows of an input that could not be used."""
         return self.table("quarantine", name)
 
-    def export(self, name: str) -> VersionedFolder:
+    def export(self, name: str) -> ExportFolder:
         """A folder of files for other tools."""
+        if self.export_root:
+            return StableFolder(self.spark, f"{self.export_root}/{name}")
         return VersionedFolder(self.spark, f"{self.root}/export/{name}")
 
     def model(self, name: str) -> VersionedFolder:

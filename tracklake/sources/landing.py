@@ -8,11 +8,14 @@ instead come in pieces, each under the number of its first line:
     landing/file_name=tuesday.csv/first_line=1000000/part-1.txt
 """
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklake.errors import HiddenDelivery
 from tracklake.sources import files
-from tracklake.sources.scratch import materialize
+from tracklake.sources.scratch import materialize, scratch_folder
 
 CSV_SUFFIX = ".csv"
 
@@ -20,29 +23,68 @@ CSV_SUFFIX = ".csv"
 MIN_LINES_PER_PIECE = 10_000
 MAX_LINES_PER_PIECE = 1_000_000
 
+# By default a stream ignores a file that was modified a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECE_PATH = r"/file_name=([^/]+)/first_line=(-?\d+)/[^/]+\z"
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `line` of the CSV deliveries. Raises `FileNotFoundError` if there is no delivery."""
-    pattern = f"{folder}/*{CSV_SUFFIX}"
-    if not files.matches_any(spark, pattern):
+def read_landing(spark: SparkSession, folder: str, keep_return: bool = False) -> DataFrame:
+    """Every `line` of the CSV deliveries, without a final carriage return unless it is to be kept.
+
+    Raises `FileNotFoundError` if there is no delivery. Those that Spark would pass over as hidden
+    are first copied to a scratch folder, each as a single piece.
+    """
+    patterns = [f"{folder}/*{CSV_SUFFIX}"]
+    if not files.matches_any(spark, patterns[0]):
         raise FileNotFoundError(f"no *{CSV_SUFFIX} file in {folder}")
-    return _lines_with_split(spark.read.options(**_TEXT_OPTIONS).text(pattern))
+    for name in _hidden_deliveries(spark, folder):
+        patterns.append(scratch_folder(spark))
+        piece = f"{patterns[-1]}/file_name={quote(name, safe='')}/first_line=1/part-0.txt"
+        files.copy_file(spark, f"{folder}/{name}", piece)
+    return _lines_with_split(spark.read.options(**_TEXT_OPTIONS).text(patterns), keep_return)
 
 
 def watch_landing(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
-    """What `read_landing` gives, as a stream of newly arrived files."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch)
-    return _lines_with_split(reader.text(f"{folder}/*{CSV_SUFFIX}"))
+    """What `read_landing` gives, as a stream of newly arrived files, however old they are."""
+    refuse_hidden_deliveries(spark, folder)
+    options = {**_TEXT_OPTIONS, **ANY_FILE_AGE, "maxBytesPerTrigger": max_bytes_per_batch}
+    return _lines_with_split(spark.readStream.options(**options).text(f"{folder}/*{CSV_SUFFIX}"))
+
+
+def refuse_hidden_deliveries(spark: SparkSession, folder: str) -> None:
+    """Raise `HiddenDelivery` if the folder has deliveries that a stream would never see."""
+    if names := _hidden_deliveries(spark, folder):
+        raise HiddenDelivery(f"a stream cannot see {', '.join(names)} in {folder}; rename them")
+
 
+def without_final_return(line: Column) -> Column:
+    """A line without the carriage return of a CRLF line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-def _lines_with_split(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS _path",
-        "_metadata.file_block_start AS _split",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+
+def _hidden_deliveries(spark: SparkSession, folder: str) -> list[str]:
+    return files.matching_names(spark, f"{folder}/[_.]*{CSV_SUFFIX}")
+
+
+def _lines_with_split(text: DataFrame, keep_return: bool = False) -> DataFrame:
+    line = F.col("value") if keep_return else without_final_return(F.col("value"))
+    return text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        line.alias("line"),
+    )
+
+
+def locate_lines(lines: DataFrame) -> DataFrame:
+    """Give each `line` of a landing scan its `file_name`, and its `split` and `position` there."""
+    file_name, first_line = _origin(F.col("_path"))
+    return lines.select(
+        file_name.alias("file_name"),
+        F.struct(first_line.alias("first_line"), "_split").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        "line",
     )
 
 

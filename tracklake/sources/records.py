@@ -16,6 +16,7 @@ from tracklake.functions.json_fields import encode_object, parse_object, typed_f
 from tracklake.functions.sql_text import identifier
 from tracklake.operators.clean import nan_to_null
 from tracklake.schemas import STORE_RECORDS
+from tracklake.sources.csv_records import UNNAMED_INDEX
 from tracklake.sources.lake import Lake
 
 # How keys name their layer.
@@ -25,7 +26,7 @@ GOLD_PREFIX = "music:gold:"
 MODEL_SUFFIXES = ("predictor.pkl", "clusters.pkl")
 
 # Columns that records loaded from a CSV with an unnamed first column hold under another name.
-CSV_FIELD_NAMES = {"row_no": "Unnamed: 0"}
+CSV_FIELD_NAMES = {"row_no": UNNAMED_INDEX}
 
 _LAYERS = ("bronze", "silver", "gold", "model", "other")
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklake.concurrency import run_together
 from tracklake.operators.deliveries import check_lines, rejected_lines, usable_rows
 from tracklake.sources.lake import Lake
-from tracklake.sources.landing import number_lines, watch_landing
+from tracklake.sources.landing import number_lines, refuse_hidden_deliveries, watch_landing
 from tracklake.streaming.feeds import MAX_BYTES_PER_BATCH, start_stream
 
 
@@ -19,10 +19,12 @@ def follow_landing(
     """Upsert the tracks of new CSV files into bronze, and quarantine their unusable lines.
 
     Rows keep their file name and line number, which decide between versions of a track. A file
-    that arrives late therefore never overrides one with a later name.
+    that arrives late therefore never overrides one with a later name. One whose name starts with
+    `_` or `.` stops the stream, which could not read it.
     """
 
     def load(lines: DataFrame) -> None:
+        refuse_hidden_deliveries(lake.spark, folder)
         checked = number_lines(check_lines(lines))
         run_together(
             lake.spark,

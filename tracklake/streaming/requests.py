@@ -1,8 +1,11 @@
 """Answering requests for similar tracks as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklake.operators.cells import CellIndex
 from tracklake.operators.recommend import answer_requests
 from tracklake.operators.scaling import Catalogue
 from tracklake.sources.lake import Lake
@@ -10,18 +13,29 @@ from tracklake.streaming.feeds import start_stream
 
 REQUEST_ANSWERS = "request_answers"
 
+# The index serves lists shorter than this. A batch that asks for more searches the catalogue.
+INDEXED_LIST_LENGTH = 500
+
+
+class RequestService:
+    """A catalogue, stored once by id and once by cell, so that a batch reads only what it needs."""
+
+    def __init__(self, lake: Lake, catalogue: Catalogue):
+        vectors = lake.table("state", "request_vectors").replace(catalogue.tracks["id", "vector"])
+        self._lake, self._catalogue, self._index = lake, replace(catalogue, tracks=vectors), None
+        if catalogue.size:
+            self._index = CellIndex.of(self._catalogue, INDEXED_LIST_LENGTH).sorted()
 
-def follow_requests(
-    lake: Lake, requests: DataFrame, catalogue: Catalogue, interval: str | None = None
-) -> StreamingQuery:
-    """Append each request's `similar_ids` to `gold/request_answers`, once.
+    def follow(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Append each request's `similar_ids` to `gold/request_answers`, once.
 
-    A retry of a request that has its answer is dropped before any search.
-    """
-    table = lake.gold(REQUEST_ANSWERS)
+        A retry of a request that has its answer is dropped before any search.
+        """
+        table = self._lake.gold(REQUEST_ANSWERS)
 
-    def answer(batch: DataFrame) -> None:
-        answers = answer_requests(table.unseen(batch.distinct(), "request_id"), catalogue)
-        table.append(answers.selectExpr("request_id", "track_id", "similar.id AS similar_ids"))
+        def answer(batch: DataFrame) -> None:
+            new = table.unseen(batch.distinct(), "request_id")
+            answers = answer_requests(new, self._catalogue, self._index)
+            table.append(answers.selectExpr("request_id", "track_id", "similar.id AS similar_ids"))
 
-    return start_stream(lake, REQUEST_ANSWERS, requests, answer, interval)
+        return start_stream(self._lake, REQUEST_ANSWERS, requests, answer, interval)

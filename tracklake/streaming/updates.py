@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.functions.geometry import Point
-from tracklake.kernels.repeats import distinct_per_batch
 from tracklake.operators.clusters import assign_clusters
 from tracklake.operators.scaling import Scaler, is_complete
 from tracklake.plans.incremental import LiveTable, apply_updates
 from tracklake.schemas import AUDIO_FEATURES
-from tracklake.session import temporary_setting
 from tracklake.sources.lake import Lake
+from tracklake.sources.scratch import materialize
 from tracklake.streaming.feeds import start_stream
 
 HOURLY_COUNTS = "hourly_ingest_counts"
@@ -26,7 +25,7 @@ def follow_updates(
     live_tables: Sequence[LiveTable] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each track's newest version in silver, and refresh the live tables after each batch."""
+    """Apply each batch to bronze and silver, and refresh the live gold tables after it."""
     return start_stream(
         lake, "updates", updates, lambda batch: apply_updates(lake, batch, live_tables), interval
     )
@@ -50,46 +49,47 @@ def label_updates(
     return start_stream(lake, UPDATE_CLUSTERS, labels, store, interval)
 
 
-def hourly_counts(updates: DataFrame) -> DataFrame:
-    """Per clock hour of fetching: distinct updates, distinct tracks, and unusable updates.
-
-    A stream cannot count distinct values directly. Each update is therefore turned into the facts
-    "this update was seen" and "this track was seen in this hour", and only new facts are counted.
-    Lateness has no bound, so there is no watermark and the state keeps one small key per fact; a
-    long-running job should use the RocksDB state store.
-    """
-    fetched = F.col("fetched_at")
-    hour = fetched.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(fetched))
+def hourly_facts(updates: DataFrame) -> DataFrame:
+    """Each update as the facts "this update was seen" and "this track was seen in this hour"."""
+    fetched, day = F.col("fetched_at"), F.col("fetched_at").cast("date")
+    hour = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(fetched))
     facts = updates.select(
+        day.alias("day"),
         hour.alias("hour_start"),
+        F.expr("stack(2, true, string(update_id), false, track_id) AS (is_update, subject)"),
         F.col("track_id").isNull().alias("lacks_id"),
         (~is_complete(AUDIO_FEATURES)).alias("incomplete"),
-        F.expr("stack(2, true, string(update_id), false, track_id) AS (is_update, subject)"),
     )
-    is_update = F.col("is_update")
-    # Stateful deduplication has no map-side step, so a flood of copies is thinned out first.
-    return (
-        facts.dropna(subset="subject")
-        .mapInArrow(distinct_per_batch, facts.schema)
-        .dropDuplicates(["hour_start", "is_update", "subject"])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(is_update).alias("record_count"),
-            F.count_if(~is_update).alias("track_count"),
-            F.count_if(is_update & F.col("lacks_id")).alias("missing_id_count"),
-            F.count_if(is_update & F.col("incomplete")).alias("incomplete_count"),
-        )
+    of_updates_only = F.col("incomplete") & F.col("is_update")
+    return facts.dropna(subset="subject").withColumn("incomplete", of_updates_only)
+
+
+def hourly_counts(facts: DataFrame) -> DataFrame:
+    """Per clock hour of fetching: distinct updates, distinct tracks, and unusable updates."""
+    counts = (
+        F.count_if("is_update").alias("record_count"),
+        F.count_if(~F.col("is_update")).alias("track_count"),
+        F.count_if("lacks_id").alias("missing_id_count"),
+        F.count_if("incomplete").alias("incomplete_count"),
     )
+    return facts.distinct().groupBy("hour_start").agg(*counts)
 
 
-def count_updates(
-    lake: Lake, updates: DataFrame, interval: str | None = None, partitions: int | None = None
-) -> StreamingQuery:
-    """Keep `gold/hourly_ingest_counts` current. A batch writes only the hours that it changed.
+def count_updates(lake: Lake, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep `gold/hourly_ingest_counts` current, however late an update comes.
 
-    The first start fixes the number of state `partitions` for good, and each of them writes files
-    in every batch. The default is the session's number of shuffle partitions.
+    The stream has no state. Its facts go to a folder that is partitioned by day, and a batch
+    recounts only its own hours. A fact counts once however often it is stored, so a batch that
+    failed half-way can simply be written again.
     """
-    table = lake.gold(HOURLY_COUNTS)
-    with temporary_setting(lake.spark, "spark.sql.shuffle.partitions", partitions):
-        return start_stream(lake, HOURLY_COUNTS, hourly_counts(updates), table.upsert, interval)
+    table, folder = lake.gold(HOURLY_COUNTS), lake.table("state", "hourly_facts").path
+
+    def count(batch: DataFrame) -> None:
+        facts = materialize(hourly_facts(batch).distinct())
+        facts.hint("rebalance", "day").write.partitionBy("day").parquet(folder, mode="append")
+        days = [day for (day,) in facts.select("day").distinct().collect()]
+        stored = lake.spark.read.schema(facts.schema).parquet(folder).where(F.col("day").isin(days))
+        hours = facts.select("hour_start").distinct()
+        table.append(hourly_counts(stored.join(materialize(hours), "hour_start", "left_semi")))
+
+    return start_stream(lake, HOURLY_COUNTS, updates, count, interval)
