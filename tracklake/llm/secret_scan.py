@@ -25,7 +25,7 @@ from tracklake.sources.scratch import materialize
 MAX_SLOTS = 2**20
 
 _BLOCK_BITS = 6
-_CHUNK_CHARS = 4096
+_CHUNK_CHARS = 1024
 _NO_SPANS = "array<struct<start:long, rule:int, end:long, kind:string>>"
 
 
