@@ -1,8 +1,11 @@
+import random
 import zlib
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +17,7 @@ from tests.llm.plans import shuffles
 from tracklake.frames import small_frame
 from tracklake.llm import packing, queries
 from tracklake.llm.kernels.bins import dot_product_bins
+from tracklake.llm.kernels.tokens import Encoder
 from tracklake.llm.packing import Limits, turn
 
 
@@ -67,6 +71,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, vocabulary, encode)
     assert found == [as_bytes([*encode(text), 1]) for text in texts]
 
 
+def test_shortcuts_for_plain_words_change_no_id(vocabulary, encode):
+    draw = random.Random(0)
+    alphabet = [*"aZsÉßÿ×İ'.,!\")$*&-7 \n\u030c\u00a0", "the", "<|endoftext|>"]
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(9))) for _ in range(5000)]
+    texts += [f"{chr(code)}a{chr(code)}." for code in range(0x250)]
+    encoder = Encoder(Path(vocabulary.path).read_text(encoding="utf-8"), by_word=True)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(encode, texts))
+
+
 def test_instruction_data_keeps_all_three_limits(spark, vocabulary, encode):
     # Prompts and answers are made up. Long prompts have short answers, and the other way round.
     rows = [(n, prose(n, n % 25), prose(-n, 24 - n % 25)) for n in range(150)]

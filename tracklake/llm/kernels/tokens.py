@@ -5,6 +5,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tracklake.llm.kernels.arrays import Ragged
@@ -17,6 +18,10 @@ MAX_CACHED_WORDS = 600_000
 
 _TEXTS_AT_ONCE = 512
 
+# Latin letters, whose case needs no context, and then marks that never join a letter's token.
+_FINAL_MARKS = '.,;:!?")#$%&*'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_FINAL_MARKS}]*$"
+
 
 class Encoder:
     """Encodes without added special tokens. With `by_word`, a distinct word is encoded once."""
@@ -37,11 +42,22 @@ class Encoder:
         if len(self._known) > MAX_CACHED_WORDS:
             self._known.clear()
         words = Words(texts)
-        vocabulary = words.strings().tolist()
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new)))
-        tokens = _unpack([self._known[word] for word in vocabulary]).take(words.codes)
-        return Ragged(tokens.values, np.diff(tokens.offsets[words.offsets]))
+        plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+        spaced = pc.replace_substring_regex(words.vocabulary, f"[{_FINAL_MARKS}]+$", r" \0")
+        parts = Words(pc.if_else(plain, pc.utf8_lower(spaced), words.vocabulary))
+        distinct = parts.strings().tolist()
+        self._learn([part for part in distinct if part not in self._known])
+        return _join(_join(_unpack([self._known[part] for part in distinct]), parts), words)
+
+    def _learn(self, words: list[str]) -> None:
+        """A run of lower-case ASCII letters needs no normalising or splitting, only the model."""
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                self._known[word] = array("I", [token.id for token in tokenize(word)]).tobytes()
+            else:
+                others.append(word)
+        self._known.update(zip(others, self._encode_each(others)))
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
@@ -52,6 +68,12 @@ class Encoder:
         ]
 
 
+def _join(by_word: Ragged, words: Words) -> Ragged:
+    """The ids of some texts, given those of their vocabulary."""
+    tokens = by_word.take(words.codes)
+    return Ragged(tokens.values, np.diff(tokens.offsets[words.offsets]))
+
+
 def _unpack(encoded: list[bytes]) -> Ragged:
     ids = np.frombuffer(b"".join(encoded), np.uint32)
     return Ragged(ids, np.fromiter(map(len, encoded), np.int64) // ids.itemsize)

@@ -42,8 +42,9 @@ _SEQUENCE_BITS = 33
 class Vocabulary:
     """A `tokenizers` file on the submitting machine, and the id that ends an example.
 
-    Set `by_word` if the tokenizer drops white space and never looks across it. A text's ids are
-    then those of its words, and a task encodes each distinct word only once.
+    Set `by_word` if the tokenizer lower-cases, drops white space, and encodes runs of letters
+    apart from punctuation. A text's ids are then those of its words, and a task encodes each
+    distinct word only once.
     """
 
     path: str
