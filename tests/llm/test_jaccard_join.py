@@ -55,6 +55,28 @@ def test_a_crowded_bucket_is_cut_into_tiles_and_loses_no_link(spark, crowded):
     assert [row[:3] for row in sorted(classes.collect())] == expected_classes(crowded)
 
 
+def test_twins_are_compared_once_and_keep_their_own_links(spark, crowded, monkeypatch):
+    def filled(template, number, words):
+        own = (f"{template}-{number}-{place}" for place in range(words))
+        return " ".join([prose(template, 104), *own])
+
+    # Pages that are similar to each other; only to their bare template; and to nothing, twice.
+    kinds = [(1, 3), (2, 20), (3, 20), (4, 40)]
+    pages = [filled(1000 + kind, n, words) for kind, words in kinds for n in [*range(40), 0]]
+    texts = crowded | dict(enumerate([*pages, prose(1002, 104)], start=3000))
+    tiles, compared = jaccard_join._tiles, []
+
+    def count_then_tile(docs, buckets, similarity):
+        compared.append(buckets.sets.where("doc_id >= 3000").count())
+        return tiles(docs, buckets, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", count_then_tile)
+    settings = Similarity(block_sets=16, crowd_blocks=1)
+    classes = jaccard_join.similarity_classes(documents(spark, texts.items()), settings)
+    assert [row[:3] for row in sorted(classes.collect())] == expected_classes(texts)
+    assert compared == [4]
+
+
 def test_pairs_are_listed_once_and_a_tie_with_the_threshold_is_a_link(spark, crowded):
     texts = {min(i for i in crowded if crowded[i] == text): text for text in set(crowded.values())}
     texts |= {2000: "a b c d e f g h", 2001: "A b c d e f g h i", 2002: "a b c d e f g"}

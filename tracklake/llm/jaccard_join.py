@@ -4,6 +4,7 @@
 2. The band hashes are shuffled. Sets that share one form a bucket, led by its lowest id.
 3. The buckets of one leader are verified together, so a set travels once and not once per band.
    If they hold too much for one task, they are cut into blocks, and each two blocks make a tile.
+   Tiles grow with the square of the blocks, so a crowd is first reduced to one set of all `twins`.
 4. A tile compares its candidate pairs on their full sets, and reports only a count of links and a
    lowest connected id per set. No pair is capped or dropped, and none needs to be listed.
 
@@ -29,6 +30,7 @@ from tracklake.llm.bloom import BloomFilter
 from tracklake.llm.columns import free_name, id_and_text
 from tracklake.llm.components import connected_components
 from tracklake.llm.kernels import minhash
+from tracklake.llm.twins import with_stand_ins
 from tracklake.operators.dedupe import keep_first
 from tracklake.sources.scratch import materialize
 
@@ -39,6 +41,7 @@ class Similarity:
 
     A pair right at the `threshold` becomes a candidate with probability `recall`, and a closer
     pair more surely. A block holds about `block_sets` sets, or fewer to stay near `block_ngrams`.
+    More than `crowd_blocks` under one leader are a crowd. The last three change only the cost.
     """
 
     n: int = 5
@@ -48,6 +51,7 @@ class Similarity:
     seed: int = 0
     block_sets: int = 256
     block_ngrams: int = 2**19
+    crowd_blocks: int = 32
 
     def banding(self) -> tuple[int, int]:
         """The bands and rows that reach the recall with the fewest false candidates."""
@@ -68,34 +72,33 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     signatures = _signatures(docs, similarity)
     sets = _distinct_sets(signatures)
-    tiles, threshold = _tiles(docs, sets, similarity), similarity.threshold
-    linked = materialize(
-        tiles.applyInArrow(
-            lambda tile: minhash.tile_links(threshold, tile), "doc_id long, links long, lowest long"
-        )
-    )
-    roots = connected_components(linked.select("doc_id", "lowest")).toDF("doc_id", "root")
-    counted = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = sets.join(counted, "doc_id", "left").join(roots, "doc_id", "left").select(
-        "set_digest",
-        F.col("doc_id").alias("representative_id"),
-        "root",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    buckets = _Buckets.of(sets, similarity)
+    if buckets.cuts.where(F.col("blocks") > similarity.crowd_blocks).count():
+        shingled = materialize(_with_sets(buckets.texts(docs), similarity))
+        ngrams = shingled.select("doc_id", F.explode("ngrams").alias("ngram"))
+        sets = materialize(with_stand_ins(sets, ngrams, similarity.threshold))
+        compared = sets.where(F.col("can_link") & (F.col("doc_id") == F.col("stand_in")))
+        buckets = _Buckets.of(compared.withColumn("copies", F.col("stands_for")), similarity)
+    else:
+        sets = sets.selectExpr("*", "doc_id stand_in", "copies stands_for", "true is_mutual")
+
+    threshold = similarity.threshold
+    linked = _tiles(docs, buckets, similarity).applyInArrow(
+        lambda tile: minhash.tile_links(threshold, tile), "doc_id long, links long, lowest long"
     )
-    classes = materialize(classes.where(F.col("n_links") > 0))
-    return signatures.join(classes, "set_digest", "left").select(
+    return signatures.join(_linked_sets(sets, materialize(linked)), "set_digest", "left").select(
         "doc_id",
-        F.coalesce("root", "representative_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("representative_id", "doc_id").alias("representative_id"),
     )
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The links between representatives of different sets: `left_id < right_id, jaccard`."""
-    tiles = _tiles(docs, _distinct_sets(_signatures(docs, similarity)), similarity)
+    buckets = _Buckets.of(_distinct_sets(_signatures(docs, similarity)), similarity)
     threshold = similarity.threshold
-    return tiles.applyInArrow(
+    return _tiles(docs, buckets, similarity).applyInArrow(
         lambda tile: minhash.tile_pairs(threshold, tile),
         "left_id long, right_id long, jaccard double",
     )
@@ -130,44 +133,76 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
 
-def _memberships(sets: DataFrame) -> DataFrame:
-    """For each set and each leader of a bucket that it shares, the bands of those buckets.
+@dataclass(frozen=True)
+class _Buckets:
+    """The `sets` that share a band hash with another.
 
-    The buckets are aggregated and stored before the join, so that Spark can split a huge one.
+    `members` has each such set with each of its leaders, and the `led_bands` of those buckets.
+    `cuts` has the number of `blocks` of each leader that needs more than one.
     """
-    entries = sets.select("doc_id", "set_size", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("sets")
-    )
-    shared = materialize(buckets.where(F.col("sets") > 1).drop("sets"))
-    entries, _ = BloomFilter.of(shared, F.col("bucket")).split(entries, F.col("bucket"))
-    members = entries.join(shared, "bucket").groupBy("doc_id", "set_size", "leader")
-    return materialize(members.agg(F.collect_list("band").alias("led_bands")))
 
+    sets: DataFrame
+    members: DataFrame
+    cuts: DataFrame
+
+    @classmethod
+    def of(cls, sets: DataFrame, similarity: Similarity) -> "_Buckets":
+        """Buckets are aggregated and stored before the join, so that Spark can split a huge one."""
+        entries = sets.select("doc_id", "set_size", F.posexplode("bands").alias("band", "bucket"))
+        buckets = entries.groupBy("bucket").agg(
+            F.min("doc_id").alias("leader"), F.count("*").alias("sets")
+        )
+        shared = materialize(buckets.where(F.col("sets") > 1).drop("sets"))
+        entries, _ = BloomFilter.of(shared, F.col("bucket")).split(entries, F.col("bucket"))
+        members = entries.join(shared, "bucket").groupBy("doc_id", "set_size", "leader")
+        members = materialize(members.agg(F.collect_list("band").alias("led_bands")))
+
+        lightest = math.ceil(similarity.block_ngrams / similarity.block_sets)
+        load = F.sum(F.greatest("set_size", F.lit(lightest))) / similarity.block_ngrams
+        cuts = members.groupBy("leader").agg(F.ceil(load).alias("blocks"))
+        return cls(sets, members, materialize(cuts.where(F.col("blocks") > 1)))
 
-def _tiles(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> GroupedData:
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """The `doc_id` and `text` of every member, and of a few more. No others are shuffled."""
+        doc_id = F.col("doc_id")
+        texts, _ = BloomFilter.of(self.members, doc_id).split(_texts(docs), doc_id)
+        return keep_first(texts, ["doc_id"], ["variant"]).drop("variant")
+
+
+def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    schema = f"{texts.drop('text').schema.toDDL()}, ngrams array<long>"
+    return texts.mapInArrow(partial(minhash.with_sets, similarity.n), schema)
+
+
+def _tiles(docs: DataFrame, buckets: _Buckets, similarity: Similarity) -> GroupedData:
     """The full n-gram sets of all candidates, grouped into tiles of bounded size."""
-    members = _memberships(sets)
-    lightest = math.ceil(similarity.block_ngrams / similarity.block_sets)
-    load = F.sum(F.greatest("set_size", F.lit(lightest))) / similarity.block_ngrams
-    cuts = members.groupBy("leader").agg(F.ceil(load).alias("blocks"))
-    cuts = materialize(cuts.where(F.col("blocks") > 1))
     visit = F.struct("leader", "led_bands", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    routes = members.join(cuts, "leader", "left").groupBy("doc_id")
+    routes = buckets.members.join(buckets.cuts, "leader", "left").groupBy("doc_id")
     routes = routes.agg(F.collect_list(visit).alias("visits"))
-
-    texts, _ = BloomFilter.of(members, F.col("doc_id")).split(_texts(docs), F.col("doc_id"))
-    routed = keep_first(texts, ["doc_id"], ["variant"]).join(routes, "doc_id").join(sets, "doc_id")
-    routed = routed.select("doc_id", "copies", "bands", "visits", "text")
-    shingled = routed.mapInArrow(
-        partial(minhash.with_sets, similarity.n),
-        f"{routed.drop('text').schema.toDDL()}, ngrams array<long>",
-    )
+    routed = buckets.texts(docs).join(routes, "doc_id").join(buckets.sets, "doc_id")
     placed = (
-        shingled.select("doc_id", "copies", "bands", "ngrams", F.inline("visits"))
+        _with_sets(routed.select("doc_id", "copies", "bands", "visits", "text"), similarity)
+        .select("doc_id", "copies", "bands", "ngrams", F.inline("visits"))
         .withColumn("block", stable_bucket(F.col("doc_id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
     )
     return placed.drop("blocks", "other").groupBy("leader", "low_block", "high_block")
+
+
+def _linked_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """The class and the links of each set that has any, from what the tiles say of its stand-in."""
+    roots = connected_components(linked.select("doc_id", "lowest")).toDF("stand_in", "root")
+    counted = linked.groupBy(F.col("doc_id").alias("stand_in")).agg(F.sum("links").alias("links"))
+    with_twins = F.col("is_mutual") | F.col("links").isNotNull()
+    own_kind = F.when(F.col("is_mutual"), F.col("stands_for")).otherwise(F.col("copies"))
+    class_id = F.when(with_twins, F.coalesce("root", "stand_in")).otherwise(F.col("doc_id"))
+    classes = sets.join(materialize(counted.join(roots, "stand_in", "left")), "stand_in", "left")
+    classes = classes.select(
+        "set_digest",
+        class_id.alias("class_id"),
+        (F.zeroifnull("links") + own_kind - 1).alias("n_links"),
+        F.col("doc_id").alias("representative_id"),
+    )
+    return materialize(classes.where(F.col("n_links") > 0))
