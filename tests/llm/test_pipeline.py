@@ -3,6 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.corpora import edited, prose
 from tracklake.frames import small_frame
+from tracklake.llm.__main__ import main
 from tracklake.sources.scratch import materialize
 
 
@@ -26,6 +27,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd):
     assert seen["packing"] == seen["source_mix"]
 
 
+def test_a_query_runs_from_the_command_line(spark, odd, tmp_path):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    main(["exact-duplicates", str(tmp_path), str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == odd.count()
+
+
 def test_an_empty_table_runs_through(spark, empty, tmp_path):
     empty.write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
