@@ -23,10 +23,7 @@ def compact_lake(lake: Lake, min_increments: int = MIN_INCREMENTS) -> list[Outco
             if len(table.current()) > min_increments:
                 outcomes.append(written(layer, name, table.compact()))
     for live in LIVE_TABLES:
-        if lake.table("state", live.name).stamp() not in (None, _silver_version(lake)):
+        ledger = lake.table("state", live.name)
+        if ledger.exists() and ledger.stamp() != lake.silver.latest().number:
             refresh_live_table(lake, live)
     return outcomes
-
-
-def _silver_version(lake: Lake) -> int | None:
-    return lake.silver.latest().number if lake.silver.exists() else None
