@@ -90,7 +90,8 @@ def test_there_is_no_histogram_without_values_and_no_density_without_spread(spar
 
 def test_whiskers_reach_the_furthest_value_but_never_enter_the_box(spark):
     rows = [("a", x) for x in (1, 2, 3, 4, 100)] + [("b", x) for x in (0, 0, 0, 100)] + [(None, 5)]
-    boxes = distributions.box_stats(small_frame(spark, rows, "g string, x int"), "x", by="g")
+    table = small_frame(spark, rows, "g string, x int")
+    boxes = distributions.box_stats(table, "x", by="g", list_outliers=True)
     assert sorted(boxes.collect()) == [
         ("a", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 1, [100]),
         ("b", 4, 0.0, 0.0, 25.0, 0.0, 25.0, 1, [100]),

@@ -169,6 +169,7 @@ def test_silver_and_live_tables_survive_late_rows_repeats_and_crashes(lake, feed
 def test_hourly_counts_are_corrected_by_late_rows_but_not_by_repeats(lake, feed):
     stream = feed(TRACK_UPDATES, lambda rows: updates.count_updates(lake, rows))
     first = update(1, 2.0, "a")
+    stream.deliver()
     stream.deliver(first, first, update(2, 2.99, None, tempo=NAN), update(3, 900, "a"))
     stream.deliver_and_crash("append", first, update(4, 2.5, "a", energy=None), update(5, 2.5, "A"))
     stream.catch_up()

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tracklake.errors import NotStored
 from tracklake.frames import present_columns
+from tracklake.functions.sql_text import identifier
 from tracklake.operators.dedupe import keep_last
 from tracklake.sources import files
 
@@ -171,12 +172,9 @@ class Table(VersionedFolder):
         return rows.join(stored, key, "left_anti")
 
     def _write(self, rows: DataFrame, kind: str, stamp: int | None) -> DataFrame:
-        writer = rows.write
-        if self._lookup:
-            writer.option(f"parquet.bloom.filter.enabled#{self._lookup}", True)
-            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        options = _bloom_filter_options(self._lookup) if self._lookup else {}
         with self.new_version(kind) as path:
-            writer.parquet(path)
+            rows.write.options(**options).parquet(path)
             files.write_text(self.spark, f"{path}/{_SCHEMA}", rows.schema.toNullable().json())
             if stamp is not None:
                 files.write_text(self.spark, f"{path}/{_STAMP}", str(stamp))
@@ -287,12 +285,25 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Few keys are handed to the scan, which then skips the row groups whose Bloom filters or ranges
     lack them. A small batch therefore does not read a large table.
     """
-    first = keys.columns[0]
-    few = keys.select(first).take(MAX_PUSHED_KEYS + 1)
+    name, data_type = identifier(keys.columns[0]), keys.dtypes[0][1]
+    few = keys.selectExpr(f"hex(string({name}))").dropna().take(MAX_PUSHED_KEYS + 1)
     if len(few) <= MAX_PUSHED_KEYS:
-        rows = rows.where(F.col(first).isin([key for (key,) in few]))
+        # As hexadecimal text, any key is safe in SQL, which is built far faster than `isin`.
+        literals = ", ".join(f"CAST(string(X'{key}') AS {data_type})" for (key,) in few)
+        rows = rows.where(f"{name} IN ({literals or 'NULL'})")
     return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
 
+def _bloom_filter_options(column: str) -> dict[str, object]:
+    """Filters of 32 KB to 4 MB, whichever a row group needs to be skipped for many keys at once."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.0001,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.candidates.number#{column}": 8,
+        "parquet.bloom.filter.max.bytes": 2**22,
+    }
+
+
 def _stack(top: DataFrame, bottom: DataFrame) -> DataFrame:
     return top.unionByName(bottom, allowMissingColumns=True)

@@ -87,9 +87,9 @@ def count_updates(lake: Lake, updates: DataFrame, interval: str | None = None) -
     def count(batch: DataFrame) -> None:
         facts = materialize(hourly_facts(batch).distinct())
         facts.hint("rebalance", "day").write.partitionBy("day").parquet(folder, mode="append")
-        days = [day for (day,) in facts.select("day").distinct().collect()]
-        stored = lake.spark.read.schema(facts.schema).parquet(folder).where(F.col("day").isin(days))
-        hours = facts.select("hour_start").distinct()
-        table.append(hourly_counts(stored.join(materialize(hours), "hour_start", "left_semi")))
+        hours = materialize(facts.selectExpr("string(day) AS day", "hour_start").distinct())
+        days = [f"{folder}/day={day}" for (day,) in hours.select("day").distinct().collect()]
+        stored = lake.spark.read.schema(facts.drop("day").schema).parquet(*days)
+        table.append(hourly_counts(stored.join(hours, "hour_start", "left_semi")))
 
     return start_stream(lake, HOURLY_COUNTS, updates, count, interval)
