@@ -71,6 +71,12 @@ def test_the_first_holder_keeps_a_passage_of_exactly_the_least_length(spark):
     assert [(row.repeated_words, row.removed_words) for row in rows] == [(50, 0), (50, 50), (0, 0)]
 
 
+def test_bytes_that_are_no_utf8_do_not_stop_a_task(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF2062') AS text")
+    assert remove_repeated_passages(docs).first().text == "a\ufffd b"
+
+
 def test_of_odd_rows_only_a_copy_under_another_id_is_cut(odd, empty):
     rows = remove_repeated_passages(odd).select("doc_id", "text").collect()
     expected = [(doc_id, "" if doc_id == 7 else text or "") for doc_id, text, _ in ODD_ROWS]

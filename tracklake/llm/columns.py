@@ -12,9 +12,9 @@ NOT_WHITE_SPACE = r"[^\x20\x09-\x0D]"
 _TOTALS_RUN = 256
 
 
-def whole_text() -> Column:
-    """A document's text, null counting as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+def whole_text(text: Column | str = "text") -> Column:
+    """A document's text. Null counts as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

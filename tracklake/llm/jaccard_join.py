@@ -158,8 +158,9 @@ class _Buckets:
         members = materialize(members.agg(F.collect_list("band").alias("led_bands")))
 
         lightest = math.ceil(similarity.block_ngrams / similarity.block_sets)
-        load = F.sum(F.greatest("set_size", F.lit(lightest))) / similarity.block_ngrams
-        cuts = members.groupBy("leader").agg(F.ceil(load).alias("blocks"))
+        weight = F.least(F.greatest("set_size", F.lit(lightest)), F.lit(similarity.block_ngrams))
+        blocks = F.ceil(F.sum(weight) / similarity.block_ngrams)
+        cuts = members.groupBy("leader").agg(blocks.alias("blocks"))
         return cls(sets, members, materialize(cuts.where(F.col("blocks") > 1)))
 
     def texts(self, docs: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.llm.columns import whole_text
 from tracklake.llm.kernels import bins
 from tracklake.llm.kernels.tokens import TOKEN_ID, Encoder
 
@@ -119,7 +120,7 @@ def _filled(turns: Column) -> Column:
     """At least one turn, and no nulls."""
 
     def fill(part: Column) -> Column:
-        return turn(F.coalesce(part["text"], F.lit("")), part["bears_loss"].eqNullSafe(True))
+        return turn(whole_text(part["text"]), part["bears_loss"].eqNullSafe(True))
 
     silence = F.array(turn(F.lit(""), False))
     return F.when(F.size(turns) > 0, F.transform(turns, fill)).otherwise(silence)
