@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import documents, edited, in_order, prose, words_of
 from tracklake.llm import jaccard_join, queries
-from tracklake.llm.jaccard_join import Similarity
+from tracklake.llm.banding import Buckets, Similarity
 
 
 def ngrams(text, n=5):
@@ -64,19 +64,28 @@ def test_twins_are_compared_once_and_keep_their_own_links(spark, crowded, monkey
     kinds = [(1, 3), (2, 20), (3, 20), (4, 40)]
     pages = [filled(1000 + kind, n, words) for kind, words in kinds for n in [*range(40), 0]]
     texts = crowded | dict(enumerate([*pages, prose(1002, 104)], start=3000))
-    tiles, compared = jaccard_join._tiles, []
+    tiles, compared = Buckets.tiles, []
 
-    def count_then_tile(docs, buckets, similarity):
+    def count_then_tile(buckets, *arguments):
         compared.append(buckets.sets.where("doc_id >= 3000").count())
-        return tiles(docs, buckets, similarity)
+        return tiles(buckets, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "_tiles", count_then_tile)
+    monkeypatch.setattr(Buckets, "tiles", count_then_tile)
     settings = Similarity(block_sets=16, crowd_blocks=1)
     classes = jaccard_join.similarity_classes(documents(spark, texts.items()), settings)
     assert [row[:3] for row in sorted(classes.collect())] == expected_classes(texts)
     assert compared == [4]
 
 
+def test_skipping_connected_pairs_gives_the_same_classes(spark, crowded):
+    # Couples that share buckets with the crowd, but are similar only to each other.
+    couples = [edited(prose(0, 150), seed // 2, 6) + f" end{seed}" for seed in range(200, 260)]
+    texts = crowded | dict(enumerate(couples, start=3000))
+    docs, settings = documents(spark, texts.items()), Similarity(block_sets=4, crowd_blocks=2)
+    classes = jaccard_join.similarity_classes(docs, settings, count_links=False).collect()
+    assert [row[:2] for row in sorted(classes)] == [row[:2] for row in expected_classes(texts)]
+
+
 def test_pairs_are_listed_once_and_a_tie_with_the_threshold_is_a_link(spark, crowded):
     texts = {min(i for i in crowded if crowded[i] == text): text for text in set(crowded.values())}
     texts |= {2000: "a b c d e f g h", 2001: "A b c d e f g h i", 2002: "a b c d e f g"}

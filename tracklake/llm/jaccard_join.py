@@ -1,13 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Every text gets its band hashes. Texts with the same n-gram set become one representative.
-2. The band hashes are shuffled. Sets that share one form a bucket, led by its lowest id.
-3. The buckets of one leader are verified together, so a set travels once and not once per band.
-   If they hold too much for one task, they are cut into blocks, and each two blocks make a tile.
-   Tiles grow with the square of the blocks, so a crowd is first reduced to one set of all `twins`.
-4. A tile compares its candidate pairs on their full sets, and reports only a count of links and a
+2. The band hashes are shuffled, and the sets that share one meet in tiles (see `banding`).
+3. A tile compares its candidate pairs on their full sets, and reports only a count of links and a
    lowest connected id per set. No pair is capped or dropped, and none needs to be listed.
 
+The tiles of a crowd of near copies grow with its square, so it is first reduced to one set of all
+`twins`. Where only the classes matter, pairs that are connected already are not compared at all.
+
 Words are separated by ASCII white space and compared in lower case; n-grams by 64-bit hashes.
 
 - A text with fewer than n words is one n-gram. A null or blank text is similar to nothing.
@@ -17,15 +17,13 @@ Words are separated by ASCII white space and compared in lower case; n-grams by
 - Other columns play no part, whatever their names, and an empty table gives an empty result.
 """
 
-import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import stable_bucket
+from tracklake.llm.banding import Buckets, Similarity
 from tracklake.llm.bloom import BloomFilter
 from tracklake.llm.columns import free_name, id_and_text
 from tracklake.llm.components import connected_components
@@ -35,70 +33,44 @@ from tracklake.operators.dedupe import keep_first
 from tracklake.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as similar, and how surely it is found.
-
-    A pair right at the `threshold` becomes a candidate with probability `recall`, and a closer
-    pair more surely. A block holds about `block_sets` sets, or fewer to stay near `block_ngrams`.
-    More than `crowd_blocks` under one leader are a crowd. The last three change only the cost.
-    """
-
-    n: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 200
-    seed: int = 0
-    block_sets: int = 256
-    block_ngrams: int = 2**19
-    crowd_blocks: int = 32
-
-    def banding(self) -> tuple[int, int]:
-        """The bands and rows that reach the recall with the fewest false candidates."""
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-        for rows in range(self.max_hashes, 0, -1):
-            for bands in range(1, self.max_hashes // rows + 1):
-                if 1 - (1 - self.threshold**rows) ** bands >= self.recall:
-                    return bands, rows
-        raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
-
-
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per document: `doc_id, class_id, n_links, representative_id`.
 
-    `n_links` counts the other documents that are similar to it, exact copies included. `class_id`
-    is the lowest id that links connect it to, and `representative_id` the lowest with its set.
+    `class_id` is the lowest id that links connect it to, and `representative_id` the lowest with
+    its set. `n_links`, if wanted, counts the other documents that are similar to it, copies too.
     """
-    signatures = _signatures(docs, similarity)
+    texts = _texts(docs)
+    signatures = _signatures(texts, similarity)
     sets = _distinct_sets(signatures)
-    buckets = _Buckets.of(sets, similarity)
-    if buckets.cuts.where(F.col("blocks") > similarity.crowd_blocks).count():
-        shingled = materialize(_with_sets(buckets.texts(docs), similarity))
-        ngrams = shingled.select("doc_id", F.explode("ngrams").alias("ngram"))
-        sets = materialize(with_stand_ins(sets, ngrams, similarity.threshold))
+    buckets = Buckets.of(sets, similarity)
+    if has_crowd := buckets.has_crowd():
+        sets = materialize(with_stand_ins(sets, buckets.ngrams(texts), similarity.threshold))
         compared = sets.where(F.col("can_link") & (F.col("doc_id") == F.col("stand_in")))
-        buckets = _Buckets.of(compared.withColumn("copies", F.col("stands_for")), similarity)
+        buckets = Buckets.of(compared.withColumn("copies", F.col("stands_for")), similarity)
     else:
         sets = sets.selectExpr("*", "doc_id stand_in", "copies stands_for", "true is_mutual")
 
-    threshold = similarity.threshold
-    linked = _tiles(docs, buckets, similarity).applyInArrow(
-        lambda tile: minhash.tile_links(threshold, tile), "doc_id long, links long, lowest long"
-    )
-    return signatures.join(_linked_sets(sets, materialize(linked)), "set_digest", "left").select(
+    if has_crowd and not count_links:
+        linked = _links(texts, buckets, buckets.adjacent_blocks())
+        linked = linked.union(_links(texts, buckets, buckets.unconnected_blocks(_roots(linked))))
+    else:
+        linked = _links(texts, buckets, buckets.all_blocks())
+    classes = signatures.join(_linked_sets(sets, linked), "set_digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
         F.coalesce("representative_id", "doc_id").alias("representative_id"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The links between representatives of different sets: `left_id < right_id, jaccard`."""
-    buckets = _Buckets.of(_distinct_sets(_signatures(docs, similarity)), similarity)
-    threshold = similarity.threshold
-    return _tiles(docs, buckets, similarity).applyInArrow(
+    texts, threshold = _texts(docs), similarity.threshold
+    buckets = Buckets.of(_distinct_sets(_signatures(texts, similarity)), similarity)
+    return buckets.tiles(texts, buckets.all_blocks()).applyInArrow(
         lambda tile: minhash.tile_pairs(threshold, tile),
         "left_id long, right_id long, jaccard double",
     )
@@ -106,7 +78,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the lowest `doc_id` of each class, and those without an id, unchanged."""
-    classes = similarity_classes(docs, similarity)
+    classes = similarity_classes(docs, similarity, count_links=False)
     name, doc_id = free_name(docs, "dropped_id"), F.col("doc_id").cast("long")
     dropped = materialize(classes.where(doc_id != F.col("class_id")).select(doc_id.alias(name)))
     suspects, clear = BloomFilter.of(dropped, F.col(name)).split(docs, doc_id)
@@ -118,10 +90,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return named.withColumn("variant", F.xxhash64("text"))
 
 
-def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     random = np.random.default_rng(similarity.seed)
     multipliers = random.integers(2**32, size=similarity.banding(), dtype=np.uint32) | 1
-    signed = _texts(docs).mapInArrow(
+    signed = texts.mapInArrow(
         partial(minhash.sign, similarity.n, multipliers),
         "doc_id long, variant long, set_digest binary, set_size long, bands array<long>",
     )
@@ -133,68 +105,21 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
 
-@dataclass(frozen=True)
-class _Buckets:
-    """The `sets` that share a band hash with another.
+def _links(texts: DataFrame, buckets: Buckets, placements: DataFrame) -> DataFrame:
+    threshold = buckets.similarity.threshold
+    linked = buckets.tiles(texts, placements).applyInArrow(
+        lambda tile: minhash.tile_links(threshold, tile), "doc_id long, links long, lowest long"
+    )
+    return materialize(linked)
 
-    `members` has each such set with each of its leaders, and the `led_bands` of those buckets.
-    `cuts` has the number of `blocks` of each leader that needs more than one.
-    """
 
-    sets: DataFrame
-    members: DataFrame
-    cuts: DataFrame
-
-    @classmethod
-    def of(cls, sets: DataFrame, similarity: Similarity) -> "_Buckets":
-        """Buckets are aggregated and stored before the join, so that Spark can split a huge one."""
-        entries = sets.select("doc_id", "set_size", F.posexplode("bands").alias("band", "bucket"))
-        buckets = entries.groupBy("bucket").agg(
-            F.min("doc_id").alias("leader"), F.count("*").alias("sets")
-        )
-        shared = materialize(buckets.where(F.col("sets") > 1).drop("sets"))
-        entries, _ = BloomFilter.of(shared, F.col("bucket")).split(entries, F.col("bucket"))
-        members = entries.join(shared, "bucket").groupBy("doc_id", "set_size", "leader")
-        members = materialize(members.agg(F.collect_list("band").alias("led_bands")))
-
-        lightest = math.ceil(similarity.block_ngrams / similarity.block_sets)
-        weight = F.least(F.greatest("set_size", F.lit(lightest)), F.lit(similarity.block_ngrams))
-        blocks = F.ceil(F.sum(weight) / similarity.block_ngrams)
-        cuts = members.groupBy("leader").agg(blocks.alias("blocks"))
-        return cls(sets, members, materialize(cuts.where(F.col("blocks") > 1)))
-
-    def texts(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` and `text` of every member, and of a few more. No others are shuffled."""
-        doc_id = F.col("doc_id")
-        texts, _ = BloomFilter.of(self.members, doc_id).split(_texts(docs), doc_id)
-        return keep_first(texts, ["doc_id"], ["variant"]).drop("variant")
-
-
-def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    schema = f"{texts.drop('text').schema.toDDL()}, ngrams array<long>"
-    return texts.mapInArrow(partial(minhash.with_sets, similarity.n), schema)
-
-
-def _tiles(docs: DataFrame, buckets: _Buckets, similarity: Similarity) -> GroupedData:
-    """The full n-gram sets of all candidates, grouped into tiles of bounded size."""
-    visit = F.struct("leader", "led_bands", F.coalesce("blocks", F.lit(1)).alias("blocks"))
-    routes = buckets.members.join(buckets.cuts, "leader", "left").groupBy("doc_id")
-    routes = routes.agg(F.collect_list(visit).alias("visits"))
-    routed = buckets.texts(docs).join(routes, "doc_id").join(buckets.sets, "doc_id")
-    placed = (
-        _with_sets(routed.select("doc_id", "copies", "bands", "visits", "text"), similarity)
-        .select("doc_id", "copies", "bands", "ngrams", F.inline("visits"))
-        .withColumn("block", stable_bucket(F.col("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-    )
-    return placed.drop("blocks", "other").groupBy("leader", "low_block", "high_block")
+def _roots(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.select("doc_id", "lowest"))
 
 
 def _linked_sets(sets: DataFrame, linked: DataFrame) -> DataFrame:
     """The class and the links of each set that has any, from what the tiles say of its stand-in."""
-    roots = connected_components(linked.select("doc_id", "lowest")).toDF("stand_in", "root")
+    roots = _roots(linked).toDF("stand_in", "root")
     counted = linked.groupBy(F.col("doc_id").alias("stand_in")).agg(F.sum("links").alias("links"))
     with_twins = F.col("is_mutual") | F.col("links").isNotNull()
     own_kind = F.when(F.col("is_mutual"), F.col("stands_for")).otherwise(F.col("copies"))
