@@ -4,11 +4,13 @@ import hashlib
 import json
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import LONG_TEXT, in_order
 from tracklake.frames import small_frame
 from tracklake.llm import queries, warc
+from tracklake.llm.kernels import archives
 
 PAGES = "page_id long, url string, html string, payload string, digest string"
 
@@ -90,6 +92,26 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
         warc.normalise_archives(spark, str(target), str(target))
 
 
+def test_a_lost_task_leaves_no_visible_file_and_its_retry_a_whole_one(tmp_path, monkeypatch):
+    def attempt():
+        task = pa.record_batch({"archive": ["a.warc.gz"]})
+        return list(archives.normalise_files(str(tmp_path), str(target), 6, [task]))
+
+    def first_member_then_lost(*arguments):
+        yield next(members(*arguments))
+        raise KeyboardInterrupt
+
+    content, members, target = record("resource", b"one") * 3, archives._members, tmp_path / "out"
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(content))
+    target.mkdir()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(archives, "_members", first_member_then_lost)
+        attempt()
+    assert not list(target.glob("a.*"))
+    assert attempt() == attempt()
+    assert gzip.decompress((target / "a.warc.gz").read_bytes()) == content
+
+
 def test_a_damaged_archive_keeps_its_first_records_and_is_reported(spark, tmp_path):
     first = record("resource", b"one")
     second = record("resource", random.Random(0).randbytes(10**6))
