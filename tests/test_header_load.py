@@ -64,6 +64,7 @@ def test_the_query_loads_what_the_csv_module_reads(spark, data_dir):
 
 
 def test_files_are_matched_by_name_reported_and_rejected(lake, tmp_path):
+    # The last three files are deliberately corrupted, and all are made up for the test.
     contents = {
         "_first.csv": "valence,track_id,energy\r\n0.1,a,0.9\r\n\r\n0.2,b,0.8\r\n",
         "more.csv": ',track_id,key,x,x,,Energy\n7,b,62.0,1,"2\r\n",3,N/A\n8,c\n9,d,six\n10,,1\n',
