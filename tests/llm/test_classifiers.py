@@ -111,20 +111,21 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark):
 def test_block_max_search_equals_scoring_every_example(seed, examples, k, block_size):
     draw = np.random.default_rng(seed)
     matrix = draw.integers(1, 4, (examples, 9)) * (draw.random((examples, 9)) < 0.25) / 4
-    query = draw.integers(0, 3, 9) / 2
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], block_size)
-    found, scores = index.search(np.flatnonzero(query), query[query > 0], k)
-    exact = matrix @ query
-    best = [row for row in np.argsort(-exact, kind="stable")[:k] if exact[row] > 0]
-    assert list(found) == best and list(scores) == list(exact[best])
+    asked = draw.integers(0, 3, (7, 9)) / 2
+    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix > 0], 9, block_size)
+    assert list(zip(*index.search(asked, k))) == [
+        (query, example, exact[example])
+        for query, exact in enumerate(asked @ matrix.T)
+        for example in np.argsort(-exact, kind="stable")[:k]
+        if exact[example] > 0
+    ]
 
 
 def test_block_max_search_skips_blocks_that_cannot_matter(monkeypatch):
-    index = BlockMaxIndex(np.arange(3200), np.zeros(3200, int), np.linspace(0.1, 1, 3200))
+    index = BlockMaxIndex(np.arange(3200), np.zeros(3200, int), np.linspace(0.1, 1, 3200), 1, 32)
     score, scored = index._score, []
-    monkeypatch.setattr(index, "_score", lambda lists, by: scored.extend(lists) or score(lists, by))
-    assert list(index.search(np.array([0]), np.array([1.0]), 2)[0]) == [3199, 3198]
-    assert len(scored) == 2
+    monkeypatch.setattr(index, "_score", lambda *visit: scored.append(visit[0]) or score(*visit))
+    assert list(index.search(np.ones((1, 1)), 2)[1]) == [3199, 3198] and scored == [99]
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():

@@ -5,7 +5,10 @@ After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (
 
 import numpy as np
 
-from tracklake.llm.kernels.arrays import ranges, run_bounds
+# Scores are rounded to so many decimals, so that a tie does not depend on the order of a sum.
+_DECIMALS = 12
+_SLACK = 10.0**-_DECIMALS
+_WAVE_GROWTH = 4
 
 
 class BlockMaxIndex:
@@ -15,41 +18,56 @@ class BlockMaxIndex:
     """
 
     def __init__(
-        self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 32
+        self,
+        examples: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        term_count: int,
+        block_size: int = 64,
     ):
-        order = np.lexsort((examples, terms))
-        self._examples, self._weights, terms = examples[order], weights[order], terms[order]
-        blocks = self._examples // block_size
-        bounds = run_bounds(terms * (blocks.max(initial=0) + 1) + blocks)
-        self._starts, self._sizes = bounds[:-1], np.diff(bounds)
-        self._terms, self._blocks = terms[self._starts], blocks[self._starts]
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The up to `k` examples with the highest positive scores, and those; ties to the lowest.
-
-        Blocks are scored in the order of their upper bounds, twice as many each time, until no
-        bound reaches the k-th score. Bounds and scores add up their terms in the same order, so
-        rounding never lifts a score above its bound.
+        blocks, places = np.divmod(examples, block_size)
+        self._block_size = block_size
+        self._maxima = np.zeros((term_count, blocks.max(initial=0) + 1))
+        np.maximum.at(self._maxima, (terms, blocks), weights)
+        lists = np.cumsum(self._maxima > 0, axis=0)[terms, blocks] - 1
+        order = np.lexsort((terms, blocks))
+        self._lists, self._places, self._weights = lists[order], places[order], weights[order]
+        self._offsets = np.searchsorted(blocks[order], np.arange(self._maxima.shape[1] + 1))
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The up to `k` best matches of each row, as arrays of query, example and positive score.
+
+        A query visits the blocks in the order of their upper bounds, more in each wave, and skips
+        those whose bound is below its k-th score. Ties go to the lowest example. The queries that
+        visit a block in one wave are scored together.
         """
-        first, stop = (np.searchsorted(self._terms, terms, side) for side in ("left", "right"))
-        lists, factors = ranges(first, stop - first), np.repeat(weights, stop - first)
-        blocks = self._blocks[lists]
-        bounds = np.bincount(blocks, factors * self._maxima[lists])
-        best, scores, floor, wave = np.zeros(0, np.int64), np.zeros(0), 0.0, k
-        while len(waiting := np.flatnonzero((bounds > 0) & (bounds >= floor))):
-            visited = waiting[np.argsort(-bounds[waiting])[:wave]]
-            bounds[visited] = -wave
-            chosen = bounds[blocks] == -wave
-            found, sums = self._score(lists[chosen], factors[chosen])
-            best, scores = np.concatenate([best, found]), np.concatenate([scores, sums])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, wave = best[top], scores[top], wave * 2
-            floor = scores[-1] if len(top) == k else 0.0
-        return best, scores
-
-    def _score(self, lists: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = ranges(self._starts[lists], self._sizes[lists])
-        products = np.repeat(factors, self._sizes[lists]) * self._weights[postings]
-        examples, places = np.unique(self._examples[postings], return_inverse=True)
-        return examples, np.bincount(places, products)
+        bounds, by_term = queries @ self._maxima, np.ascontiguousarray(queries.T)
+        turns = np.argsort(np.argsort(-bounds, axis=1), axis=1)
+        best, floors = (np.zeros(0, np.int64),) * 2 + (np.zeros(0),), np.full(len(queries), _SLACK)
+        first, stop = 0, 1
+        while (due := (turns >= first) & (bounds + _SLACK > floors[:, None])).any():
+            due &= turns < stop
+            visits = [
+                self._score(block, np.flatnonzero(due[:, block]), by_term, floors)
+                for block in np.flatnonzero(due.any(axis=0))
+            ]
+            rows, examples, scores = map(np.concatenate, zip(best, *visits))
+            order = np.lexsort((examples, -scores, rows))
+            ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            kept, last = order[ranks < k], order[ranks == k - 1]
+            best, floors[rows[last]] = (rows[kept], examples[kept], scores[kept]), scores[last]
+            first, stop = stop, stop * _WAVE_GROWTH
+        return best
+
+    def _score(
+        self, block: int, rows: np.ndarray, by_term: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The matches in one block that reach the floors of some queries."""
+        terms = np.flatnonzero(self._maxima[:, block])
+        own = slice(self._offsets[block], self._offsets[block + 1])
+        postings = np.zeros((self._block_size, len(terms)))
+        postings[self._places[own], self._lists[own]] = self._weights[own]
+        scores = postings @ by_term[terms[:, None], rows]
+        places, columns = np.nonzero(scores + _SLACK > floors[rows])
+        found = scores[places, columns].round(_DECIMALS)
+        return rows[columns], block * self._block_size + places, found

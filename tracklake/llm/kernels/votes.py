@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tracklake.llm.kernels.arrays import Ragged, nest, run_bounds, slices
+from tracklake.llm.kernels.arrays import Ragged, nest, slices
 from tracklake.llm.kernels.block_max import BlockMaxIndex
 from tracklake.llm.kernels.isotonic import Calibration
 from tracklake.llm.kernels.words import Words
@@ -20,6 +20,7 @@ ANY_WORD = "-"
 PRIOR_WEIGHT = 1.0
 
 _FAMILY_WORDS = 5
+_QUERIES_AT_ONCE = 1024
 _SHORTEST_WORDS = np.maximum([0, *STEM_CHARS], 1)
 
 
@@ -30,6 +31,12 @@ class Vectors(NamedTuple):
     terms: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def of(cls, counted: pa.RecordBatch | pa.Table) -> "Vectors":
+        """The matrix of the rows that `with_counts` made."""
+        terms = Ragged.from_arrow(counted["terms"])
+        return cls(terms.owners(), terms.values, Ragged.from_arrow(counted["counts"]).values)
+
     def where(self, wanted: np.ndarray) -> "Vectors":
         """Only some of the entries."""
         return Vectors(*(field[wanted] for field in self))
@@ -64,20 +71,21 @@ class Jury:
         vectors, places = counts.tf_idf(idf).distinct(len(labels))
         _, self.first, self.members = np.unique(places, return_index=True, return_counts=True)
         self.toxic = np.bincount(places, labels).astype(np.int64)
-        self._index, self._idf, self._neighbours = BlockMaxIndex(*vectors), idf, neighbours
+        self._index = BlockMaxIndex(*vectors, len(idf))
+        self._idf, self._neighbours = idf, neighbours
 
     def nearest(self, counts: Vectors, texts: int) -> tuple[Ragged, np.ndarray]:
         """Per text, the numbers of its neighbours, nearest first; and all their cosines."""
-        (rows, terms, weights), places = counts.tf_idf(self._idf).distinct(texts)
-        numbers, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
-        bounds, lengths = run_bounds(rows), np.zeros(texts, np.int64)
-        for own in map(slice, bounds, bounds[1:]):
-            found, scores = self._index.search(terms[own], weights[own], self._neighbours)
-            numbers.append(found)
-            cosines.append(scores)
-            lengths[rows[own.start]] = len(found)
-        found, scores = (Ragged(np.concatenate(lists), lengths) for lists in (numbers, cosines))
-        return found.take(places), scores.take(places).values
+        vectors, places = counts.tf_idf(self._idf).distinct(texts)
+        size, matches = places.max(initial=0) + 1, []
+        for start in range(0, size, _QUERIES_AT_ONCE):
+            queries = np.zeros((min(_QUERIES_AT_ONCE, size - start), len(self._idf)))
+            own = slice(*np.searchsorted(vectors.rows, [start, start + len(queries)]))
+            queries[vectors.rows[own] - start, vectors.terms[own]] = vectors.values[own]
+            rows, numbers, cosines = self._index.search(queries, self._neighbours)
+            matches.append((np.bincount(rows, minlength=len(queries)), numbers, cosines))
+        lengths, numbers, cosines = map(np.concatenate, zip(*matches))
+        return Ragged(numbers, lengths).take(places), Ragged(cosines, lengths).take(places).values
 
     def votes(self, neighbours: Ragged, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of each text's votes. One from cosine distance d weighs (1 - d) ** 2."""
@@ -150,8 +158,9 @@ def judge(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Per text: its calibrated `score`, the raw `vote`, and the terms and neighbours behind it."""
-    for batch in slices(batches):
-        counts, _ = term_counts(batch["text"], vocabulary)
+    for texts in filter(len, batches):
+        batch = pa.concat_batches(with_counts(vocabulary, [texts]))
+        counts = Vectors.of(batch)
         neighbours, cosines = jury.nearest(counts, batch.num_rows)
         votes = jury.votes(neighbours, cosines)
         evidence = {

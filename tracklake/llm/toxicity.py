@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tracklake.functions.columns import stable_bucket
 from tracklake.llm.columns import id_and_text
 from tracklake.llm.kernels import votes
-from tracklake.llm.kernels.arrays import Ragged
 from tracklake.llm.kernels.isotonic import Calibration, fit_isotonic
 from tracklake.llm.labels import binary_labels
 from tracklake.operators.dedupe import keep_first
@@ -84,9 +83,7 @@ def fit_toxicity(
 
     table = _counted(examples, vocabulary).toArrow().sort_by("doc_id")
     ids, label, fold = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
-    terms = Ragged.from_arrow(table["terms"])
-    counts = votes.Vectors(terms.owners(), terms.values, Ragged.from_arrow(table["counts"]).values)
-    held_out_votes = np.zeros(len(ids))
+    counts, held_out_votes = votes.Vectors.of(table), np.zeros(len(ids))
     for held_out, selected in enumerate(selected_without):
         inside = fold[counts.rows] == held_out
         others = votes.Jury(counts.where(~inside), label, idf * selected, settings.neighbours)
