@@ -150,6 +150,16 @@ def with_counts(
         )
 
 
+def count_holders(
+    vocabulary: pa.Array, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each `term` number of the vocabulary, how many texts of the partition have it."""
+    holders = np.zeros(len(vocabulary), np.int64)
+    for batch in slices(batches):
+        np.add.at(holders, term_counts(batch["text"], vocabulary)[0].terms, 1)
+    yield pa.record_batch({"term": np.arange(len(vocabulary)), "holders": holders})
+
+
 def judge(
     vocabulary: pa.Array,
     jury: Jury,

@@ -156,8 +156,8 @@ def _counted(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
 
 def _idf(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The smoothed inverse document frequencies over all texts."""
-    terms = _counted(texts, vocabulary).select(F.explode("terms").alias("term"))
+    counted = texts.mapInArrow(partial(votes.count_holders, vocabulary), "term long, holders long")
     frequencies = np.zeros(len(vocabulary))
-    for term, frequency in terms.groupBy("term").count().collect():
+    for term, frequency in counted.groupBy("term").sum("holders").collect():
         frequencies[term] = frequency
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
