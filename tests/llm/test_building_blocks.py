@@ -73,3 +73,9 @@ def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['tracklake'] = None; pickle.load(sys.stdin.buffer)"
     payload = cloudpickle.dumps([*tasks, suffixes.match_neighbours])
     subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, check=True)
+
+
+def test_calibration_is_certain_wherever_all_examples_agree():
+    scores, truth = np.array([0, 0.1, 0.2, 0.3, 0.9, 1]), np.array([0, 0, 0, 1, 1, 1])
+    curve = fit_isotonic(scores, truth, np.ones(6))
+    assert curve(np.append(scores, 0.25)) == pytest.approx([*truth, 0.5])

@@ -18,8 +18,9 @@ class Calibration(NamedTuple):
 def fit_isotonic(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray) -> Calibration:
     """Pool adjacent violators. Each score was given to `counts` examples, some of them positive.
 
-    A pool stands at its mean score, so the curve keeps rising within it and keeps the ranking.
-    Without examples, every score maps to 0.
+    A pool stands at its mean score, so the curve keeps rising within it and keeps the ranking
+    (Oron and Flournoy, "Centered Isotonic Regression", 2017). Where all examples have one label,
+    they are not pooled, and the curve stays at 0 or 1. Without examples, every score maps to 0.
     """
     if not len(scores):
         return Calibration(np.zeros(1), np.zeros(1))
@@ -27,8 +28,13 @@ def fit_isotonic(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray)
     positives, counts = np.bincount(group, positives), np.bincount(group, counts)
     pools = []
     for pool in np.column_stack([positives, counts, distinct * counts]):
-        while pools and pools[-1][0] * pool[1] >= pool[0] * pools[-1][1]:
+        while pools and _belong_together(pools[-1], pool):
             pool = pool + pools.pop()
         pools.append(pool)
     positives, counts, score_sums = np.array(pools).T
     return Calibration(score_sums / counts, positives / counts)
+
+
+def _belong_together(lower: np.ndarray, upper: np.ndarray) -> bool:
+    lower_rate, upper_rate = lower[0] / lower[1], upper[0] / upper[1]
+    return lower_rate > upper_rate or 0 < lower_rate == upper_rate < 1
