@@ -16,6 +16,7 @@ from tracklake.frames import small_frame
 from tracklake.llm import quality_model, queries, toxicity
 from tracklake.llm.kernels.block_max import BlockMaxIndex
 from tracklake.llm.kernels.fourier import FourierMap
+from tracklake.llm.term_selection import select_terms
 
 # Each query, its label, the fold that is held out, the number of folds, and the threshold.
 QUERIES = {
@@ -106,6 +107,22 @@ def test_the_evidence_is_the_nearest_examples_by_exact_cosine(spark):
         assert {*row.terms, "-"} == set(counts[row.doc_id]) and round(row.score) == row.doc_id % 2
 
 
+def test_the_insults_of_a_minority_are_learnt_too(spark):
+    # Invented insults, made up for the test. Only 5 of 65 toxic examples have the second.
+    insults = dict.fromkeys(range(60), "snarg") | dict.fromkeys([*range(60, 65), 300], "vexil")
+    texts = [(n, " ".join([prose(n, 30), *[insults.get(n, "")] * 3])) for n in range(310)]
+    docs, marks = documents(spark, texts), [(n, int(n in insults)) for n in range(300)]
+    model = toxicity.fit_toxicity(docs, label_frame(spark, marks), "mark")
+    assert {row.doc_id for row in model.score(docs).where("score >= 0.5").collect()} == set(insults)
+
+
+def test_the_words_of_one_mislabelled_text_are_not_learnt(spark):
+    texts = [(n, f"own{n} words here", int(n == 0), n % 5) for n in range(9000)]
+    examples = small_frame(spark, texts, "doc_id long, text string, label long, fold long")
+    vocabulary, without_fold = select_terms(examples, folds=5, max_terms=10, min_evidence=18)
+    assert vocabulary.to_pylist() == ["-"] and without_fold.tolist() == [[True]] * 5
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(st.integers(0, 999), st.integers(1, 300), st.integers(1, 12), st.integers(1, 40))
 def test_block_max_search_equals_scoring_every_example(seed, examples, k, block_size):

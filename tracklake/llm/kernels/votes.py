@@ -1,6 +1,6 @@
 """TF-IDF vectors of texts, and the votes of their nearest labelled examples."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -126,14 +126,31 @@ def with_families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("family", pa.array(lowest, pa.int64()))
 
 
-def count_by_cell(cells: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per `term` of a batch, how many texts of each `cell` have it."""
+def holder_columns(selections: int) -> list[str]:
+    """The names of the counts of `count_by_selection`: clean and toxic in turn."""
+    return [f"{label}_{number}" for number in range(selections) for label in ("clean", "toxic")]
+
+
+def count_by_selection(
+    explaining: Sequence[Sequence[str]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per `term` of a batch, how many texts of each `label` have it, as each selection sees them.
+
+    Selection n sees neither `fold` n nor the texts that have one of the terms `explaining[n]`.
+    """
+    names = ["term", *holder_columns(len(explaining))]
     for batch in slices(batches):
         counts, vocabulary = term_counts(batch["text"])
-        places = batch["cell"].to_numpy()[counts.rows] * len(vocabulary) + counts.terms
-        table = np.bincount(places, minlength=cells * len(vocabulary)).reshape(cells, -1)
-        columns = {f"cell_{cell}": column for cell, column in enumerate(table)}
-        yield pa.record_batch({"term": vocabulary, **columns}).filter(table.any(axis=0))
+        places = batch["label"].to_numpy()[counts.rows] * len(vocabulary) + counts.terms
+        columns = []
+        for left_out, terms in enumerate(explaining):
+            seen = batch["fold"].to_numpy() != left_out
+            if terms:
+                explains = pc.is_in(vocabulary, pa.array(terms)).to_numpy(zero_copy_only=False)
+                seen[counts.rows[explains[counts.terms]]] = False
+            holders = np.bincount(places[seen[counts.rows]], minlength=2 * len(vocabulary))
+            columns += np.split(holders, 2)
+        yield pa.record_batch([vocabulary, *columns], names).filter(np.any(columns, axis=0))
 
 
 def with_counts(

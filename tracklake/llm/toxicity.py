@@ -2,8 +2,8 @@
 
 A few words make a text toxic, and its other words say only what it is about. So the vectors are
 taken over the terms that the labels depend on, as Yang and Pedersen (1997) select them for
-nearest-neighbour classifiers. One more term counts all words, so that a stray word in a long text
-differs from a tirade. The document frequencies come from the whole corpus.
+nearest-neighbour classifiers (see `term_selection`). One more term counts all words, so that a
+stray word in a long text differs from a tirade. Document frequencies come from the whole corpus.
 
 The examples go to every task as a block-max inverted index, so scoring shuffles nothing. The
 neighbours' distance-weighted vote is calibrated by cross-validation: every example is voted on by
@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.columns import stable_bucket
@@ -29,6 +29,7 @@ from tracklake.llm.columns import id_and_text
 from tracklake.llm.kernels import votes
 from tracklake.llm.kernels.isotonic import Calibration, fit_isotonic
 from tracklake.llm.labels import binary_labels
+from tracklake.llm.term_selection import select_terms
 from tracklake.operators.dedupe import keep_first
 from tracklake.sources.scratch import materialize
 
@@ -78,7 +79,9 @@ def fit_toxicity(
     """Fit a model to a corpus, and to `labels` that give some of its `doc_id`s a 0 or a 1."""
     texts = id_and_text(docs)
     examples = _examples(texts, binary_labels(labels, label_column), settings)
-    vocabulary, selected_without = _select_terms(examples, settings)
+    vocabulary, selected_without = select_terms(
+        examples, settings.folds, settings.max_terms, settings.min_evidence
+    )
     idf = _idf(texts, vocabulary)
 
     table = _counted(examples, vocabulary).toArrow().sort_by("doc_id")
@@ -106,49 +109,6 @@ def _examples(texts: DataFrame, labels: DataFrame, settings: ToxicitySettings) -
     return materialize(distinct.withColumn("fold", stable_bucket(F.col("family"), settings.folds)))
 
 
-def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[pa.Array, np.ndarray]:
-    """The most telling terms and `ANY_WORD`; and per fold, those that the others would select."""
-    folds = range(settings.folds)
-    cells = [f"cell_{cell}" for cell in range(2 * settings.folds)]
-    celled = examples.select("text", (F.col("fold") * 2 + F.col("label")).alias("cell"))
-    sizes = dict(celled.groupBy("cell").count().collect())
-    counted = celled.mapInArrow(
-        partial(votes.count_by_cell, len(cells)),
-        ", ".join(["term string", *(f"{cell} long" for cell in cells)]),
-    )
-
-    def evidence(left_out: int | None) -> Column:
-        by_label = [[2 * fold + label for fold in folds if fold != left_out] for label in (0, 1)]
-        having = [sum(F.col(cells[cell]) for cell in own) for own in by_label]
-        totals = [sum(sizes.get(cell, 0) for cell in own) for own in by_label]
-        return _likelihood_ratio(having, totals)
-
-    best = (
-        counted.groupBy("term")
-        .agg(*(F.sum(cell).alias(cell) for cell in cells))
-        .where(F.col("term") != votes.ANY_WORD)
-        .withColumn("evidence", evidence(None))
-        .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
-        .select("term", F.array(*(evidence(fold) >= settings.min_evidence for fold in folds)))
-        .collect()
-    )
-    terms, selected_without = zip(*best, (votes.ANY_WORD, [True] * settings.folds))
-    return pa.array(terms), np.array(selected_without).T
-
-
-def _likelihood_ratio(having: list[Column], sizes: list[int]) -> Column:
-    """The G statistic of a term that, of each label's `sizes` texts, `having` texts have."""
-
-    def x_log_x(*counts: Column | int) -> Column:
-        return sum(F.lit(count) * F.log(F.greatest(F.lit(count), F.lit(1))) for count in counts)
-
-    lacking = [size - count for size, count in zip(sizes, having)]
-    margins = x_log_x(sum(having), sum(lacking), *sizes)
-    return 2 * (x_log_x(*having, *lacking, sum(sizes)) - margins)
-
-
 def _counted(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     schema = f"{texts.drop('text').schema.toDDL()}, terms array<long>, counts array<long>"
     return texts.mapInArrow(partial(votes.with_counts, vocabulary), schema)
