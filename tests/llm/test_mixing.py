@@ -79,3 +79,20 @@ def test_odd_rows_are_carried_unchanged(odd, empty):
     assert mixed.columns == odd.columns
     assert in_order(set(mixed.collect())) == in_order(set(odd.collect()))
     assert mixing.mix_sources(empty).collect() == []
+
+
+def test_a_huge_group_of_equal_rows_reaches_its_weight_and_is_spread_over_tasks(spark):
+    def mixed(partitions):
+        docs = spark.range(0, 30_000, 1, partitions).selectExpr(
+            "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id",
+            "'same text' AS text",
+            "string(id % 3) AS source",
+        )
+        mix = mixing.mix_sources(docs, {"0": 1, "1": 2, "2": 3})
+        return mix.selectExpr("doc_id", "source", "spark_partition_id() AS task").collect()
+
+    rows = mixed(partitions=7)
+    sizes = Counter(row.source for row in rows)
+    assert sizes == pytest.approx({"0": 5_000, "1": 10_000, "2": 15_000}, rel=0.05)
+    assert max(Counter(row.task for row in rows).values()) < 1.1 * len(rows) / 8
+    assert mixed(partitions=2) == rows

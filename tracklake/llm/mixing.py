@@ -6,17 +6,19 @@ distribution of that mean at a hash of itself, so reruns and retried tasks draw
 
 - A null `source` is a source of its own, named `None` among the weights.
 - A null or empty text weighs as one character; long texts weigh in whole.
-- Rows with equal `doc_id` (or none) and equal text each draw the same number of copies.
+- Rows with equal `doc_id` (or none) and equal text draw independently, and their copies are spread
+  like any others. Which of them gets which draw is left open.
 - An empty table gives an empty mix. All other columns, whatever their names, are only carried.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.frames import small_frame
 from tracklake.functions.columns import stable_uniform
+from tracklake.llm.bloom import BloomFilter
 from tracklake.llm.columns import running_totals, whole_text
 from tracklake.sources.scratch import materialize
 
@@ -64,9 +66,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     uniform, so equal ranges of them make even partitions, and no sampling pass is needed.
     """
     tables = materialize(_poisson_tables(rates.where(F.col("rate") > 0)))
-    rows = docs.select(
-        F.struct("*").alias("document"), _source(), F.xxhash64("doc_id", "text").alias("identity")
-    ).withColumn("draw", stable_uniform(F.col("identity"), seed))
+    rows = _identified(docs).withColumn("draw", stable_uniform(F.col("identity"), seed))
     drawn = rows.join(tables, rows["source"].eqNullSafe(tables["source"])).select(
         "document", "identity", "rate", _inverse(F.col("draw")).alias("copies")
     )
@@ -97,6 +97,38 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each `document` with its `source`, and an `identity` that seeds the draws of it alone.
+
+    Only the rows whose `doc_id` may be repeated are shuffled to tell them apart.
+    """
+    rows = docs.select(
+        F.struct("*").alias("document"), _source(), F.xxhash64("doc_id", "text").alias("identity")
+    )
+    repeated = materialize(docs.groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return rows
+    repeats = BloomFilter.of(repeated, F.col("doc_id"))
+    suspects, unique = repeats.split(rows, F.col("document.doc_id"))
+    return unique.union(_told_apart(suspects))
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Hash a row's place among those of its `identity` into it, unless it is the first.
+
+    Places are counted within each input partition and then offset, so no task gets a whole group.
+    They are stored, since a retried task might hand them out in another order.
+    """
+    rows = materialize(rows.withColumn("part", F.spark_partition_id()))
+    part = ["identity", "part"]
+    so_far = F.sum("count").over(Window.partitionBy("identity").orderBy("part"))
+    offsets = rows.groupBy(part).count().withColumn("before", so_far - F.col("count"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy(part).orderBy("source"))
+    placed = rows.join(offsets, part).withColumn("place", place)
+    own = F.when(F.col("place") > 1, F.xxhash64("identity", "place")).otherwise(F.col("identity"))
+    return materialize(placed.select("document", "source", own.alias("identity")))
+
+
 def _poisson_tables(rates: DataFrame) -> DataFrame:
     """Per source, the `cumulative` distribution from the `fewest` copies on, up to a factor.
 
