@@ -3,11 +3,14 @@ import threading
 import pytest
 
 from tests.builders import blobs, raw_frame, silver_frame, track, tracks_at, update, update_frame
+from tests.compare import assert_same_rows
 from tracklake import NotStored
 from tracklake.concurrency import run_together
+from tracklake.operators.clusters import cluster_profile, observe_profile
 from tracklake.plans import gold
 from tracklake.plans.bronze import ingest_export, merge_updates
 from tracklake.plans.exploration import explore
+from tracklake.plans.outcomes import publish
 from tracklake.plans.report import write_report
 from tracklake.plans.silver import ensure_silver
 
@@ -81,6 +84,20 @@ def test_gold_and_the_report_withdraw_what_they_can_no_longer_build(spark, lake)
     assert [len(lake.stored_names(layer)) for layer in ("gold", "export", "report")] == [4, 4, 5]
 
 
+@pytest.mark.parametrize("count", [0, 100])
+def test_counts_and_profile_taken_while_writing_equal_those_of_the_stored_rows(spark, lake, count):
+    labelled = spark.range(0, count, 1, 4).selectExpr(
+        "int(id % 3) AS cluster", "if(id % 3 > 0, id, NULL) AS popularity", "id / 7 AS energy"
+    )
+    observed, profile = observe_profile(labelled, [0, 1, 2, 3])
+    outcome = publish(lake, "gold", "labelled", observed, "cluster")
+    stored = lake.gold("labelled").read()
+    assert outcome.row_count == stored.count() == count
+    assert outcome.track_total == sum(number % 3 for number in range(count))
+    assert profile().dtypes == cluster_profile(stored).dtypes
+    assert_same_rows(profile().collect(), cluster_profile(stored).collect())
+
+
 def test_without_tracks_everything_is_skipped(spark, lake):
     ingest_export(lake, raw_frame(spark))
     assert len(skipped_names(gold.refresh_gold(lake))) == 8

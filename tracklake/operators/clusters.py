@@ -1,8 +1,8 @@
 """Labelling tracks with clusters, and the tables that describe a clustering."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.errors import InsufficientData
@@ -90,8 +90,31 @@ def cluster_counts(labelled: DataFrame) -> DataFrame:
 
 def cluster_profile(labelled: DataFrame) -> DataFrame:
     """Each cluster's size, popularity and sound, in original units."""
-    means = {name: source for name, source in PROFILE_MEANS.items() if source in labelled.columns}
-    return labelled.groupBy("cluster").agg(*count_and_means(means, count="cluster_size"))
+    figures = count_and_means(_profile_means(labelled), count="cluster_size")
+    return labelled.groupBy("cluster").agg(*figures)
+
+
+def observe_profile(
+    labelled: DataFrame, labels: Sequence[int]
+) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The same rows, and a function that gives their `cluster_profile` once they are written.
+
+    The writing tasks add up the figures, so the tracks are read and labelled only once.
+    """
+
+    def figures(label: int) -> str:
+        inside = f"cluster = {label}"
+        sources = _profile_means(labelled).values()
+        means = "".join(f", avg(if({inside}, double({source}), NULL))" for source in sources)
+        return f"array(double(count_if({inside})){means}) AS `{label}`"
+
+    def profile() -> DataFrame:
+        seen = observation.get.items()
+        rows = [(int(label), int(size), *means) for label, (size, *means) in seen if size]
+        return small_frame(labelled.sparkSession, rows, cluster_profile(labelled).schema.toDDL())
+
+    observation = Observation()
+    return labelled.observe(observation, *(F.expr(figures(label)) for label in labels)), profile
 
 
 def cluster_feature_means(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -162,3 +185,7 @@ def genre_cluster_mix(labelled: DataFrame) -> DataFrame:
     return mix.select(
         "track_genre", "cluster", "track_count", share.alias("genre_share"), "avg_popularity"
     )
+
+
+def _profile_means(labelled: DataFrame) -> dict[str, str]:
+    return {name: source for name, source in PROFILE_MEANS.items() if source in labelled.columns}

@@ -1,6 +1,6 @@
 """The job that builds gold from stored silver: aggregates, clusters and recommendations."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,11 @@ from tracklake.errors import InsufficientData
 from tracklake.frames import present_columns
 from tracklake.models.clustering import ClusterModel
 from tracklake.operators import aggregates
-from tracklake.operators.clusters import centers_table, cluster_profile
+from tracklake.operators.clusters import centers_table, observe_profile
 from tracklake.operators.recommend import track_recommendations
 from tracklake.operators.scaling import Catalogue
 from tracklake.plans.bundles import Bundle, export_table
-from tracklake.plans.outcomes import Outcome, withdraw, written
+from tracklake.plans.outcomes import Outcome, publish, withdraw
 from tracklake.plans.silver import ensure_silver
 from tracklake.sources.lake import Lake
 from tracklake.sources.scratch import scratch_scope
@@ -73,10 +73,10 @@ def publish_gold(
     has_input = allow_empty or not inputs.tracks.isEmpty()
 
     def store(name: str, rows: DataFrame) -> Outcome:
-        stored = lake.gold(name).replace(rows)
+        outcome = publish(lake, "gold", name, rows, _TRACK_COUNTS.get(name))
         if export:
-            export_table(lake, name, stored)
-        return written("gold", name, stored, _TRACK_COUNTS.get(name))
+            export_table(lake, name, lake.gold(name).read())
+        return outcome
 
     def skip(name: str, reason: Exception) -> Outcome:
         lake.export(name).withdraw()
@@ -86,11 +86,12 @@ def publish_gold(
         try:
             if not has_input:
                 raise InsufficientData("there are no tracks")
-            tables = build_product(product, inputs)
+            if product == AUDIO_CLUSTERS:
+                return _store_clusters(inputs, store)
+            return [store(product, _single_table(product, inputs))]
         except InsufficientData as reason:
             names = CLUSTER_TABLES if product == AUDIO_CLUSTERS else [product]
             return [skip(name, reason) for name in names]
-        return run_together(lake.spark, *(partial(store, *table) for table in tables.items()))
 
     per_product = run_together(lake.spark, *(partial(refresh, product) for product in products))
     return [outcome for outcomes in per_product for outcome in outcomes]
@@ -106,22 +107,23 @@ def stored_bundle(lake: Lake) -> Bundle:
     return {name: clusters if name == AUDIO_CLUSTERS else read(name) for name in PRODUCTS}
 
 
-def build_product(product: str, inputs: GoldInputs) -> dict[str, DataFrame]:
-    """The tables of one gold product, by name."""
-    if product == AUDIO_CLUSTERS:
-        return _cluster_tables(inputs)
+def _single_table(product: str, inputs: GoldInputs) -> DataFrame:
     if product == RECOMMENDATIONS:
-        return {product: track_recommendations(inputs.catalogue())}
-    return {product: AGGREGATES[product](inputs.tracks)}
+        return track_recommendations(inputs.catalogue())
+    return AGGREGATES[product](inputs.tracks)
 
 
-def _cluster_tables(inputs: GoldInputs) -> dict[str, DataFrame]:
+def _store_clusters(
+    inputs: GoldInputs, store: Callable[[str, DataFrame], Outcome]
+) -> list[Outcome]:
+    """Store the clustering's three tables. The profile is taken while the labels are written."""
     inputs.catalogue().require(MIN_TRACKS_FOR_GOLD_CLUSTERS, "the gold clustering")
     model, spark = inputs.cluster_model(), inputs.tracks.sparkSession
-    labelled = model.transform(inputs.tracks)
+    labelled, profile = observe_profile(model.transform(inputs.tracks), list(model.centers))
     shown = present_columns(labelled, ["id", "name", "artists", "popularity", "cluster"])
-    return {
-        TRACK_CLUSTERS: labelled.select(shown),
-        CLUSTER_PROFILE: cluster_profile(labelled),
-        CLUSTER_CENTERS: centers_table(spark, model.centers, model.scaler.features),
-    }
+    tracks, centers = run_together(
+        spark,
+        partial(store, TRACK_CLUSTERS, labelled.select(shown)),
+        partial(store, CLUSTER_CENTERS, centers_table(spark, model.centers, model.scaler.features)),
+    )
+    return [tracks, store(CLUSTER_PROFILE, profile()), centers]

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake.frames import small_frame
 from tracklake.sources.lake import Lake
@@ -28,10 +29,7 @@ class Outcome:
 
 def written(layer: str, name: str, stored: DataFrame, tracks_per_row: str | None = None) -> Outcome:
     """Count a table as it was stored. `tracks_per_row` is SQL for the tracks that a row counts."""
-    total = f"coalesce(sum({tracks_per_row}), 0)" if tracks_per_row else "NULL"
-    row_count, track_total = stored.selectExpr("count(*)", total).first()
-    log.info("%s/%s: stored %d rows", layer, name, row_count)
-    return Outcome(layer, name, WRITTEN, row_count, track_total)
+    return _counted(layer, name, *stored.select(_counts(tracks_per_row)).first())
 
 
 def skipped(layer: str, name: str, reason: Exception) -> Outcome:
@@ -43,8 +41,10 @@ def skipped(layer: str, name: str, reason: Exception) -> Outcome:
 def publish(
     lake: Lake, layer: str, name: str, rows: DataFrame, tracks_per_row: str | None = None
 ) -> Outcome:
-    """Replace a table, and count what was stored."""
-    return written(layer, name, lake.table(layer, name).replace(rows), tracks_per_row)
+    """Replace a table. Its rows are counted as they are written, so it is not read again."""
+    counts = Observation()
+    lake.table(layer, name).replace(rows.observe(counts, *_counts(tracks_per_row)))
+    return _counted(layer, name, **counts.get)
 
 
 def withdraw(lake: Lake, layer: str, name: str, reason: Exception) -> Outcome:
@@ -60,3 +60,15 @@ def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame
         map(astuple, outcomes),
         "layer string, name string, status string, row_count long, track_total long",
     )
+
+
+def _counts(tracks_per_row: str | None) -> list[Column]:
+    counts = [F.count("*").alias("row_count")]
+    if tracks_per_row:
+        counts.append(F.expr(f"coalesce(sum({tracks_per_row}), 0) AS track_total"))
+    return counts
+
+
+def _counted(layer: str, name: str, row_count: int, track_total: int | None = None) -> Outcome:
+    log.info("%s/%s: stored %d rows", layer, name, row_count)
+    return Outcome(layer, name, WRITTEN, row_count, track_total)
