@@ -3,18 +3,17 @@
 import math
 from collections.abc import Iterable
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tracklake.queries.inputs import TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder's tables."""
     with duckdb.connect(config={"memory_limit": "6GB"}) as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
