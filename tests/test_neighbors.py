@@ -1,4 +1,6 @@
+import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,41 @@ def test_a_block_stays_exact_when_it_has_to_shed_matches(monkeypatch):
     assert_block_is_exact(awkward_points(900), np.where(np.arange(900) % 100, 3, 400))
 
 
+def batch_at(points: np.ndarray, **constants) -> pa.RecordBatch:
+    offsets = np.arange(0, points.size + 1, points.shape[1], dtype=np.int32)
+    vectors = pa.ListArray.from_arrays(offsets, points.ravel())
+    filled = {name: np.full(len(points), value) for name, value in constants.items()}
+    return pa.record_batch({"id": track_ids(len(points)), "vector": vectors, **filled})
+
+
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_scanning_a_larger_partition_takes_no_more_memory():
+    seeds = batch_at(blobs(20), wanted=6, reach=np.inf)
+
+    def peak_for(count):
+        batches = pa.table(batch_at(blobs(count))).to_batches(10_000)
+        partition = SimpleNamespace(mapInArrow=lambda task, _: list(task(iter(batches))))
+        return peak_bytes(lambda: neighbors._search_partitions(seeds, partition))
+
+    assert peak_for(240_000) < 1.2 * peak_for(60_000)
+
+
+def test_the_reach_shrinks_with_what_several_blocks_found_together():
+    tracks = pa.table(batch_at(np.arange(40.0)[:, None])).to_batches(2)
+    seeds = batch_at(np.zeros((1, 1)), wanted=3, reach=np.inf)
+    searched = pa.Table.from_batches(search.search_for_seeds(seeds, 2, iter(tracks)))
+    distances = [[match["distance"] for match in found] for found in searched["found"].to_pylist()]
+    assert distances == [[0, 1], [2, 3]]
+
+
 def test_a_crowded_vector_is_spread_over_slots():
     points = awkward_points(6000)
     distinct, counts = np.unique(points, axis=0, return_counts=True)
