@@ -78,6 +78,19 @@ def test_scanning_a_larger_partition_takes_no_more_memory():
     assert peak_for(240_000) < 1.2 * peak_for(60_000)
 
 
+def test_indexing_a_block_makes_no_spare_copies_of_it():
+    points = blobs(100_000)
+    tracks = pa.table(batch_at(points))
+    assert peak_bytes(lambda: search.Block(tracks)) < 3 * points.nbytes
+
+
+def test_matches_are_ranked_without_holding_all_their_vectors():
+    points = blobs(2000)
+    block = search.Block(pa.table(batch_at(points)))
+    seeds = batch_at(points, wanted=100, reach=np.inf)
+    assert peak_bytes(lambda: block.search(seeds, effort=1.0)) < 2 * 100 * points.nbytes
+
+
 def test_the_reach_shrinks_with_what_several_blocks_found_together():
     tracks = pa.table(batch_at(np.arange(40.0)[:, None])).to_batches(2)
     seeds = batch_at(np.zeros((1, 1)), wanted=3, reach=np.inf)
