@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import blobs, catalogue_at, track_ids
 from tests.compare import assert_same_rows
-from tests.test_query_plans import plan_of
+from tests.test_query_plans import plan_of, shuffled_rows
 from tracklake.frames import small_frame
 from tracklake.kernels import routing, search
 from tracklake.operators import cells, neighbors
@@ -163,6 +163,19 @@ def test_each_seed_gets_its_own_number_of_neighbours(spark, strategy, spark_sett
     assert_same_rows(found.collect(), brute_force.neighbors(ids, points, wanted))
 
 
+def test_all_tracks_are_searched_and_ranked_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_BLOCK_SIZE", 2000)
+    catalogue = catalogue_at(spark, blobs(8000, dimensions=2))
+    assert shuffled_rows(spark, lambda: neighbors.all_neighbors(catalogue, 5).collect()) < 2 * 8000
+
+
+def test_the_tracks_of_a_crowded_cell_all_get_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_BLOCK_SIZE", 200)
+    points = awkward_points(1200)
+    expected = brute_force.neighbors(track_ids(1200), points, dict.fromkeys(range(1200), 5))
+    assert_same_rows(neighbors.all_neighbors(catalogue_at(spark, points), 5).collect(), expected)
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_a_tiny_catalogue_gives_all_other_tracks(spark, count):
     points = awkward_points(count)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+import uuid
 
 import pytest
 
@@ -12,6 +13,21 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action) -> int:
+    """The rows that all the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def test_repeated_rows_are_dropped_before_the_shuffle(spark, small_data_dir):
     plan = plan_of(cleaning.track_artist_credits(spark, small_data_dir))
     assert plan.count("Exchange") == 1

@@ -24,7 +24,7 @@ class RequestService:
         vectors = lake.table("state", "request_vectors").replace(catalogue.tracks["id", "vector"])
         self._lake, self._catalogue, self._index = lake, replace(catalogue, tracks=vectors), None
         if catalogue.size:
-            self._index = CellIndex.of(self._catalogue, INDEXED_LIST_LENGTH).sorted()
+            self._index = CellIndex.of(self._catalogue, INDEXED_LIST_LENGTH)
 
     def follow(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append each request's `similar_ids` to `gold/request_answers`, once.
