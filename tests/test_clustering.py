@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -49,6 +50,17 @@ def test_refining_follows_lloyd_and_leaves_an_unused_centre(spark, monkeypatch,
     assert (list(fit.sizes), fit.iterations) == ([*np.bincount(labels), 0], iterations)
 
 
+def test_a_task_does_not_get_its_whole_partition_of_points_at_once(spark):
+    def count_points(batches):
+        for batch in batches:
+            yield pa.record_batch({"points": [sum(batch["size"].to_pylist())]})
+
+    points = spark.range(200_000, numPartitions=1).selectExpr("id", "array(double(id)) AS vector")
+    with kmeans._packed(points) as blocks:
+        counts = [row.points for row in blocks.mapInArrow(count_points, "points long").collect()]
+    assert sum(counts) == 200_000 and max(counts) <= 80_000
+
+
 def test_refining_the_given_centres_follows_lloyd(spark, data_dir):
     _, points = brute_force.z_scores(data_dir)
     centers, labels, iterations = brute_force.lloyd(points, brute_force.given_centers(data_dir))
