@@ -61,6 +61,32 @@ def test_a_task_does_not_get_its_whole_partition_of_points_at_once(spark):
     assert sum(counts) == 200_000 and max(counts) <= 80_000
 
 
+@pytest.mark.parametrize("count", [1, 5, 40])
+@pytest.mark.parametrize("scale", [1.0, 1e-4])
+def test_cluster_sums_are_exact_where_single_precision_cannot_tell(count, scale):
+    points = 5 + blobs(2000) * scale
+    sets = [points[:count], points[-count:], points[[0] * count]]
+    block = kmeans.kernel.WeightedPoints(np.column_stack([points, np.ones((2000, 2))]))
+    for centers, sums in zip(sets, np.split(block.cluster_sums(*sets), 3)):
+        members = brute_force.nearest(points, centers) == np.arange(count)[:, None]
+        assert list(sums[:, -2]) == list(members.sum(axis=1))
+        assert sums[:, :-2] == pytest.approx(members @ points, rel=1e-12)
+
+
+def test_only_close_calls_are_searched_point_by_point(monkeypatch):
+    nearest, searched = kmeans.kernel._nearest, []
+
+    def count_then_search(points, centers):
+        searched.append(len(points))
+        return nearest(points, centers)
+
+    monkeypatch.setattr(kmeans.kernel, "_nearest", count_then_search)
+    points = blobs(4000)
+    block = kmeans.kernel.WeightedPoints(np.column_stack([points, np.ones((4000, 2))]))
+    assert block.cluster_sums(points[:8])[:, -2].sum() == 4000
+    assert sum(searched) < 40
+
+
 def test_refining_the_given_centres_follows_lloyd(spark, data_dir):
     _, points = brute_force.z_scores(data_dir)
     centers, labels, iterations = brute_force.lloyd(points, brute_force.given_centers(data_dir))
