@@ -91,6 +91,13 @@ def test_matches_are_ranked_without_holding_all_their_vectors():
     assert peak_bytes(lambda: block.search(seeds, effort=1.0)) < 2 * 100 * points.nbytes
 
 
+def test_surplus_copies_do_not_sway_an_approximate_search():
+    points = np.vstack([blobs(3000), np.full((500, 9), 9.0)])
+    tracks, seeds = pa.table(batch_at(points)), batch_at(points, wanted=6, reach=np.inf)
+    found = search.Block(tracks.take(np.arange(3500)[::-1]), copies=6).search(seeds, effort=0.3)
+    assert found.equals(search.Block(tracks.slice(0, 3006)).search(seeds, effort=0.3))
+
+
 def test_the_reach_shrinks_with_what_several_blocks_found_together():
     tracks = pa.table(batch_at(np.arange(40.0)[:, None])).to_batches(2)
     seeds = batch_at(np.zeros((1, 1)), wanted=3, reach=np.inf)
@@ -169,6 +176,16 @@ def test_all_tracks_are_searched_and_ranked_where_they_lie(spark, monkeypatch):
     assert shuffled_rows(spark, lambda: neighbors.all_neighbors(catalogue, 5).collect()) < 2 * 8000
 
 
+def test_an_approximate_search_shuffles_less_than_an_exact_one(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_BLOCK_SIZE", 2000)
+    catalogue = catalogue_at(spark, blobs(8000, dimensions=4))
+
+    def shuffled(effort):
+        return shuffled_rows(spark, lambda: neighbors.all_neighbors(catalogue, 5, effort).collect())
+
+    assert shuffled(neighbors.APPROXIMATE_EFFORT) < min(shuffled(1.0), 2 * 8000)
+
+
 def test_the_tracks_of_a_crowded_cell_all_get_their_neighbours(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_BLOCK_SIZE", 200)
     points = awkward_points(1200)
