@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.builders import (
     MIDNIGHT,
     NAN,
+    blobs,
+    catalogue_at,
     csv_line,
     request,
     silver_frame,
@@ -19,6 +21,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.compare import assert_same_rows
+from tests.test_query_plans import shuffled_rows
 from tracklake.errors import HiddenDelivery
 from tracklake.operators.scaling import Catalogue, Scaler
 from tracklake.plans import incremental
@@ -220,3 +223,10 @@ def test_each_request_is_answered_exactly_once(spark, lake, feed):
         (3, "c", ["a"]),
         (4, "b", []),
     ]
+
+
+def test_a_batch_of_requests_does_not_shuffle_the_catalogue(spark, lake, feed):
+    stream = feed(SIMILAR_REQUESTS, RequestService(lake, catalogue_at(spark, blobs(6000))).follow)
+    requests = [request(number, f"t{number:06d}") for number in range(10)]
+    assert 0 < shuffled_rows(spark, lambda: stream.deliver(*requests)) < 1000
+    assert lake.gold(REQUEST_ANSWERS).read().where("size(similar_ids) = 5").count() == 10
