@@ -6,13 +6,16 @@ import pytest
 from tests import brute_force
 from tests.builders import blobs, silver_frame, track, tracks_at
 from tests.compare import run_sql
+from tests.test_query_plans import shuffled_rows
 from tracklake import NotStored
-from tracklake.models.popularity import ForestSettings
+from tracklake.models.clustering import ClusterModel
+from tracklake.models.popularity import ForestSettings, PopularityModel, split_samples
+from tracklake.operators.scaling import Scaler
 from tracklake.plans import training
 from tracklake.plans.batch import train_models
 from tracklake.plans.gold import GoldInputs
 from tracklake.plans.inventory import layer_counts
-from tracklake.plans.trial import run_trial
+from tracklake.plans.trial import compare_models, run_trial
 from tracklake.queries import ingest_sql, jobs
 from tracklake.queries.inputs_sql import per_feature
 
@@ -53,3 +56,28 @@ def test_a_trial_leaves_saved_models_alone_but_a_skipped_training_withdraws_them
     assert layer_counts(lake).where("layer = 'model'").first().record_count == 0
     with pytest.raises(NotStored):
         training.load_cluster_model(lake)
+
+
+def test_models_are_compared_without_a_shuffle_and_answer_as_they_do_alone(spark):
+    rows = (
+        track(f"t{n}", energy=n / 90, tempo=n % 3 * 1.0 or None, popularity=n if n % 4 else None)
+        for n in range(90)
+    )
+    tracks = silver_frame(spark, *rows)
+    forest = PopularityModel.fit(split_samples(tracks), TINY_FOREST)
+    clusterings = {
+        name: ClusterModel(Scaler.fit(tracks, [name]), {0: [-1.0], 1: [1.0]})
+        for name in ("tempo", "energy")
+    }
+    answers = compare_models(tracks, {"old": forest, "absent": None, "new": forest}, clusterings)
+    assert shuffled_rows(spark, answers.collect) == 0
+    assert answers.count() == 90
+
+    def filled(frame, name):
+        return dict(frame.select("id", name).dropna().collect())
+
+    alone = filled(forest.score_held_out(split_samples(tracks)), "prediction")
+    assert filled(answers, "old_prediction") == filled(answers, "new_prediction") == alone != {}
+    assert filled(answers, "absent_prediction") == {}
+    for name, model in clusterings.items():
+        assert filled(answers, f"{name}_cluster") == filled(model.transform(tracks), "cluster")
