@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.test_query_plans import shuffled_rows
+from tracklake.kernels import forest as kernel
 from tracklake.kernels.bootstrap import plan_stretches, poisson_draws
 from tracklake.models.popularity import LABEL, MIN_TASKS, ForestSettings, PopularityModel
 from tracklake.sources.scratch import materialize
@@ -72,3 +75,42 @@ def test_training_shuffles_sums_by_tree_and_not_by_node(spark):
     samples, forest = made_up_samples(spark, 4000), ForestSettings(trees=20)
     assert shuffled_rows(spark, lambda: PopularityModel.fit(samples, forest)) < 3 * 4000
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def made_up_block(labels, width):
+    """Rows with these labels, a bin of each of three features, and one tree's draws."""
+    random = np.random.default_rng(width)
+    bins = random.integers(0, width, (3, len(labels)), np.min_scalar_type(width))
+    return labels.astype(float), bins, random.poisson(1, len(labels)).astype(np.uint8)
+
+
+def histogram_row_by_row(nodes, width, labels, bins, draws):
+    sums = np.zeros((3, nodes["slot"].max() + 1, len(bins), width))
+    for label, own, count in zip(labels, bins.T, draws):
+        node = nodes[0]
+        while node["gain"] > 0:
+            node = nodes[node["child"] + (own[node["feature"]] > node["cut"])]
+        if node["slot"] != kernel.NO_SLOT:
+            sums[:, node["slot"], range(len(bins)), own] += count * label ** np.arange(3)[:, None]
+    return sums
+
+
+@pytest.mark.parametrize(
+    "lowest, step, width", [(-70, 1, 8), (30_000, 1, 300), (-30_000, 600, 8), (0, 0.25, 8)]
+)
+def test_histograms_are_exact_for_any_labels(lowest, step, width):
+    block = made_up_block(lowest + step * (np.arange(1001) % 101), width)
+    never_drawn = *block[:2], np.zeros(1001, np.uint8)
+    nodes, parents = np.zeros(1, kernel.NODE), None
+    for depth in range(9):
+        [(_, summed)] = kernel.partition_histograms({0: nodes}, depth, width, [never_drawn, block])
+        assert np.array_equal(summed, histogram_row_by_row(nodes, width, *block))
+        nodes, parents = kernel.grow(nodes, parents, summed)
+
+
+def test_rows_with_whole_labels_are_added_up_once_per_feature(monkeypatch):
+    block = made_up_block(np.arange(32_768) % 101, 32)
+    for name in ("add", "bincount"):
+        monkeypatch.setattr(np, name, Mock(wraps=getattr(np, name)))
+    kernel.partition_histograms({0: np.zeros(1, kernel.NODE)}, 0, 32, [block])
+    assert np.add.at.call_count + np.bincount.call_count == 3
