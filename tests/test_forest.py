@@ -10,6 +10,7 @@ from tests.test_query_plans import shuffled_rows
 from tracklake.kernels import forest as kernel
 from tracklake.kernels.bootstrap import plan_stretches, poisson_draws
 from tracklake.models.popularity import LABEL, MIN_TASKS, ForestSettings, PopularityModel
+from tracklake.operators.forest import predict
 from tracklake.sources.scratch import materialize
 
 INPUTS = ["energy", "loudness", "liveness", "explicit", "tempo"]
@@ -114,3 +115,45 @@ def test_rows_with_whole_labels_are_added_up_once_per_feature(monkeypatch):
         monkeypatch.setattr(np, name, Mock(wraps=getattr(np, name)))
     kernel.partition_histograms({0: np.zeros(1, kernel.NODE)}, 0, 32, [block])
     assert np.add.at.call_count + np.bincount.call_count == 3
+
+
+@pytest.mark.parametrize("lowest, step", [(-70, 1), (-30_000, 600), (0, 0.25)])
+def test_bundled_features_keep_their_own_histograms(lowest, step):
+    labels, bins, draws = made_up_block(lowest + step * (np.arange(1001) % 101), 8)
+    block = labels, bins % np.array([[8], [2], [5]], np.uint8), draws
+    nodes, parents = np.zeros(1, kernel.NODE), None
+    for depth in range(9):
+        expected = histogram_row_by_row(nodes, 8, *block)
+        for bundles in ([{0: 8, 1: 2, 2: 5}], [{0: 8}, {1: 2, 2: 5}]):
+            [(_, summed)] = kernel.partition_histograms({0: nodes}, depth, 8, [block], bundles)
+            assert np.array_equal(summed, expected)
+        nodes, parents = kernel.grow(nodes, parents, expected)
+
+
+def test_a_large_block_is_added_up_once_per_bundle_and_half(monkeypatch):
+    labels, bins, draws = block = made_up_block(np.arange(100_000) % 101, 32)
+    expected = [[np.bincount(own, draws * labels**power) for own in bins] for power in range(3)]
+    bundles = kernel.plan_bundles([np.arange(31)] * 3, len(labels), 1)
+    for name in ("add", "bincount"):
+        monkeypatch.setattr(np, name, Mock(wraps=getattr(np, name)))
+    root = {0: np.zeros(1, kernel.NODE)}
+    [(_, summed)] = kernel.partition_histograms(root, 0, 32, [block], bundles)
+    assert np.array_equal(summed[:, 0], expected)
+    assert np.add.at.call_count + np.bincount.call_count == 2
+
+
+def test_training_shuffles_its_rows_once(spark):
+    samples, forest = made_up_samples(spark, 4000), ForestSettings(trees=2, max_depth=1)
+    assert shuffled_rows(spark, lambda: PopularityModel.fit(samples, forest)) < 1.1 * 4000
+
+
+def test_rows_are_scored_leaf_by_leaf_with_the_same_predictions(spark, tmp_path):
+    samples = made_up_samples(spark, 300)
+    forest = mllib_forest(samples, ForestSettings(trees=3, max_depth=3))
+    rows = with_features(samples).coalesce(1)
+    scored = predict(forest, rows).collect()
+    assert sorted(scored) == sorted(forest.transform(rows).collect())
+    leaves = [forest.trees[0].predict(row.features) for row in scored[::10]]
+    assert leaves == sorted(leaves)
+    stream = spark.readStream.schema(samples.schema).parquet(str(tmp_path))
+    assert "Sort" not in predict(forest, with_features(stream))._jdf.logicalPlan().toString()
