@@ -3,12 +3,13 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.test_query_plans import shuffled_rows
 from tracklake.kernels import forest as kernel
-from tracklake.kernels.bootstrap import plan_stretches, poisson_draws
+from tracklake.kernels.bootstrap import draws_by_seed, plan_stretches, poisson_draws
 from tracklake.models.popularity import LABEL, MIN_TASKS, ForestSettings, PopularityModel
 from tracklake.operators.forest import predict
 from tracklake.sources.scratch import materialize
@@ -157,3 +158,19 @@ def test_rows_are_scored_leaf_by_leaf_with_the_same_predictions(spark, tmp_path)
     assert leaves == sorted(leaves)
     stream = spark.readStream.schema(samples.schema).parquet(str(tmp_path))
     assert "Sort" not in predict(forest, with_features(stream))._jdf.logicalPlan().toString()
+
+
+@pytest.mark.parametrize("planned", [3000, 700])
+def test_seeds_that_advance_together_draw_as_they_do_alone(planned):
+    counts, alone = {43: 3000, -5: 1, 44: 2500}, plan_stretches(3000)
+    together = draws_by_seed(counts, plan_stretches(planned, len(counts)))
+    for (seed, count), draws in zip(counts.items(), together, strict=True):
+        assert np.array_equal(draws, poisson_draws(seed, count, alone))
+
+
+def test_partitions_that_share_a_task_keep_their_own_draws(spark, monkeypatch):
+    samples, settings = made_up_samples(spark, 2000), ForestSettings(trees=3, max_depth=3)
+    expected = mllib_forest(samples, settings)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    grown = PopularityModel.fit(samples, settings).pipeline.stages[1]
+    assert grown.featureImportances == expected.featureImportances
