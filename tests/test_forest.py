@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -174,3 +174,10 @@ def test_partitions_that_share_a_task_keep_their_own_draws(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     grown = PopularityModel.fit(samples, settings).pipeline.stages[1]
     assert grown.featureImportances == expected.featureImportances
+
+
+def test_training_reads_its_blocks_only_to_grow_a_level(spark, monkeypatch):
+    samples, collect, jobs = made_up_samples(spark, 300), RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rows: jobs.append(rows) or collect(rows))
+    PopularityModel.fit(samples, ForestSettings(trees=2, max_depth=2))
+    assert len(jobs) == 2

@@ -9,12 +9,13 @@ from pyspark import cloudpickle
 
 from tests import brute_force
 from tests.builders import blobs, catalogue_at
-from tracklake.kernels import kmeans, routing, search, silhouette
+from tracklake.kernels import forest, kmeans, routing, search, silhouette
 from tracklake.operators import kmeans as kmeans_operator
 
 
 def test_task_code_loads_where_the_library_is_not_installed(tmp_path):
     tasks = [routing.send_away, search.search_slots, silhouette.score_sums, kmeans.draw_candidates]
+    tasks += [forest.pack, forest.partition_histograms, forest.grow]
     script = "import pickle, sys; sys.modules['tracklake'] = None; pickle.load(sys.stdin.buffer)"
     payload = cloudpickle.dumps(tasks)
     subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, check=True)
